@@ -12,15 +12,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewarden.operators import resolve, staging, zones
+import hashlib
+
+from zonewarden.operators import cleanup, coverage, export, objects, resolve, staging, zones
+from zonewarden.plans import workflows as wf
+from zonewarden.session import checkpoint_root, join_path
 from zonewarden.sources import catalog as cat
+from zonewarden.sources import events as ev
+from zonewarden.sources import reports as rep
 from zonewarden.sources import requests as req
 from zonewarden.sources import rules as rl
+from zonewarden.sources import services as svc
+from zonewarden.streaming import events as stream
 from zonewarden.sources.routes import routes_from_dumps as _routes_from_dumps
 from zonewarden.sources.tables import read_table
 
 DEFAULT_LAST_RESORT = zones.DEFAULT_LAST_RESORT
+# Name prefix of rules planned by deployment jobs.
 DEFAULT_RULE_PREFIX = "AUTO"
+# Owner prefix used by the cleanup jobs' defaults.
+DEFAULT_OWNER = "SEC"
+# Comment cut-off used by the age-based deletion defaults.
+DEFAULT_CUTOFF = "2023-04-12"
+# Rule whose logged traffic the event-driven jobs turn into requests by default.
+DEFAULT_EVENT_RULE = "Default-Egress-Allow"
+DEFAULT_EVENT_COMMENT = "from connection events"
+# Private address ranges that the alias ``any`` stands for in the alias job.
+PRIVATE_RANGES = ["10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16"]
+
+
+def _work_dir(spark: SparkSession, kind: str, d: str) -> str:
+    """Stable folder under the shared checkpoint root for outputs derived from ``d``."""
+    tag = hashlib.sha1(d.rstrip("/").encode()).hexdigest()[:12]
+    return join_path(checkpoint_root(spark), "zonewarden", kind, tag)
 
 
 # ---------------------------------------------------------------- requests
@@ -200,3 +224,335 @@ def canonicalize_rules(spark: SparkSession, d: str) -> DataFrame:
     flat = flatten_rules(spark, d)
     res = resolve.resolve_values(flat, load_catalog(spark, d), _group_leaves(spark, d))
     return resolve.canonicalize_rules(flat, res)
+
+
+# ---------------------------------------------------------------- rule analysis
+
+def fleet(spark: SparkSession, d: str) -> wf.Fleet:
+    """All exported state of the fleet in ``d`` as one bundle."""
+    groups = read_table(spark, d, "object_groups")
+    return wf.Fleet(
+        catalog=load_catalog(spark, d),
+        object_groups=groups,
+        group_leaves=resolve.group_leaf_table(resolve.expand_groups(groups)),
+        flat=flatten_rules(spark, d),
+        routes=routes(spark, d),
+        overrides=read_table(spark, d, "zone_overrides"),
+        security_zones=read_table(spark, d, "security_zones"),
+    )
+
+
+def unresolved_references(spark: SparkSession, d: str) -> DataFrame:
+    """Rule and group members that name nothing in the catalog."""
+    return objects.unresolved_references(
+        flatten_rules(spark, d), read_table(spark, d, "object_groups"), load_catalog(spark, d),
+        read_table(spark, d, "security_zones"),
+    )
+
+
+def filter_rules_by_name(spark: SparkSession, d: str, text: str = "DC", mode: str = "prefix") -> DataFrame:
+    """Rules whose name starts with (or contains) ``text``."""
+    return cleanup.filter_rules_by_name(flatten_rules(spark, d), text, mode).select("device", "position", "policy_name")
+
+
+def filter_rules_by_zone(spark: SparkSession, d: str, zone_list: tuple[str, ...] = ("outside",)) -> DataFrame:
+    """Rules naming one of ``zone_list`` (or ``any``) on either side."""
+    return cleanup.filter_rules_by_zone(flatten_rules(spark, d), list(zone_list)).select(
+        "device", "position", "src_zones", "dst_zones"
+    )
+
+
+def explode_rules(spark: SparkSession, d: str) -> DataFrame:
+    """Every rule as one row per source, destination and port."""
+    r = fleet(spark, d).resolved().withColumnRenamed("policy_name", "name")
+    return export.explode_rules(r)
+
+
+def filter_flows_by_network(spark: SparkSession, d: str, nets: tuple[str, ...] = ("10.0.0.0/8",),
+                            side: str | None = None) -> DataFrame:
+    """Exported flows crossing the boundary of ``nets``."""
+    return export.filter_flows_by_network(explode_rules(spark, d), list(nets), side).select(
+        "device", "position", "src", "dst", "port"
+    )
+
+
+def name_ports(spark: SparkSession, d: str) -> DataFrame:
+    """Port object name per exported port value."""
+    return objects.name_ports(explode_rules(spark, d), load_catalog(spark, d))
+
+
+def export_policy(spark: SparkSession, d: str, name_prefix: str = "", zone_list: tuple[str, ...] = (),
+                  nets: tuple[str, ...] = (), side: str | None = None) -> DataFrame:
+    """Each device's policy as one row per flow with port names (no filter by default)."""
+    return wf.export_policy(fleet(spark, d), name_prefix, list(zone_list), list(nets), side)
+
+
+def check_requests(spark: SparkSession, d: str, strict: bool = True) -> DataFrame:
+    """Whether some current rule covers each accepted, zone-crossing request."""
+    return wf.checkup(_raw_requests(spark, d), fleet(spark, d), strict)["checked"]
+
+
+def coverage_summary(spark: SparkSession, d: str, strict: bool = True) -> DataFrame:
+    """Covered and orphaned requests per device, with a verdict."""
+    return wf.checkup(_raw_requests(spark, d), fleet(spark, d), strict)["summary"]
+
+
+def checkup(spark: SparkSession, d: str, strict: bool = True, last_resort: str = DEFAULT_LAST_RESORT) -> DataFrame:
+    """Accepted, zone-crossing requests that no current rule covers."""
+    return wf.checkup(_raw_requests(spark, d), fleet(spark, d), strict, last_resort)["orphans"]
+
+
+def _canonical_with_meta(f: wf.Fleet) -> DataFrame:
+    res = resolve.resolve_values(f.flat, f.catalog, f.group_leaves)
+    c = resolve.canonicalize_rules(f.flat, res)
+    return c.join(f.flat.select("device", "position", "policy", "policy_name", "action"), ["device", "position"])
+
+
+def collapse_rules(spark: SparkSession, d: str, prefix: str = "", comment: str | None = None) -> DataFrame:
+    """Each policy's selected rules merged per zone pair, action and wildcard use."""
+    sel = cleanup.filter_rules_by_name(_canonical_with_meta(fleet(spark, d)), prefix, "prefix")
+    return cleanup.collapse_rules(sel, comment)
+
+
+def collapse_gain(spark: SparkSession, d: str, prefix: str = "") -> DataFrame:
+    """Rule counts before and after collapse per policy."""
+    sel = cleanup.filter_rules_by_name(_canonical_with_meta(fleet(spark, d)), prefix, "prefix")
+    return cleanup.collapse_gain(sel, cleanup.collapse_rules(sel))
+
+
+def check_rules(spark: SparkSession, d: str, prefix: str = "") -> DataFrame:
+    """Whether every rule is wholly covered by a rule of its policy's collapsed set."""
+    return wf.plan_collapse(fleet(spark, d), prefix or "", None)["checked"]
+
+
+def plan_collapse(spark: SparkSession, d: str, prefix: str = "", comment: str | None = "collapsed") -> DataFrame:
+    """Rules to delete and add per policy when collapsing is worthwhile and loses nothing."""
+    return wf.plan_collapse(fleet(spark, d), prefix, comment)["plan"]
+
+
+def canonical_fingerprints(spark: SparkSession, d: str) -> DataFrame:
+    """Canonical rules with their fingerprints."""
+    c = _canonical_with_meta(fleet(spark, d))
+    return c.join(cleanup.fingerprint_rules(c), ["device", "position"])
+
+
+def fingerprint_rules(spark: SparkSession, d: str) -> DataFrame:
+    """Content fingerprint of every rule."""
+    return cleanup.fingerprint_rules(_canonical_with_meta(fleet(spark, d)))
+
+
+def suffix_duplicate_names(spark: SparkSession, d: str) -> DataFrame:
+    """Unique rule names per policy."""
+    return cleanup.suffix_duplicate_names(flatten_rules(spark, d))
+
+
+def rules_by_comment_age(spark: SparkSession, d: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Rules whose latest comment predates ``cutoff``."""
+    return cleanup.rules_by_comment_age(flatten_rules(spark, d), cutoff)
+
+
+def read_hit_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Typed hit-count report."""
+    return cleanup.read_hit_counts(read_table(spark, d, "hit_counts"))
+
+
+def zero_hit_rules(spark: SparkSession, d: str) -> DataFrame:
+    """Rules the hit-count report shows were never hit."""
+    return cleanup.zero_hit_rules(flatten_rules(spark, d), read_hit_counts(spark, d)).select(
+        "device", "position", "policy_name"
+    )
+
+
+def plan_rule_deletes(spark: SparkSession, d: str, selector: str = "zero_hits", cutoff: str | None = None) -> DataFrame:
+    """Rules to delete by selector, optionally only those older than ``cutoff``."""
+    return wf.plan_rule_deletes(flatten_rules(spark, d), read_hit_counts(spark, d), selector, cutoff)
+
+
+def owned_objects(spark: SparkSession, d: str, prefix: str = DEFAULT_OWNER) -> DataFrame:
+    """Catalog objects and groups owned by ``prefix``."""
+    return objects.owned_objects(load_catalog(spark, d), prefix)
+
+
+def rename_groups(spark: SparkSession, d: str, prefix: str = DEFAULT_OWNER, new_name: str | None = None) -> DataFrame:
+    """Owned address groups renamed to the standard marker with free numbers."""
+    return objects.rename_groups(load_catalog(spark, d), prefix, new_name)
+
+
+def plan_object_deletes(spark: SparkSession, d: str, prefix: str = DEFAULT_OWNER) -> DataFrame:
+    """Owned objects that nothing refers to, groups first."""
+    return objects.plan_object_deletes(
+        load_catalog(spark, d), flatten_rules(spark, d), read_table(spark, d, "object_groups"), prefix
+    )
+
+
+# ---------------------------------------------------------------- deployment
+
+def match_objects(spark: SparkSession, d: str) -> DataFrame:
+    """Existing object names for accepted requests' addresses and ports."""
+    return objects.match_objects(accepted(spark, d), load_catalog(spark, d))
+
+
+def new_address_objects(spark: SparkSession, d: str) -> DataFrame:
+    """Address objects to create for requested values."""
+    ok, c = accepted(spark, d), load_catalog(spark, d)
+    return objects.new_address_objects(ok, objects.match_objects(ok, c), c)
+
+
+def new_port_objects(spark: SparkSession, d: str) -> DataFrame:
+    """Port objects to create for requested ports."""
+    ok, c = accepted(spark, d), load_catalog(spark, d)
+    return objects.new_port_objects(ok, objects.match_objects(ok, c), c)
+
+
+def name_hosts(spark: SparkSession, d: str, suffix_regex: str = r"\..*$") -> DataFrame:
+    """Hostname-based names for host objects, with renames of existing ones."""
+    return objects.name_hosts(
+        accepted(spark, d), read_table(spark, d, "address_objects"), read_table(spark, d, "ptr_records"), suffix_regex
+    )
+
+
+def _groups_by_value(f: wf.Fleet) -> DataFrame:
+    return objects.group_values(f.object_groups, f.catalog, f.group_leaves)
+
+
+def reuse_groups(spark: SparkSession, d: str, min_size: int = objects.DEFAULT_MIN_GROUP) -> DataFrame:
+    """Existing groups equal to long member lists of proposed rules."""
+    return objects.reuse_groups(aggregate_by_zone(spark, d), _groups_by_value(fleet(spark, d)), min_size).select(
+        "device", "src_zones", "dst_zones", "dimension", "group_name"
+    )
+
+
+def new_groups(spark: SparkSession, d: str, prefix: str = DEFAULT_RULE_PREFIX,
+               min_size: int = objects.DEFAULT_MIN_GROUP) -> DataFrame:
+    """New groups for long member lists that no existing group matches."""
+    f = fleet(spark, d)
+    reused = objects.reuse_groups(aggregate_by_zone(spark, d), _groups_by_value(f), min_size)
+    return objects.new_groups(reused, f.catalog, prefix)
+
+
+def drop_existing_rules(spark: SparkSession, d: str, action: str = "ALLOW") -> DataFrame:
+    """Proposed rules that no existing rule with ``action`` already states."""
+    current = _canonical_with_meta(fleet(spark, d))
+    return staging.drop_existing_rules(aggregate_by_zone(spark, d), current, action).select(
+        "device", "src_zones", "dst_zones", "sources", "destinations", "ports"
+    )
+
+
+def service_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Services used with several port and protocol pairs."""
+    return svc.service_conflicts(accepted(spark, d))
+
+
+def read_service_fixes(spark: SparkSession, d: str) -> DataFrame:
+    """The service correction list, normalised."""
+    return svc.read_service_fixes(read_table(spark, d, "service_fixes"))
+
+
+def repair_service_names(spark: SparkSession, d: str) -> DataFrame:
+    """New service names for requests on conflicting ports."""
+    ok = accepted(spark, d)
+    return svc.repair_service_names(ok, svc.service_conflicts(ok), read_service_fixes(spark, d), load_catalog(spark, d))
+
+
+def expand_aliases(spark: SparkSession, d: str, alias: str = "any", values: tuple[str, ...] = tuple(PRIVATE_RANGES),
+                   cols: tuple[str, ...] = ("source", "destination")) -> DataFrame:
+    """Requests with the alias replaced by each of its values."""
+    return svc.expand_aliases(accepted(spark, d), alias, list(values), cols)
+
+
+def _deploy(spark: SparkSession, d: str, by_name: bool, **kw) -> dict[str, DataFrame]:
+    return wf.plan_deploy(_raw_requests(spark, d), fleet(spark, d), read_table(spark, d, "service_fixes"),
+                          by_name=by_name, **kw)
+
+
+def plan_deploy(spark: SparkSession, d: str, prefix: str = DEFAULT_RULE_PREFIX, action: str = "ALLOW") -> DataFrame:
+    """Planned, named rules for the requested flows of every device."""
+    return _deploy(spark, d, False, prefix=prefix, action=action)["rules"]
+
+
+def plan_deploy_by_name(spark: SparkSession, d: str, prefix: str = DEFAULT_RULE_PREFIX,
+                        action: str = "ALLOW") -> DataFrame:
+    """Planned rules per ``policy_name`` batch, all against one snapshot."""
+    return _deploy(spark, d, True, prefix=prefix, action=action)["rules"]
+
+
+def render_payloads(spark: SparkSession, d: str, prefix: str = DEFAULT_RULE_PREFIX) -> DataFrame:
+    """JSON rule documents for the planned rules."""
+    plan = _deploy(spark, d, False, prefix=prefix)
+    return wf.render_payloads(plan["rules"], load_catalog(spark, d), read_table(spark, d, "security_zones"),
+                              plan["new_addresses"], plan["new_ports"])
+
+
+# ---------------------------------------------------------------- events
+
+def ingest_conn_events(spark: SparkSession, d: str) -> DataFrame:
+    """One typed row per distinct connection event."""
+    return ev.ingest_conn_events(read_table(spark, d, "conn_events"))
+
+
+def event_rule_usage(spark: SparkSession, d: str) -> DataFrame:
+    """Logged events per rule name of each device."""
+    return ev.event_rule_usage(flatten_rules(spark, d), ingest_conn_events(spark, d))
+
+
+def events_to_requests(spark: SparkSession, d: str, rule_name: str = DEFAULT_EVENT_RULE,
+                       comment: str = DEFAULT_EVENT_COMMENT) -> DataFrame:
+    """Request rows for the traffic logged against ``rule_name``."""
+    return ev.events_to_requests(ingest_conn_events(spark, d), rule_name, comment)
+
+
+def plan_from_events(spark: SparkSession, d: str, rule_name: str = DEFAULT_EVENT_RULE,
+                     comment: str = DEFAULT_EVENT_COMMENT, prefix: str = "EVT") -> DataFrame:
+    """Planned rules that would admit the traffic logged against ``rule_name``."""
+    raw = wf.requests_from_events(ingest_conn_events(spark, d), rule_name, comment)
+    return wf.plan_deploy(raw, fleet(spark, d), prefix=prefix)["rules"]
+
+
+def _event_schema(spark: SparkSession, d: str):
+    return read_table(spark, d, "conn_events").schema
+
+
+def stream_ingest_conn_events(spark: SparkSession, d: str) -> DataFrame:
+    """Typed events appended continuously from the report folder, without repeats."""
+    base = _work_dir(spark, "stream_events", d)
+    return stream.run_stream(
+        spark, join_path(d, "conn_events.parquet"), _event_schema(spark, d), stream.typed_with_date,
+        join_path(base, "table"), join_path(base, "progress"),
+    )
+
+
+def stream_events_to_requests(spark: SparkSession, d: str, rule_name: str = DEFAULT_EVENT_RULE,
+                              comment: str = DEFAULT_EVENT_COMMENT) -> DataFrame:
+    """Request rows appended continuously for one rule's logged traffic."""
+    base = _work_dir(spark, "stream_requests", d + "|" + rule_name + "|" + comment)
+    return stream.run_stream(
+        spark, join_path(d, "conn_events.parquet"), _event_schema(spark, d),
+        stream.requests_with_date(rule_name, comment), join_path(base, "table"), join_path(base, "progress"),
+    )
+
+
+# ---------------------------------------------------------------- reports and snapshots
+
+REPORT_COLUMNS = ["device", "policy", "position", "policy_name", "action", "src_zones", "dst_zones",
+                  "src_names", "dst_names", "port_names"]
+
+
+def write_report(spark: SparkSession, d: str) -> DataFrame:
+    """Flattened rules written as a CSV report and read back as text."""
+    path = join_path(_work_dir(spark, "reports", d), "rules")
+    rep.write_report(flatten_rules(spark, d).select(*REPORT_COLUMNS), path)
+    return rep.read_report(spark, path, REPORT_COLUMNS)
+
+
+def snapshot_rules(spark: SparkSession, d: str, snapshot_id: str = "before-cleanup") -> DataFrame:
+    """Flattened rules saved under ``snapshot_id`` and read back."""
+    root = join_path(_work_dir(spark, "snapshots", d), "rules")
+    rep.snapshot_rules(flatten_rules(spark, d), root, snapshot_id)
+    return rep.read_snapshot(spark, root, snapshot_id)
+
+
+def restore_rules(spark: SparkSession, d: str, snapshot_id: str = "before-cleanup",
+                  comment: str = "restored") -> DataFrame:
+    """Rules of a snapshot as staged rules with a new comment (the snapshot is taken first)."""
+    snap = snapshot_rules(spark, d, snapshot_id)
+    return rep.restore_rules(snap, comment)

@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+
+Each constant computes one query's result from the exported tables, written
+independently of the Spark code (range joins instead of prefix keys, window
+functions instead of array arithmetic), so comparing the two checks both.
+"""
+
+ORACLES: dict[str, str] = {}
