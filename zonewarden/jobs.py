@@ -303,9 +303,7 @@ def checkup(spark: SparkSession, d: str, strict: bool = True, last_resort: str =
 
 
 def _canonical_with_meta(f: wf.Fleet) -> DataFrame:
-    res = resolve.resolve_values(f.flat, f.catalog, f.group_leaves)
-    c = resolve.canonicalize_rules(f.flat, res)
-    return c.join(f.flat.select("device", "position", "policy", "policy_name", "action"), ["device", "position"])
+    return f.canonical()
 
 
 def collapse_rules(spark: SparkSession, d: str, prefix: str = "", comment: str | None = None) -> DataFrame:
@@ -512,11 +510,20 @@ def _event_schema(spark: SparkSession, d: str):
     return read_table(spark, d, "conn_events").schema
 
 
+def _event_reports(d: str) -> str:
+    """Glob of the connection-event report files in ``d``.
+
+    A file stream watches a folder; the glob picks the report files in it
+    (``conn_events.parquet`` now, and any ``conn_events*.parquet`` added later).
+    """
+    return join_path(d, "conn_events*.parquet")
+
+
 def stream_ingest_conn_events(spark: SparkSession, d: str) -> DataFrame:
     """Typed events appended continuously from the report folder, without repeats."""
     base = _work_dir(spark, "stream_events", d)
     return stream.run_stream(
-        spark, join_path(d, "conn_events.parquet"), _event_schema(spark, d), stream.typed_with_date,
+        spark, _event_reports(d), _event_schema(spark, d), stream.typed_with_date,
         join_path(base, "table"), join_path(base, "progress"),
     )
 
@@ -526,7 +533,7 @@ def stream_events_to_requests(spark: SparkSession, d: str, rule_name: str = DEFA
     """Request rows appended continuously for one rule's logged traffic."""
     base = _work_dir(spark, "stream_requests", d + "|" + rule_name + "|" + comment)
     return stream.run_stream(
-        spark, join_path(d, "conn_events.parquet"), _event_schema(spark, d),
+        spark, _event_reports(d), _event_schema(spark, d),
         stream.requests_with_date(rule_name, comment), join_path(base, "table"), join_path(base, "progress"),
     )
 

@@ -8,7 +8,7 @@ the same snapshot of the current policy.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from zonewarden.operators import cleanup, coverage, export, objects, resolve, st
 from zonewarden.sources import events as ev
 from zonewarden.sources import requests as req
 from zonewarden.sources import services as svc
+from zonewarden.session import materialize
 from zonewarden.sources.catalog import ADDRESS, PORT
 
 
@@ -36,11 +37,26 @@ class Fleet:
     routes: DataFrame
     overrides: DataFrame
     security_zones: DataFrame | None = None
+    _resolved: DataFrame | None = field(default=None, repr=False)
+    _canonical: DataFrame | None = field(default=None, repr=False)
 
     def resolved(self) -> DataFrame:
-        """Flat rules joined with their resolved values."""
-        res = resolve.resolve_values(self.flat, self.catalog, self.group_leaves)
-        return self.flat.join(res, ["device", "position"])
+        """Flat rules joined with their resolved values, computed once per fleet."""
+        if self._resolved is None:
+            res = resolve.resolve_values(self.flat, self.catalog, self.group_leaves)
+            self._resolved = materialize(self.flat.join(res, ["device", "position"]))
+        return self._resolved
+
+    def canonical(self) -> DataFrame:
+        """Canonical member lists of every rule with policy, name and action, computed once."""
+        if self._canonical is None:
+            r = self.resolved()
+            c = resolve.canonicalize_rules(self.flat.select("device", "position", "src_zones", "dst_zones",
+                                                            "src_names", "dst_names", "port_names"),
+                                           r.select("device", "position", "src", "dst", "ports"))
+            meta = r.select("device", "position", "policy", "policy_name", "action")
+            self._canonical = materialize(c.join(meta, ["device", "position"]))
+        return self._canonical
 
 
 def _request_frame(accepted: DataFrame, matched: DataFrame | None, strict: bool) -> DataFrame:
@@ -73,7 +89,7 @@ def checkup(raw_requests: DataFrame, fleet: Fleet, strict: bool = True,
     ingested = req.ingest_requests(raw_requests, keep_parsed=True)
     accepted = req.accepted_requests(ingested)
     ov = zones.override_zones(fleet.overrides, raw_requests)
-    zoned = zones.drop_same_zone(zones.assign_zones(accepted, fleet.routes, ov, last_resort))
+    zoned = materialize(zones.drop_same_zone(zones.assign_zones(accepted, fleet.routes, ov, last_resort)))
     crossing = zones.trim_shared_zones(zoned.where(~F.col("dropped")))
     matched = None if strict else objects.match_objects(accepted, fleet.catalog)
     requests = _request_frame(crossing, matched, strict)
@@ -120,22 +136,20 @@ def plan_deploy(raw_requests: DataFrame, fleet: Fleet, fixes: DataFrame | None =
         renames = svc.repair_service_names(accepted, conflicts, svc.read_service_fixes(fixes), fleet.catalog)
         accepted = _apply_renames(accepted, renames)
         out["renames"] = renames
+    accepted = materialize(accepted)
     matched = objects.match_objects(accepted, fleet.catalog)
     out["new_addresses"] = objects.new_address_objects(accepted, matched, fleet.catalog)
     out["new_ports"] = objects.new_port_objects(accepted, matched, fleet.catalog)
     ov = zones.override_zones(fleet.overrides, raw_requests)
-    zoned = zones.drop_same_zone(zones.assign_zones(accepted, fleet.routes, ov, last_resort))
+    zoned = materialize(zones.drop_same_zone(zones.assign_zones(accepted, fleet.routes, ov, last_resort)))
     out["dropped"] = zoned.where(F.col("dropped")).select("row_id", "device", "src_zones", "dst_zones")
     crossing = zoned.where(~F.col("dropped"))
     flows = staging.distinct_flows(staging.qualify_ports(crossing))
     keys = ("device", "policy_name", "src_zones", "dst_zones") if by_name else ("device", "src_zones", "dst_zones")
     proposed = staging.aggregate_by_zone(flows, default_comment, keys=keys)
     resolved = fleet.resolved()
-    current = resolve.canonicalize_rules(fleet.flat, resolve.resolve_values(fleet.flat, fleet.catalog,
-                                                                           fleet.group_leaves))
-    current = current.join(fleet.flat.select("device", "position", "action"), ["device", "position"])
-    kept = staging.drop_existing_rules(proposed, current, action)
-    kept = staging.absorb_wildcards(kept)
+    kept = staging.drop_existing_rules(proposed, fleet.canonical(), action)
+    kept = materialize(staging.absorb_wildcards(kept))
     groups_by_value = objects.group_values(fleet.object_groups, fleet.catalog, fleet.group_leaves)
     reused = objects.reuse_groups(kept, groups_by_value, min_group)
     out["reused_groups"] = reused.where(F.col("group_name").isNotNull())
@@ -237,10 +251,7 @@ def plan_collapse(fleet: Fleet, prefix: str, comment: str | None = None) -> dict
     still wholly covered by a collapsed one; otherwise it keeps its rules.
     Coverage here proves nothing was lost; collapsed rules may admit more.
     """
-    canon = resolve.canonicalize_rules(fleet.flat, resolve.resolve_values(fleet.flat, fleet.catalog,
-                                                                         fleet.group_leaves))
-    meta = fleet.flat.select("device", "position", "policy", "policy_name", "action")
-    sel = cleanup.filter_rules_by_name(canon.join(meta, ["device", "position"]), prefix, "prefix")
+    sel = cleanup.filter_rules_by_name(fleet.canonical(), prefix, "prefix")
     collapsed = cleanup.collapse_rules(sel, comment)
     gain = cleanup.collapse_gain(sel, collapsed)
     numbered = staging.number_rules(collapsed, prefix, by=("device", "policy")).withColumn(

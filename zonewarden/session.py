@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # coalescing, skew-join splitting, broadcast only below the size threshold).
@@ -94,3 +94,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     except Exception:
         pass
     return root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it read back.
+
+    Used where a multi-step plan reuses one intermediate result several times:
+    the result is computed once, its lineage is cut (so plan analysis stays
+    small and a lost executor recomputes from the checkpoint, not the source
+    tables), and later steps read it from reliable storage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
