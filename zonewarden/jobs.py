@@ -16,7 +16,7 @@ import hashlib
 
 from zonewarden.operators import cleanup, coverage, export, objects, resolve, staging, zones
 from zonewarden.plans import workflows as wf
-from zonewarden.session import checkpoint_root, join_path
+from zonewarden.session import checkpoint_root, join_path, materialize
 from zonewarden.sources import catalog as cat
 from zonewarden.sources import events as ev
 from zonewarden.sources import reports as rep
@@ -59,8 +59,14 @@ def ingest_requests(spark: SparkSession, d: str) -> DataFrame:
 
 
 def accepted(spark: SparkSession, d: str) -> DataFrame:
-    """Accepted requests with their parsed address and port columns."""
-    return req.accepted_requests(req.ingest_requests(_raw_requests(spark, d), keep_parsed=True))
+    """Accepted requests with their parsed address and port columns.
+
+    Parsed once and written to the checkpoint folder: zone lookups, object
+    matching and staging each read the parsed rows again, and re-parsing
+    (IPv6 goes through an Arrow-batched helper) would repeat the costliest
+    narrow step for every reader.
+    """
+    return materialize(req.accepted_requests(req.ingest_requests(_raw_requests(spark, d), keep_parsed=True)))
 
 
 def clean_requests(spark: SparkSession, d: str) -> DataFrame:

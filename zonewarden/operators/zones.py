@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from zonewarden.functions.addresses import prefix_key
 from zonewarden.functions.text import strip_ws
+from zonewarden.session import materialize
 
 ANY = "any"
 DEFAULT_LAST_RESORT = "outside"
@@ -144,7 +145,8 @@ def assign_zones(accepted: DataFrame, routes: DataFrame, overrides: DataFrame,
     ``[last_resort]``.  ``overrides`` is :func:`override_zones` output.
     Returns the request columns plus ``src_zones`` and ``dst_zones``.
     """
-    lookup = address_zones(accepted, routes, last_resort)
+    # Zones per distinct address are computed once and read by both sides' joins.
+    lookup = materialize(address_zones(accepted, routes, last_resort))
     df = accepted
     for col, p in SIDES:
         side_lookup = lookup.select(
