@@ -96,6 +96,27 @@ def rules_by_comment_age(flat: DataFrame, cutoff) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for read_hit_counts, written independently as a check.
+TYPED_HIT_COUNTS_SQL = r"""
+SELECT report_row, device, policy, rule_name,
+       CASE WHEN regexp_full_match(h, '[0-9]{1,18}') THEN CAST(h AS BIGINT) END AS hit_count,
+       try_strptime(nullif(nullif(regexp_replace(last_hit, '^\s+|\s+$', '', 'g'), ''), 'nan'),
+                    '%Y-%m-%d %H:%M:%S') AS last_hit
+FROM (SELECT *, replace(regexp_replace(hit_count, '^\s+|\s+$', '', 'g'), ',', '') AS h FROM hit_counts)
+"""
+
+# Reference SQL (DuckDB) for zero_hit_rules.
+ZERO_HIT_RULES_SQL = r"""
+SELECT r.device, r.position, r.name AS policy_name
+FROM access_rules r
+WHERE EXISTS (
+  SELECT 1 FROM hit_counts h
+  WHERE h.device = r.device AND h.policy = r.policy AND h.rule_name = r.name
+    AND regexp_full_match(replace(regexp_replace(h.hit_count, '^\s+|\s+$', '', 'g'), ',', ''), '0+')
+)
+"""
+
+
 def read_hit_counts(hits: DataFrame) -> DataFrame:
     """Typed hit-count report: counts as numbers, last hits as timestamps.
 

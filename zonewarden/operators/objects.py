@@ -418,7 +418,7 @@ def unresolved_references(flat_rules: DataFrame, object_groups: DataFrame, catal
     ).where(~F.coalesce(F.col("ok"), F.lit(False))).drop("ok")
     refs = refs.unionByName(gm)
     refs = refs.where((F.col("name") != "any") & ~is_literal_value(F.col("name")))
-    return refs.distinct()
+    return refs.select("device", "holder", "dimension", "name").distinct()
 
 
 def qualified_request_ports(accepted: DataFrame) -> DataFrame:
