@@ -267,15 +267,27 @@ def plan_collapse(fleet: Fleet, prefix: str, comment: str | None = None) -> dict
         "apply", F.col("worthwhile") & (F.coalesce("lost", F.lit(0)) == 0)
     )
     go = status.where("apply").select("device", "policy")
+    no_reason = F.lit(None).cast("string").alias("reason")
     deletes = sel.join(go, ["device", "policy"], "left_semi").select(
         "device", "policy", F.lit("delete").alias("op"), "position", F.col("policy_name").alias("name"),
         "action", "src_zones", "dst_zones", "src", "dst", "ports", F.lit(None).cast("string").alias("comment"),
+        no_reason,
     )
     adds = numbered.join(go, ["device", "policy"], "left_semi").select(
         "device", "policy", F.lit("add").alias("op"), F.lit(None).cast("long").alias("position"), "name",
-        "action", "src_zones", "dst_zones", "src", "dst", "ports", "comment",
+        "action", "src_zones", "dst_zones", "src", "dst", "ports", "comment", no_reason,
     )
-    return {"plan": deletes.unionByName(adds), "status": status, "checked": checked}
+    # Policies left as they are get one row saying why, so an empty plan is never ambiguous.
+    none_arr = F.lit(None).cast("array<string>")
+    keeps = status.where(~F.col("apply")).select(
+        "device", "policy", F.lit("keep").alias("op"), F.lit(None).cast("long").alias("position"),
+        F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("action"),
+        none_arr.alias("src_zones"), none_arr.alias("dst_zones"), none_arr.alias("src"), none_arr.alias("dst"),
+        none_arr.alias("ports"), F.lit(None).cast("string").alias("comment"),
+        F.when(~F.col("worthwhile"), F.lit("no_gain"))
+        .otherwise(F.concat(F.lit("coverage_lost:"), F.col("lost").cast("string"))).alias("reason"),
+    )
+    return {"plan": deletes.unionByName(adds).unionByName(keeps), "status": status, "checked": checked}
 
 
 def export_policy(fleet: Fleet, name_prefix: str = "", zone_filter: list[str] | None = None,
