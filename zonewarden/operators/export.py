@@ -27,6 +27,13 @@ def explode_rules(resolved: DataFrame) -> DataFrame:
         "device", "position", "name", "action",
         F.explode(F.array_distinct("src")).alias("src"), "dst", "ports",
     )
+    # One rule can expand to |src| x |dst| x |ports| rows.  Spreading the rows
+    # of each source over all partitions before the second and third
+    # expansion keeps one large rule from landing in a single task.  The
+    # partition count is explicit so adaptive execution, which sees only the
+    # small pre-expansion size, does not merge the partitions again.
+    n = int(resolved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    x = x.repartition(n, "device", "position", "src")
     x = x.select("device", "position", "name", "action", "src", F.explode(F.array_distinct("dst")).alias("dst"), "ports")
     x = x.select("device", "position", "name", "action", "src", "dst", F.explode(F.array_distinct("ports")).alias("port"))
     q = split_qualified(F.col("port"))
