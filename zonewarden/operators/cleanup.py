@@ -187,9 +187,15 @@ def union_policies(a: DataFrame, b: DataFrame, action: str, comment: str | None)
     """
     both = a.withColumn("origin", F.lit("a")).unionByName(b.withColumn("origin", F.lit("b")))
     both = both.where(F.upper(F.col("action")) == action.upper())
-    w = Window.partitionBy("device", "fingerprint").orderBy("origin", "position")
-    kept = both.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    # The first rule per fingerprint is a min_by aggregate, which combines
+    # partially before the shuffle, so many copies of one rule never meet in
+    # one task.
+    cols = ["origin", "position", "policy_name", *ZONE_DIMS, *VALUE_DIMS]
+    kept = both.groupBy("device", "fingerprint").agg(
+        F.min_by(F.struct(*cols), F.struct("origin", "position")).alias("k")
+    )
     return kept.select(
-        "device", "origin", "position", F.col("policy_name").alias("name"),
-        *ZONE_DIMS, *VALUE_DIMS, F.lit(comment).cast("string").alias("comment"),
+        "device", "k.origin", "k.position", F.col("k.policy_name").alias("name"),
+        *[F.col(f"k.{c}").alias(c) for c in (*ZONE_DIMS, *VALUE_DIMS)],
+        F.lit(comment).cast("string").alias("comment"),
     )

@@ -378,6 +378,19 @@ def plan_merge(fleet: Fleet, policy_a: DataFrame, policy_b: DataFrame, action: s
         merged.select("device", F.col("merged_position").alias("position"), "src_zones", "dst_zones", "src", "dst",
                       "ports"),
     )
+    # A rule carried over unchanged (same fingerprint as a merged rule) is
+    # covered by that rule even when containment cannot be shown, e.g. when
+    # one of its lists resolves to nothing.
+    fps = a.withColumn("origin", F.lit("a")).unionByName(b.withColumn("origin", F.lit("b")))
+    kept_fps = merged.select("device", "origin", "position").join(
+        fps.select("device", "origin", "position", "fingerprint"), ["device", "origin", "position"]
+    ).select("device", "fingerprint").distinct()
+    carried = old.join(kept_fps, ["device", "fingerprint"], "left_semi").select(
+        "device", "position", F.lit(True).alias("_carried")
+    )
+    checked = checked.join(carried, ["device", "position"], "left").withColumn(
+        "covered", F.col("covered") | F.coalesce("_carried", F.lit(False))
+    ).drop("_carried")
     verdict = checked.groupBy("device").agg(F.bool_and("covered").alias("verified"))
     rules = merged.join(verdict, "device", "left").select(
         "device", F.col("merged_position").alias("position"), "origin", F.col("new_name").alias("name"), "src_zones", "dst_zones", "src", "dst",
