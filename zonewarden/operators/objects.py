@@ -330,15 +330,15 @@ def rename_groups(catalog: DataFrame, prefix: str, new_name: str | None = None)
 
 
 def plan_object_deletes(catalog: DataFrame, flat_rules: DataFrame, object_groups: DataFrame, prefix: str,
-                        kinds: tuple[str, ...] = (ADDRESS, PORT, ADDRESS_GROUP, PORT_GROUP),
-                        max_rounds: int = 64) -> DataFrame:
+                        kinds: tuple[str, ...] = (ADDRESS, PORT, ADDRESS_GROUP, PORT_GROUP)) -> DataFrame:
     """Owned objects of ``kinds`` that no rule and no surviving group refers to.
 
     A reference from a group that this plan deletes does not count, so
     deleting a group can free its members.  That is a fixed point over group
     nesting: each round removes the references of newly deletable groups, and
-    it ends when a round adds nothing.  Groups come first (phase 1), then
-    objects (phase 2).
+    it ends when a round adds nothing, which it must: the set of deletable
+    groups only grows and is bounded by the owned groups.  Groups come first
+    (phase 1), then objects (phase 2).
     """
     ensure_checkpoint_dir(catalog.sparkSession)
     cands = owned_objects(catalog, prefix).where(F.col("kind").isin(*kinds))
@@ -352,7 +352,7 @@ def plan_object_deletes(catalog: DataFrame, flat_rules: DataFrame, object_groups
     ).distinct()
     free = cands.join(rule_refs, ["device", "name"], "left_anti")
     deleted_groups = free.limit(0).select("device", F.col("name").alias("holder"))
-    for _ in range(max_rounds):
+    while True:
         live_refs = member_refs.join(deleted_groups, ["device", "holder"], "left_anti").select("device", "name")
         plan = free.join(live_refs, ["device", "name"], "left_anti").checkpoint()
         groups_now = plan.where(F.col("kind").isin(ADDRESS_GROUP, PORT_GROUP)).select(

@@ -24,16 +24,15 @@ DIMS = (("src", "src_names", ADDRESS), ("dst", "dst_names", ADDRESS), ("ports",
 GROUP_OF = {ADDRESS: ADDRESS_GROUP, PORT: PORT_GROUP}
 
 
-def group_closure(object_groups: DataFrame, max_rounds: int = 64) -> DataFrame:
+def group_closure(object_groups: DataFrame) -> DataFrame:
     """Every group reachable from each group: ``device, kind, root, node``.
 
     Semi-naive fixed point: each round joins only the newly reached pairs to
     the membership edges, so work is proportional to the closure's size.  Each
     round's frontier is checkpointed to the shared checkpoint folder, which
     cuts lineage and lets a lost executor resume from the last round.  The
-    loop ends when a round adds nothing; ``max_rounds`` only guards against a
-    runaway and is never reached by finite membership graphs, whose longest
-    new path is bounded by the number of groups.
+    loop ends when a round adds nothing, which it must: reached pairs only
+    grow and are bounded by the groups of each device, cycles included.
     """
     spark = object_groups.sparkSession
     ensure_checkpoint_dir(spark)
@@ -48,7 +47,7 @@ def group_closure(object_groups: DataFrame, max_rounds: int = 64) -> DataFrame:
     reach = known.select("device", "kind", F.col("name").alias("root"), F.col("name").alias("node"))
     reach = reach.checkpoint()
     frontier = reach
-    for _ in range(max_rounds):
+    while True:
         step = (
             frontier.join(edges, ["device", "kind", "node"])
             .select("device", "kind", "root", F.col("child").alias("node"))
