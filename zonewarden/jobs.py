@@ -234,20 +234,29 @@ def canonicalize_rules(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rule analysis
 
-def fleet(spark: SparkSession, d: str) -> wf.Fleet:
-    """All exported state of the fleet in ``d`` as one bundle."""
-    groups = read_table(spark, d, "object_groups")
+def fleet_from_frames(access_rules: DataFrame, address_objects: DataFrame, port_objects: DataFrame,
+                      object_groups: DataFrame, cli_lines: DataFrame, zone_overrides: DataFrame,
+                      security_zones: DataFrame | None = None) -> wf.Fleet:
+    """A fleet bundle from exported frames, however they were read (tables, JSON, CSV)."""
     return wf.Fleet(
-        catalog=load_catalog(spark, d),
-        object_groups=groups,
-        group_leaves=resolve.group_leaf_table(resolve.expand_groups(groups)),
-        flat=flatten_rules(spark, d),
-        routes=routes(spark, d),
-        overrides=read_table(spark, d, "zone_overrides"),
-        security_zones=read_table(spark, d, "security_zones"),
+        catalog=cat.load_catalog(address_objects, port_objects, object_groups),
+        object_groups=object_groups,
+        group_leaves=resolve.group_leaf_table(resolve.expand_groups(object_groups)),
+        flat=rl.flatten_rules(access_rules),
+        routes=_routes_from_dumps(cli_lines),
+        overrides=zone_overrides,
+        security_zones=security_zones,
     )
 
 
+def fleet(spark: SparkSession, d: str) -> wf.Fleet:
+    """All exported state of the fleet in ``d`` as one bundle."""
+    return fleet_from_frames(*[read_table(spark, d, t) for t in (
+        "access_rules", "address_objects", "port_objects", "object_groups", "cli_lines", "zone_overrides",
+        "security_zones",
+    )])
+
+
 def unresolved_references(spark: SparkSession, d: str) -> DataFrame:
     """Rule and group members that name nothing in the catalog."""
     return objects.unresolved_references(
