@@ -8,7 +8,7 @@ repeating any ``event_id``:
 * across batches, the batch is anti-joined with the target.  The target is
   partitioned by ``event_date`` (the day of ``first_packet``), and a copy of
   an event has the same ``first_packet``, so the anti-join reads only the
-  partitions of the days present in the batch (dynamic partition pruning);
+  partitions of the days present in the batch (a literal partition filter);
 * the stream's checkpoint records which files were processed, so a restart
   resumes where it stopped, and a batch replayed after a failure finds its
   rows already present and appends nothing.
@@ -39,13 +39,26 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_new(batch: DataFrame, target: str, key: str = "event_id") -> None:
-    """Append rows of ``batch`` whose ``key`` is not yet in ``target``."""
+    """Append rows of ``batch`` whose ``key`` is not yet in ``target``.
+
+    Only the target partitions of the days present in the batch are read: the
+    batch's distinct days (a handful, bounded by the span of late arrivals)
+    become a literal partition filter, which prunes the scan to those folders.
+    """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
-    if _table_exists(spark, target):
-        seen = spark.read.parquet(target).select(DATE_COL, key)
-        fresh = fresh.join(seen, [DATE_COL, key], "left_anti")
-    fresh.write.mode("append").partitionBy(DATE_COL).parquet(target)
+    fresh = batch.dropDuplicates([key]).persist()
+    try:
+        days = [r[0] for r in fresh.select(DATE_COL).distinct().collect()]
+        if not days:
+            return
+        if _table_exists(spark, target):
+            seen = spark.read.parquet(target).where(F.col(DATE_COL).isin(days)).select(DATE_COL, key)
+            fresh_new = fresh.join(seen, [DATE_COL, key], "left_anti")
+        else:
+            fresh_new = fresh
+        fresh_new.write.mode("append").partitionBy(DATE_COL).parquet(target)
+    finally:
+        fresh.unpersist()
 
 
 def run_stream(spark: SparkSession, source: str, schema, transform: Callable[[DataFrame], DataFrame],
