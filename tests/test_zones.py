@@ -5,6 +5,8 @@ from __future__ import annotations
 import ipaddress
 import random
 
+import pytest
+
 from zonewarden.operators import zones
 
 ZONES = ["inside", "dmz", "DMZ-Legacy", "Staging", "mgmt"]
@@ -34,7 +36,12 @@ def _usable(rows):
     return [(d, ipaddress.ip_network(c), z) for d, c, z in rows if not c.startswith("0.0.0.0")]
 
 
-def test_host_zones_longest_prefix(spark):
+@pytest.fixture(params=[zones.MAX_BROADCAST_DEVICES, 0], ids=["length-table", "all-lengths"])
+def probe_mode(request, monkeypatch):
+    monkeypatch.setattr(zones, "MAX_BROADCAST_DEVICES", request.param)
+
+
+def test_host_zones_longest_prefix(spark, probe_mode):
     rng = random.Random(7)
     rows = _routes(rng)
     hosts = [("fw1", "10.9.9.7"), ("fw2", "192.0.2.1"), ("fw1", "any")]
@@ -58,7 +65,7 @@ def test_host_zones_longest_prefix(spark):
     assert len(got) == len(hosts)
 
 
-def test_subnet_zones_contain_or_inside(spark):
+def test_subnet_zones_contain_or_inside(spark, probe_mode):
     rng = random.Random(11)
     rows = _routes(rng)
     nets = set()
