@@ -140,6 +140,33 @@ def zero_hit_rules(flat: DataFrame, typed_hits: DataFrame) -> DataFrame:
     return flat.join(zero, ["device", "policy", "policy_name"], "left_semi")
 
 
+# Reference SQL (DuckDB) for suffix_duplicate_names.
+SUFFIXED_NAMES_SQL = r"""
+SELECT device, position, name,
+       CASE WHEN count(*) OVER (PARTITION BY device, policy, name) > 1
+            THEN name || '_' || CAST(row_number() OVER (PARTITION BY device, policy, name ORDER BY position) AS VARCHAR)
+            ELSE name END AS new_name
+FROM access_rules
+"""
+
+# Reference SQL (DuckDB) for filter_rules_by_name with its default text 'DC' in prefix mode.
+RULES_NAMED_DC_SQL = r"""
+SELECT device, position, name AS policy_name FROM access_rules WHERE starts_with(name, 'DC')
+"""
+
+# Reference SQL (DuckDB) for rules_by_comment_age with its default cut-off 2023-04-12.
+RULES_BY_COMMENT_AGE_SQL = r"""
+SELECT device, position, latest_comment,
+       coalesce(latest_comment < DATE '2023-04-12', false) AS deletable
+FROM (
+  SELECT device, position,
+         list_max(list_transform(coalesce(commentHistoryList, []),
+                  lambda h: TRY_CAST(try_strptime(split_part(h.date, 'T', 1), '%Y-%m-%d') AS DATE))) AS latest_comment
+  FROM access_rules
+)
+"""
+
+
 def suffix_duplicate_names(flat: DataFrame) -> DataFrame:
     """Unique names per ``(device, policy)``: every holder of a repeated name gets ``_1``, ``_2``, ...
 
