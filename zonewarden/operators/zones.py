@@ -146,6 +146,19 @@ def subnet_zones(subnets: DataFrame, routes: DataFrame, last_resort: str = DEFAU
     )
 
 
+# Reference SQL (DuckDB) for override_zones.
+OVERRIDE_ZONES_SQL = r"""
+SELECT request_row_id AS row_id, lower(regexp_replace(side, '^\s+|\s+$', '', 'g')) AS side,
+       list_sort(list_distinct(list(
+         CASE WHEN lower(regexp_replace(zone, '^\s+|\s+$', '', 'g')) = 'any' THEN 'any' ELSE zone END
+       ))) AS zones
+FROM zone_overrides o
+WHERE lower(regexp_replace(side, '^\s+|\s+$', '', 'g')) IN ('source', 'destination')
+  AND EXISTS (SELECT 1 FROM flow_requests r WHERE r.row_id = o.request_row_id)
+GROUP BY 1, 2
+"""
+
+
 def override_zones(overrides: DataFrame, requests: DataFrame) -> DataFrame:
     """Zones supplied by hand per request row and side.
 

@@ -23,6 +23,75 @@ REQUEST_COLUMNS = (
 )
 
 
+# Reference SQL (DuckDB) for clean_requests, written independently as a check.
+CLEAN_REQUESTS_SQL = r"""
+WITH t AS (
+  SELECT row_id, device,
+         nullif(nullif(regexp_replace(source, '^\s+|\s+$', '', 'g'), ''), 'nan') AS source,
+         nullif(nullif(regexp_replace(destination, '^\s+|\s+$', '', 'g'), ''), 'nan') AS destination,
+         nullif(nullif(regexp_replace(service, '^\s+|\s+$', '', 'g'), ''), 'nan') AS service,
+         nullif(nullif(regexp_replace(port_range_low, '^\s+|\s+$', '', 'g'), ''), 'nan') AS lo,
+         nullif(nullif(regexp_replace(port_range_high, '^\s+|\s+$', '', 'g'), ''), 'nan') AS hi,
+         regexp_replace(upper(nullif(nullif(regexp_replace(protocol, '^\s+|\s+$', '', 'g'), ''), 'nan')),
+                        '[^A-Za-z0-9]+', '_', 'g') AS proto,
+         nullif(nullif(regexp_replace(comments, '^\s+|\s+$', '', 'g'), ''), 'nan') AS comments,
+         nullif(nullif(regexp_replace(policy_name, '^\s+|\s+$', '', 'g'), ''), 'nan') AS policy_name
+  FROM flow_requests
+)
+SELECT row_id, device, source, destination,
+       regexp_replace(service, '[^A-Za-z0-9]+', '_', 'g') AS service,
+       nullif(nullif(regexp_replace(regexp_replace(lo, '\.0.*$', ''), '^\s+|\s+$', '', 'g'), ''), 'nan')
+         AS port_range_low,
+       nullif(nullif(regexp_replace(regexp_replace(hi, '\.0.*$', ''), '^\s+|\s+$', '', 'g'), ''), 'nan')
+         AS port_range_high,
+       CASE WHEN starts_with(proto, 'TCP') OR starts_with(proto, 'UDP') THEN split_part(proto, '_', 1)
+            ELSE proto END AS protocol,
+       comments, policy_name
+FROM t
+WHERE source IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for split_protocols, over the clean_requests rows.
+SPLIT_PROTOCOLS_SQL = r"""
+SELECT row_id, substring(protocol, 1, 3) AS protocol,
+       coalesce(substring(protocol, 1, 3) IN ('TCP', 'UDP', 'ANY'), false) AS accepted
+FROM (""" + CLEAN_REQUESTS_SQL + r""")
+"""
+
+# Reference SQL (DuckDB) for normalize_ports.
+NORMALIZE_PORTS_SQL = r"""
+WITH b AS (
+  SELECT row_id,
+         nullif(nullif(regexp_replace(regexp_replace(
+           nullif(nullif(regexp_replace(port_range_low, '^\s+|\s+$', '', 'g'), ''), 'nan'),
+           '\.0.*$', ''), '^\s+|\s+$', '', 'g'), ''), 'nan') AS l,
+         nullif(nullif(regexp_replace(regexp_replace(
+           nullif(nullif(regexp_replace(port_range_high, '^\s+|\s+$', '', 'g'), ''), 'nan'),
+           '\.0.*$', ''), '^\s+|\s+$', '', 'g'), ''), 'nan') AS h
+  FROM flow_requests
+), n AS (
+  SELECT row_id,
+         (l IS NULL OR l IN ('0', '65535') OR lower(l) = 'any')
+           AND (h IS NULL OR h IN ('0', '65535') OR lower(h) = 'any') AS wild,
+         CASE WHEN regexp_full_match(coalesce(l, h), '[0-9]+') AND TRY_CAST(coalesce(l, h) AS INTEGER) <= 65535
+              THEN TRY_CAST(coalesce(l, h) AS INTEGER) END AS lo_n,
+         CASE WHEN regexp_full_match(coalesce(h, l), '[0-9]+') AND TRY_CAST(coalesce(h, l) AS INTEGER) <= 65535
+              THEN TRY_CAST(coalesce(h, l) AS INTEGER) END AS hi_n
+  FROM b
+), v AS (
+  SELECT *, coalesce(lo_n IS NOT NULL AND hi_n IS NOT NULL AND lo_n <= hi_n, false) AS ok FROM n
+)
+SELECT row_id,
+       CASE WHEN wild THEN 'any'
+            WHEN ok AND lo_n = hi_n THEN CAST(lo_n AS VARCHAR)
+            WHEN ok THEN CAST(lo_n AS VARCHAR) || '-' || CAST(hi_n AS VARCHAR) END AS port,
+       CASE WHEN wild THEN 0 WHEN ok THEN lo_n END AS lo,
+       CASE WHEN wild THEN 65535 WHEN ok THEN hi_n END AS hi,
+       wild OR ok AS valid
+FROM v
+"""
+
+
 def _optional(df: DataFrame, name: str):
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
