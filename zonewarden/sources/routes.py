@@ -20,6 +20,51 @@ SKIP_ZONE_EXACT = "identity"
 SKIP_ZONE_PATTERN = "nlp.*tap"
 
 
+# Reference SQL (DuckDB) for routes_from_dumps, written independently as a check.
+ROUTES_SQL = r"""
+WITH ifs AS (
+  SELECT DISTINCT device, regexp_extract(text, '^ nameif\s+(\S+)', 1) AS zone
+  FROM cli_lines
+  WHERE command = 'show running-config | include nameif' AND starts_with(text, ' nameif')
+), toks AS (
+  SELECT device,
+         string_split_regex(regexp_replace(regexp_extract(text, '^in\s+(.*)$', 1), '\s+$', ''), '\s+') AS tok
+  FROM cli_lines
+  WHERE command = 'show asp table routing input' AND regexp_matches(text, '^in\s')
+), r AS (
+  SELECT device, tok[1] AS address, tok[2] AS mask, tok[len(tok)] AS zone FROM toks WHERE len(tok) >= 3
+), ok AS (
+  SELECT r.* FROM r
+  WHERE regexp_full_match(address, '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])')
+    AND regexp_full_match(mask, '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])')
+    AND zone <> 'identity' AND NOT regexp_matches(zone, 'nlp.*tap')
+    AND EXISTS (SELECT 1 FROM ifs WHERE ifs.device = r.device AND ifs.zone = r.zone)
+), n AS (
+  SELECT device, address, zone,
+         CAST(split_part(address, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(address, '.', 2) AS BIGINT) * 65536
+           + CAST(split_part(address, '.', 3) AS BIGINT) * 256 + CAST(split_part(address, '.', 4) AS BIGINT) AS a,
+         CAST(split_part(mask, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(mask, '.', 2) AS BIGINT) * 65536
+           + CAST(split_part(mask, '.', 3) AS BIGINT) * 256 + CAST(split_part(mask, '.', 4) AS BIGINT) AS m
+  FROM ok
+), l AS (
+  SELECT device, address, zone, a, CAST(bit_count(m) AS INTEGER) AS len FROM n
+  WHERE ((4294967295 - m) & (4294967296 - m)) = 0
+)
+SELECT DISTINCT device, address || '/' || CAST(len AS VARCHAR) AS net,
+       a - a % CAST(pow(2, 32 - len) AS BIGINT) AS lo,
+       a - a % CAST(pow(2, 32 - len) AS BIGINT) + CAST(pow(2, 32 - len) AS BIGINT) - 1 AS hi,
+       len, zone
+FROM l
+"""
+
+# Reference SQL (DuckDB) for rank_routes.
+RANKED_ROUTES_SQL = r"""
+SELECT device, net, zone, len,
+       CAST(row_number() OVER (PARTITION BY device ORDER BY lo DESC, len DESC, zone ASC, net ASC) AS INTEGER) AS rank
+FROM (""" + ROUTES_SQL + r""")
+"""
+
+
 def interfaces_from_dump(cli_lines: DataFrame) -> DataFrame:
     """Distinct ``(device, interface)`` from `` nameif NAME`` lines."""
     name = F.regexp_extract(F.col("text"), r"^ nameif\s+(\S+)", 1)
