@@ -26,6 +26,27 @@ FLAT_COLUMNS = (
 )
 
 
+def _block_sql(block: str) -> str:
+    clean = "nullif(nullif(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), ''), 'nan')"
+    proto = clean.format(x="l.protocol")
+    lit = (f"coalesce(l.value, concat_ws(':', CASE upper({proto}) WHEN '6' THEN 'TCP' WHEN '17' THEN 'UDP' "
+           f"ELSE upper({proto}) END, {clean.format(x='l.port')}))")
+    return (
+        f"CASE WHEN {block} IS NULL THEN ['any'] ELSE list_sort(list_distinct(list_filter(list_concat("
+        f"coalesce(list_transform({block}.objects, lambda o: o.name), []), "
+        f"coalesce(list_transform({block}.literals, lambda l: {lit}), [])), lambda x: x IS NOT NULL))) END"
+    )
+
+
+# Reference SQL (DuckDB) for flatten_rules, written independently as a check.
+FLAT_RULES_SQL = (
+    "SELECT device, policy, position, name AS policy_name, upper(action) AS action, enabled, "
+    + ", ".join(f"{_block_sql(src)} AS {dst}" for dst, src in BLOCKS.items())
+    + ", list_max(list_transform(coalesce(commentHistoryList, []), lambda h: TRY_CAST(try_strptime("
+      "split_part(h.date, 'T', 1), '%Y-%m-%d') AS DATE))) AS latest_comment FROM access_rules"
+)
+
+
 def block_members(block: Column) -> Column:
     """Sorted distinct object names plus literal values; NULL block gives ``[any]``."""
     names = F.transform(F.coalesce(block["objects"], F.array()), lambda o: o["name"])
