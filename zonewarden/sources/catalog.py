@@ -19,6 +19,28 @@ GROUP_KINDS = {"NetworkGroup": ADDRESS_GROUP, "PortObjectGroup": PORT_GROUP}
 CATALOG_COLUMNS = ("device", "kind", "object_id", "position", "name", "value", "protocol", "members")
 
 
+_CLEAN_SQL = "nullif(nullif(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), ''), 'nan')"
+_PROTO_SQL = ("CASE upper({c}) WHEN '6' THEN 'TCP' WHEN '17' THEN 'UDP' ELSE upper({c}) END")
+
+# Reference SQL (DuckDB) for load_catalog, written independently as a check.
+CATALOG_SQL = (
+    "SELECT device, 'address' AS kind, object_id, position, name, " + _CLEAN_SQL.format(x="value") + " AS value, "
+    "CAST(NULL AS VARCHAR) AS protocol, CAST(NULL AS VARCHAR[]) AS members FROM address_objects "
+    "UNION ALL "
+    "SELECT device, 'port' AS kind, object_id, position, name, " + _CLEAN_SQL.format(x="port") + " AS value, "
+    + _PROTO_SQL.format(c=_CLEAN_SQL.format(x="protocol")) + " AS protocol, "
+    "CAST(NULL AS VARCHAR[]) AS members FROM port_objects "
+    "UNION ALL "
+    "SELECT device, CASE type WHEN 'NetworkGroup' THEN 'address_group' WHEN 'PortObjectGroup' THEN 'port_group' END "
+    "AS kind, object_id, CAST(NULL AS BIGINT) AS position, name, CAST(NULL AS VARCHAR) AS value, "
+    "CAST(NULL AS VARCHAR) AS protocol, "
+    "list_sort(list_distinct(list_filter(list_concat(coalesce(list_transform(objects, lambda o: o.name), []), "
+    "coalesce(list_transform(literals, lambda l: coalesce(l.value, concat_ws(':', "
+    + _PROTO_SQL.format(c=_CLEAN_SQL.format(x="l.protocol")) + ", " + _CLEAN_SQL.format(x="l.port")
+    + "))), [])), lambda x: x IS NOT NULL))) AS members FROM object_groups"
+)
+
+
 def literal_value(lit: Column) -> Column:
     """Value of an inline literal: an address by its value, a port as ``PROTO:p``."""
     return F.when(lit["value"].isNotNull(), lit["value"]).otherwise(
