@@ -359,7 +359,9 @@ def plan_merge(fleet: Fleet, policy_a: DataFrame, policy_b: DataFrame, action: s
         c = c.join(flat.select("device", "position", "policy", "policy_name", "action"), ["device", "position"])
         return c.join(cleanup.fingerprint_rules(c), ["device", "position"])
 
-    a, b = canon(policy_a), canon(policy_b)
+    # Each canonical policy feeds the union, the coverage check and the
+    # carried-over test; computing it once keeps the plan small.
+    a, b = materialize(canon(policy_a)), materialize(canon(policy_b))
     merged = cleanup.union_policies(a, b, action, comment)
     w = Window.partitionBy("device").orderBy("origin", "position")
     merged = merged.withColumn("merged_position", F.row_number().over(w).cast("long"))
@@ -367,9 +369,9 @@ def plan_merge(fleet: Fleet, policy_a: DataFrame, policy_b: DataFrame, action: s
         "device", F.lit("merged").alias("policy"), F.col("merged_position").alias("position"),
         F.col("name").alias("policy_name"),
     ))
-    merged = merged.join(
+    merged = materialize(merged.join(
         names.select("device", F.col("position").alias("merged_position"), "new_name"), ["device", "merged_position"]
-    )
+    ))
     old = a.unionByName(b).where(F.upper(F.col("action")) == action.upper()).withColumn(
         "position", F.concat_ws(":", F.col("policy"), F.col("position").cast("string"))
     )
