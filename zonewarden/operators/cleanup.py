@@ -96,7 +96,7 @@ def rules_by_comment_age(flat: DataFrame, cutoff) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for read_hit_counts, written independently as a check.
+# DuckDB SQL stating the result of read_hit_counts, written independently as a check.
 TYPED_HIT_COUNTS_SQL = r"""
 SELECT report_row, device, policy, rule_name,
        CASE WHEN regexp_full_match(h, '[0-9]{1,18}') THEN CAST(h AS BIGINT) END AS hit_count,
@@ -105,7 +105,7 @@ SELECT report_row, device, policy, rule_name,
 FROM (SELECT *, replace(regexp_replace(hit_count, '^\s+|\s+$', '', 'g'), ',', '') AS h FROM hit_counts)
 """
 
-# Reference SQL (DuckDB) for zero_hit_rules.
+# DuckDB SQL stating the result of zero_hit_rules.
 ZERO_HIT_RULES_SQL = r"""
 SELECT r.device, r.position, r.name AS policy_name
 FROM access_rules r
@@ -140,7 +140,7 @@ def zero_hit_rules(flat: DataFrame, typed_hits: DataFrame) -> DataFrame:
     return flat.join(zero, ["device", "policy", "policy_name"], "left_semi")
 
 
-# Reference SQL (DuckDB) for suffix_duplicate_names.
+# DuckDB SQL stating the result of suffix_duplicate_names.
 SUFFIXED_NAMES_SQL = r"""
 SELECT device, position, name,
        CASE WHEN count(*) OVER (PARTITION BY device, policy, name) > 1
@@ -149,12 +149,12 @@ SELECT device, position, name,
 FROM access_rules
 """
 
-# Reference SQL (DuckDB) for filter_rules_by_name with its default text 'DC' in prefix mode.
+# DuckDB SQL stating the result of filter_rules_by_name with its default text 'DC' in prefix mode.
 RULES_NAMED_DC_SQL = r"""
 SELECT device, position, name AS policy_name FROM access_rules WHERE starts_with(name, 'DC')
 """
 
-# Reference SQL (DuckDB) for rules_by_comment_age with its default cut-off 2023-04-12.
+# DuckDB SQL stating the result of rules_by_comment_age with its default cut-off 2023-04-12.
 RULES_BY_COMMENT_AGE_SQL = r"""
 SELECT device, position, latest_comment,
        coalesce(latest_comment < DATE '2023-04-12', false) AS deletable

@@ -146,7 +146,7 @@ def subnet_zones(subnets: DataFrame, routes: DataFrame, last_resort: str = DEFAU
     )
 
 
-# Reference SQL (DuckDB) for override_zones.
+# DuckDB SQL stating the result of override_zones.
 OVERRIDE_ZONES_SQL = r"""
 SELECT request_row_id AS row_id, lower(regexp_replace(side, '^\s+|\s+$', '', 'g')) AS side,
        list_sort(list_distinct(list(
@@ -178,6 +178,8 @@ def address_zones(accepted: DataFrame, routes: DataFrame, last_resort: str = DEF
     """Zones per distinct requested ``(device, value)``, hosts and subnets alike."""
     hosts = requested_addresses(accepted, ("host",))
     nets = requested_addresses(accepted, ("net",))
+    # The route table is small and read by every probe step; parse it once.
+    routes = materialize(routes)
     h = host_zones(hosts, routes, last_resort).select("device", "value", F.array("zone").alias("zones"))
     n = subnet_zones(nets, routes, last_resort)
     return h.unionByName(n)

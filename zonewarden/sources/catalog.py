@@ -22,7 +22,7 @@ CATALOG_COLUMNS = ("device", "kind", "object_id", "position", "name", "value", "
 _CLEAN_SQL = "nullif(nullif(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), ''), 'nan')"
 _PROTO_SQL = ("CASE upper({c}) WHEN '6' THEN 'TCP' WHEN '17' THEN 'UDP' ELSE upper({c}) END")
 
-# Reference SQL (DuckDB) for load_catalog, written independently as a check.
+# DuckDB SQL stating the result of load_catalog, written independently as a check.
 CATALOG_SQL = (
     "SELECT device, 'address' AS kind, object_id, position, name, " + _CLEAN_SQL.format(x="value") + " AS value, "
     "CAST(NULL AS VARCHAR) AS protocol, CAST(NULL AS VARCHAR[]) AS members FROM address_objects "

@@ -23,7 +23,7 @@ REQUEST_COLUMNS = (
 )
 
 
-# Reference SQL (DuckDB) for clean_requests, written independently as a check.
+# DuckDB SQL stating the result of clean_requests, written independently as a check.
 CLEAN_REQUESTS_SQL = r"""
 WITH t AS (
   SELECT row_id, device,
@@ -51,14 +51,14 @@ FROM t
 WHERE source IS NOT NULL
 """
 
-# Reference SQL (DuckDB) for split_protocols, over the clean_requests rows.
+# DuckDB SQL stating the result of split_protocols, over the clean_requests rows.
 SPLIT_PROTOCOLS_SQL = r"""
 SELECT row_id, substring(protocol, 1, 3) AS protocol,
        coalesce(substring(protocol, 1, 3) IN ('TCP', 'UDP', 'ANY'), false) AS accepted
 FROM (""" + CLEAN_REQUESTS_SQL + r""")
 """
 
-# Reference SQL (DuckDB) for normalize_ports.
+# DuckDB SQL stating the result of normalize_ports.
 NORMALIZE_PORTS_SQL = r"""
 WITH b AS (
   SELECT row_id,

@@ -20,7 +20,7 @@ SKIP_ZONE_EXACT = "identity"
 SKIP_ZONE_PATTERN = "nlp.*tap"
 
 
-# Reference SQL (DuckDB) for routes_from_dumps, written independently as a check.
+# DuckDB SQL stating the result of routes_from_dumps, written independently as a check.
 ROUTES_SQL = r"""
 WITH ifs AS (
   SELECT DISTINCT device, regexp_extract(text, '^ nameif\s+(\S+)', 1) AS zone
@@ -57,7 +57,7 @@ SELECT DISTINCT device, address || '/' || CAST(len AS VARCHAR) AS net,
 FROM l
 """
 
-# Reference SQL (DuckDB) for rank_routes.
+# DuckDB SQL stating the result of rank_routes.
 RANKED_ROUTES_SQL = r"""
 SELECT device, net, zone, len,
        CAST(row_number() OVER (PARTITION BY device ORDER BY lo DESC, len DESC, zone ASC, net ASC) AS INTEGER) AS rank

@@ -38,7 +38,7 @@ def _block_sql(block: str) -> str:
     )
 
 
-# Reference SQL (DuckDB) for flatten_rules, written independently as a check.
+# DuckDB SQL stating the result of flatten_rules, written independently as a check.
 FLAT_RULES_SQL = (
     "SELECT device, policy, position, name AS policy_name, upper(action) AS action, enabled, "
     + ", ".join(f"{_block_sql(src)} AS {dst}" for dst, src in BLOCKS.items())
