@@ -7,7 +7,7 @@ import ipaddress
 from zonewarden.functions.addresses import v4_bounds_of_text, with_address
 from pyspark.sql import functions as F
 
-# Cells as request sheets deliver them: untrimmed, host bits set, masks,
+# Made-up cells as request sheets deliver them: untrimmed, host bits set, masks,
 # IPv6, wildcards in any case, and invalid text.
 CELLS = [
     "10.1.2.5/24", "10.1.2.0/24", "10.1.2.3", "10.1.2.3/32", " 10.1.2.0/255.255.255.0",

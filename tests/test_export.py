@@ -8,6 +8,7 @@ import itertools
 from zonewarden.operators import export
 
 SCHEMA = "device string, position long, name string, action string, src array<string>, dst array<string>, ports array<string>"
+# Made-up resolved rules.
 RULES = [
     ("fw1", 1, "r1", "ALLOW", ["10.1.1.1", "10.1.1.1", "10.2.0.0/16"], ["any"], ["TCP:443", "UDP:53", "TCP:1-9"]),
     ("fw1", 2, "r2", "BLOCK", ["192.0.2.7"], ["10.9.9.9", "web"], ["any", "TCP:any", "TCP:x"]),

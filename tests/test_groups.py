@@ -15,6 +15,7 @@ def _o(name, typ="Network"):
     return (name, "id-" + name, typ)
 
 
+# Made-up groups of two devices.
 GROUPS = [
     ("g1", "fw1", "A", "NetworkGroup", [_o("h1"), _o("B", "NetworkGroup")], [("Host", "10.0.0.1", None, None)]),
     ("g2", "fw1", "B", "NetworkGroup", [_o("h2"), _o("C", "NetworkGroup")], None),

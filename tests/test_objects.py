@@ -20,6 +20,7 @@ def _o(name, typ="Host"):
 
 
 def _catalog(spark):
+    # A made-up catalog of one device.
     addr = spark.createDataFrame([
         ("a1", "fw1", 1, "SEC_h1_group", "10.0.0.1", "Host", None),
         ("a2", "fw1", 2, "SEC_h2_group", "10.0.0.2", "Host", None),

@@ -6,7 +6,7 @@ import re
 
 from zonewarden.sources import requests as req
 
-# Bounds as typed into request sheets, including odd ones.
+# Made-up bounds as typed into request sheets, including odd ones.
 BOUNDS = [
     ("443", "443"), ("8080.0", None), (None, "53"), ("1", "65535"), ("0", "65535"), (" any ", None),
     ("ANY", "any"), (None, None), ("nan", "nan"), ("0", "0"), ("100", "90"), ("70000", None),
@@ -52,6 +52,7 @@ RAW = ("row_id long, device string, sheet string, source string, destination str
 
 
 def test_ingest_keeps_every_row_with_first_reason(spark):
+    # Made-up request rows, one per reject reason and a few odd accepted ones.
     rows = [
         (1, "fw1", "s", "10.1.2.5/24", "10.2.0.0/16", "web server", "443", None, " tcp ", " add ", None),
         (2, "fw1", "s", None, "10.2.0.1", "x", "443", None, "TCP", None, None),

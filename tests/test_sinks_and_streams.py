@@ -11,7 +11,7 @@ from zonewarden.streaming import events as stream
 
 
 def test_report_round_trip(spark, tmp_path):
-    # Text with commas, quotes, newlines and non-ASCII, plus NULLs and arrays.
+    # Made-up text with commas, quotes, newlines and non-ASCII, plus NULLs and arrays.
     rows = [
         ("fw1", 1, ["a", "b,c"], 'say "hi", then\nleave', None),
         ("fw1", 2, [], "zoné", "x"),

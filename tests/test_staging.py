@@ -9,6 +9,7 @@ FLOW_SCHEMA = ("row_id long, device string, policy_name string, src_zones array<
 
 
 def _flows(spark):
+    # Made-up zoned flows.
     rows = [
         (1, "fw1", None, ["inside"], ["dmz"], "10.1.1.1", "10.2.2.2", "TCP:443", "web"),
         (2, "fw1", None, ["inside"], ["dmz"], "10.1.1.1", "10.2.2.2", "TCP:443", "web"),  # repeat of row 1

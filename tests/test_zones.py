@@ -100,6 +100,7 @@ def test_drop_and_trim(spark):
 
 
 def test_override_zones(spark):
+    # Made-up overrides, including an unknown side and a missing request.
     req = spark.createDataFrame([(1,), (2,)], "row_id long")
     ov = spark.createDataFrame(
         [(1, 1, " Source ", "inside"), (2, 1, "source", "dmz"), (3, 1, "DESTINATION", " ANY "),
