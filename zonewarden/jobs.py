@@ -559,22 +559,31 @@ REPORT_COLUMNS = ["device", "policy", "position", "policy_name", "action", "src_
                   "src_names", "dst_names", "port_names"]
 
 
-def write_report(spark: SparkSession, d: str) -> DataFrame:
-    """Flattened rules written as a CSV report and read back as text."""
-    path = join_path(_work_dir(spark, "reports", d), "rules")
+def write_report(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Flattened rules written as a CSV report to ``target`` and read back as text.
+
+    Without ``target`` the report goes to a folder under the shared
+    checkpoint root, keyed by ``d``.
+    """
+    path = target or join_path(_work_dir(spark, "reports", d), "rules")
     rep.write_report(flatten_rules(spark, d).select(*REPORT_COLUMNS), path)
     return rep.read_report(spark, path, REPORT_COLUMNS)
 
 
-def snapshot_rules(spark: SparkSession, d: str, snapshot_id: str = "before-cleanup") -> DataFrame:
-    """Flattened rules saved under ``snapshot_id`` and read back."""
-    root = join_path(_work_dir(spark, "snapshots", d), "rules")
+def snapshot_rules(spark: SparkSession, d: str, snapshot_id: str = "before-cleanup",
+                   root: str | None = None) -> DataFrame:
+    """Flattened rules saved under ``snapshot_id`` in the snapshot table at ``root`` and read back.
+
+    Without ``root`` the snapshot table lives under the shared checkpoint
+    root, keyed by ``d``.
+    """
+    root = root or join_path(_work_dir(spark, "snapshots", d), "rules")
     rep.snapshot_rules(flatten_rules(spark, d), root, snapshot_id)
     return rep.read_snapshot(spark, root, snapshot_id)
 
 
 def restore_rules(spark: SparkSession, d: str, snapshot_id: str = "before-cleanup",
-                  comment: str = "restored") -> DataFrame:
+                  comment: str = "restored", root: str | None = None) -> DataFrame:
     """Rules of a snapshot as staged rules with a new comment (the snapshot is taken first)."""
-    snap = snapshot_rules(spark, d, snapshot_id)
+    snap = snapshot_rules(spark, d, snapshot_id, root)
     return rep.restore_rules(snap, comment)
