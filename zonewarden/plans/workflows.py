@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewarden.operators import cleanup, coverage, export, objects, resolve, staging, zones
@@ -349,7 +349,8 @@ def plan_merge(fleet: Fleet, policy_a: DataFrame, policy_b: DataFrame, action: s
     """One deduplicated, uniquely named rule set from two flattened policies.
 
     Rules are canonicalised and fingerprinted, the first rule per fingerprint
-    is kept (``a`` before ``b``), repeated names get ``_1``, ``_2`` suffixes,
+    is kept (``a`` before ``b``), repeated names get ``_1``, ``_2`` suffixes
+    in merged order (``a``'s positions, then ``b``'s shifted past them),
     and every rule of either policy with ``action`` is checked to be wholly
     covered by the merged set.
     """
@@ -363,8 +364,15 @@ def plan_merge(fleet: Fleet, policy_a: DataFrame, policy_b: DataFrame, action: s
     # carried-over test; computing it once keeps the plan small.
     a, b = materialize(canon(policy_a)), materialize(canon(policy_b))
     merged = cleanup.union_policies(a, b, action, comment)
-    w = Window.partitionBy("device").orderBy("origin", "position")
-    merged = merged.withColumn("merged_position", F.row_number().over(w).cast("long"))
+    # Merged order: a's rules, then b's, each by position.  b's positions are
+    # shifted past a's largest one (a per-device maximum, one small row per
+    # device), so no task has to sort a whole device's merged policy.
+    top_a = a.groupBy("device").agg(F.max("position").alias("_top_a"))
+    merged = merged.join(top_a, "device", "left").withColumn(
+        "merged_position",
+        F.when(F.col("origin") == "a", F.col("position"))
+        .otherwise(F.coalesce(F.col("_top_a"), F.lit(0)) + F.col("position")).cast("long"),
+    ).drop("_top_a")
     names = cleanup.suffix_duplicate_names(merged.select(
         "device", F.lit("merged").alias("policy"), F.col("merged_position").alias("position"),
         F.col("name").alias("policy_name"),
