@@ -16,6 +16,8 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Lineage cuts are reliable checkpoints; compress what they write.
+    "spark.checkpoint.compress": "true",
 }
 
 
