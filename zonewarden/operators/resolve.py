@@ -43,7 +43,7 @@ def group_closure(object_groups: DataFrame) -> DataFrame:
         .select("device", "kind", F.col("name").alias("node"), F.col("member").alias("child"))
         .join(known.withColumnRenamed("name", "child"), ["device", "kind", "child"], "left_semi")
         .distinct()
-    )
+    ).checkpoint()
     reach = known.select("device", "kind", F.col("name").alias("root"), F.col("name").alias("node"))
     reach = reach.checkpoint()
     frontier = reach
@@ -56,7 +56,9 @@ def group_closure(object_groups: DataFrame) -> DataFrame:
         new = step.join(reach, ["device", "kind", "root", "node"], "left_anti").checkpoint()
         if new.isEmpty():
             break
-        reach = reach.unionByName(new).checkpoint()
+        # Every part of the union is already checkpointed, so the union
+        # itself needs no write of its own.
+        reach = reach.unionByName(new)
         frontier = new
     return reach
 
