@@ -9,12 +9,12 @@ compose live in :mod:`zonewarden.sources`, :mod:`zonewarden.operators` and
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import hashlib
-
-from zonewarden.operators import cleanup, coverage, export, objects, resolve, staging, zones
+from zonewarden.operators import cleanup, export, objects, resolve, staging, zones
 from zonewarden.plans import workflows as wf
 from zonewarden.session import checkpoint_root, join_path, materialize
 from zonewarden.sources import catalog as cat
