@@ -235,7 +235,7 @@ def render_payloads(rules: DataFrame, catalog: DataFrame, security_zones: DataFr
         F.col("name"),
         act.alias("action"),
         F.lit("true").alias("enabled"),
-        *[F.when(F.col(b).isNotNull(), F.struct(F.col(b).alias("objects"))).alias(b) for b, _, _ in dims],
+        *[F.when(F.size(F.col(b)) > 0, F.struct(F.col(b).alias("objects"))).alias(b) for b, _, _ in dims],
         F.when(act == "DENY", F.lit("true")).alias("logBegin"),
         F.when(act == "ALLOW", F.lit("true")).alias("logEnd"),
         F.when(F.col("comment").isNotNull(), F.col("comment")).alias("newComments"),
