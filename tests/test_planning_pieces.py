@@ -126,3 +126,27 @@ def test_reuse_and_new_groups(spark):
     new = {(r["kind"], tuple(r["members"])): r["name"] for r in objects.new_groups(reused, catalog, "AUTO").collect()}
     assert new == {("address_group", ("10.0.0.3", "10.0.0.4")): "AUTO_NetGroup_1",
                    ("port_group", ("TCP:1", "TCP:2")): "AUTO_PortGroup_1"}
+
+
+def test_name_hosts(spark):
+    # Made-up requests, catalog and reverse-DNS answers.
+    acc = spark.createDataFrame([
+        ("fw1", "10.0.0.5", "host", "10.0.0.7", "host"),
+        ("fw1", "10.1.0.0/24", "net", "10.0.0.9", "host"),
+    ], "device string, source string, src_kind string, destination string, dst_kind string")
+    addr = spark.createDataFrame([
+        ("a1", "fw1", 1, "h-old", "10.0.0.1", "Host", None),
+        ("a2", "fw1", 2, "web_10.0.0.5", "10.9.9.9", "Host", None),
+        ("a3", "fw1", 3, "web_10.0.0.5_2", "10.9.9.8", "Host", None),
+    ], ADDR)
+    ptr = spark.createDataFrame([
+        (1, "10.0.0.1", "APP1.example."), (2, "10.0.0.1", "zzz.example"), (3, "10.0.0.5", "web.example"),
+        (4, "10.0.0.7", "10-0-0-7.example"), (5, "10.0.0.9", None),
+    ], "lookup_id long, ip string, hostname string")
+    got = {r["ip"]: (r["name"], r["rename_from"]) for r in objects.name_hosts(acc, addr, ptr).collect()}
+    assert got["10.0.0.1"] == ("APP1_10.0.0.1", "h-old")
+    assert got["10.0.0.5"] == ("web_10.0.0.5_3", None)
+    assert got["10.0.0.7"] == ("10.0.0.7", None)
+    assert got["10.0.0.9"] == ("10.0.0.9", None)
+    assert got["10.9.9.9"] == ("10.9.9.9", "web_10.0.0.5")
+    assert "10.1.0.0/24" not in got
