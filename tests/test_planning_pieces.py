@@ -150,3 +150,24 @@ def test_name_hosts(spark):
     assert got["10.0.0.9"] == ("10.0.0.9", None)
     assert got["10.9.9.9"] == ("10.9.9.9", "web_10.0.0.5")
     assert "10.1.0.0/24" not in got
+
+
+def test_repair_service_names(spark):
+    # Made-up requests: "web" is used for three port and protocol pairs.
+    acc = spark.createDataFrame([
+        (1, "fw1", "10.0.0.1", "10.0.0.2", "web", "TCP", "443", None, None),
+        (2, "fw1", "10.0.0.1", "10.0.0.2", "web", "TCP", "8443", None, None),
+        (3, "fw1", "10.0.0.1", "10.0.0.2", "web", "UDP", "53", None, None),
+        (4, "fw1", "10.0.0.1", "10.0.0.2", "dns", "UDP", "5353", None, None),
+    ], ACCEPTED)
+    fixes = spark.createDataFrame([(2, "Plain HTTPS!", "TCP", "443"), (1, "First Choice", "TCP", "443")],
+                                  "fix_id long, service string, protocol string, port string")
+    ports = spark.createDataFrame([
+        ("p1", "fw1", 2, "alt-https", "TCP", "8443", "ProtocolPortObject"),
+        ("p2", "fw1", 1, "alt https", "6", "8443", "ProtocolPortObject"),
+    ], PORT)
+    catalog = load_catalog(spark.createDataFrame([], ADDR), ports, spark.createDataFrame([], GROUPS))
+    out = svc.repair_service_names(acc, svc.service_conflicts(acc), fixes, catalog)
+    got = {r["row_id"]: (r["old_service"], r["service"], r["source_of_name"]) for r in out.collect()}
+    assert got == {1: ("web", "First_Choice", "fix"), 2: ("web", "alt_https", "catalog"),
+                   3: ("web", "53_UDP", "generated")}
