@@ -61,3 +61,36 @@ def test_v4_bounds_of_members(spark):
             assert got[m] == (int(net.network_address), int(net.broadcast_address)), m
         except ValueError:
             assert got[m] == (None, None), m
+
+
+def _random_v6(rng):
+    """A made-up IPv6 cell: random groups, zero runs, case, leading zeros, tails and lengths."""
+    groups = [rng.choice([0, 0, 0, 1, 0xFFFF, rng.randrange(65536)]) for _ in range(8)]
+    if rng.random() < 0.15:
+        groups[:6] = [0, 0, 0, 0, 0, 0xFFFF]
+    text = ":".join(rng.choice(["{:x}", "{:X}", "{:04x}"]).format(g) for g in groups)
+    if rng.random() < 0.6:
+        text = str(ipaddress.IPv6Address(":".join(f"{g:x}" for g in groups)).exploded)
+        text = text if rng.random() < 0.3 else ipaddress.IPv6Address(text).compressed
+    if rng.random() < 0.1:
+        text = text.replace(":", ":::", 1)
+    if rng.random() < 0.1:
+        text = text + ":1"
+    if rng.random() < 0.4:
+        text += "/" + str(rng.choice([0, 16, 32, 48, 64, 96, 112, 127, 128, 129, rng.randrange(129)]))
+    return text
+
+
+def test_ipv6_matches_ipaddress(spark):
+    import random
+
+    rng = random.Random(5)
+    cells = [_random_v6(rng) for _ in range(400)] + [
+        "::", "::1", "1::", "2001:db8::/32", "2001:db8::1/64", "::ffff:10.0.0.1", "::10.0.0.1", "::ffff:0:0/96",
+        "fe80::1%eth0", "fe80::%eth0/64", "fe80::1%", "2001:db8::1::2", "12345::1", "1:2:3:4:5:6:7:8:9",
+        "1:2:3:4:5:6:7::8", "::ffff:10.0.0.01", "g::1", ":1::", "1::2/", "1::2/64/1", "::ffff:1.2.3.4/120",
+    ]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, cell string")
+    rows = with_address(df, "cell", "a").orderBy("i").collect()
+    for r in rows:
+        assert r["a_value"] == expected(r["cell"]), r["cell"]

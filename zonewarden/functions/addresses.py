@@ -2,20 +2,16 @@
 
 IPv4 text is parsed once into numeric bounds (``lo``, ``hi`` as ``long``) and a
 prefix length, so that containment is integer comparison and route lookups can
-be equi-joins on a prefix key (see :func:`prefix_key`).  Only IPv6 text, which
-does not fit a ``long``, goes through a small Arrow-batched helper that returns
-the canonical compressed form.
+be equi-joins on a prefix key (see :func:`prefix_key`).  IPv6 text, which does
+not fit a ``long``, is parsed into eight 16-bit groups and written back in its
+canonical compressed form, also with built-in expressions only, so the whole
+parse stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-import ipaddress
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 from zonewarden.functions.fence import fence
 from zonewarden.functions.text import clean_cell
@@ -77,30 +73,105 @@ def mask_to_len(mask_text: Column) -> Column:
     return F.when(ok, F.bit_count(m).cast("int"))
 
 
-def _v6_canonical(s: str | None) -> str | None:
-    if s is None or ":" not in s:
-        return None
-    try:
-        iface = ipaddress.ip_interface(s)
-    except ValueError:
-        return None
-    if iface.version != 6:
-        return None
-    net = iface.network
-    if "/" not in s or net.prefixlen == 128 or iface.ip != net.network_address:
-        return str(iface.ip)
-    return str(net)
-
-
-@pandas_udf(StringType())
-def ipv6_canonical(s: pd.Series) -> pd.Series:
-    """Compressed lower-case IPv6 address or network, NULL when invalid.
-
-    A network with host bits set gives the bare host, and ``/128`` is dropped,
-    matching the IPv4 rules.  Callers pass NULL for every non-IPv6 cell so the
-    Arrow batches carry almost nothing for IPv4 data.
+_HEXTET_RE = r"^[0-9A-Fa-f]{1,4}$"
+
+
+def with_ipv6(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the canonical IPv6 address or network of ``text``, NULL when invalid.
+
+    ``text`` is a trimmed cell; built-in expressions only, over a few
+    projections so each intermediate is computed once per row.  Accepted:
+    ``addr[%scope][/len]`` with up to eight groups of one to four hex digits,
+    at most one ``::`` standing for at least one zero group, and optionally a
+    dotted IPv4 address as the last group.  A network (``/len`` below 128,
+    no host bits set, no scope) keeps its length; anything else gives the
+    bare address without scope.
     """
-    return s.map(_v6_canonical)
+    p = f"__{out}_"
+    t = F.col(text)
+    head = F.substring_index(t, "/", 1)
+    len_txt = F.substring_index(t, "/", -1)
+    a = F.substring_index(head, "%", 1)
+    last = F.substring_index(a, ":", -1)
+    v4 = ipv4_to_long(last)
+    df = df.withColumns({
+        p + "len": F.when(~t.contains("/"), F.lit(128)).when(
+            (F.size(F.split(t, "/")) == 2) & len_txt.rlike(r"^[0-9]{1,3}$") & (len_txt.try_cast("int") <= 128),
+            len_txt.try_cast("int"),
+        ),
+        p + "scope": F.when(head.contains("%"), F.substring_index(head, "%", -1)),
+        p + "pre_ok": ~head.contains("%") | (
+            (F.size(F.split(head, "%")) == 2) & (F.substring_index(head, "%", -1) != "")
+        ),
+        p + "a": F.when(
+            last.contains("."),
+            F.when(last.rlike(IPV4_RE), F.concat(
+                F.left(a, F.length(a) - F.length(last)),
+                F.lower(F.hex(F.floor(v4 / 65536))), F.lit(":"), F.lower(F.hex(v4 % 65536)),
+            )),
+        ).otherwise(a),
+    })
+    a6 = F.col(p + "a")
+    n_dc = F.size(F.split(a6, "::")) - 1
+    left, right = F.substring_index(a6, "::", 1), F.substring_index(a6, "::", -1)
+    empty = F.array().cast("array<string>")
+    gl = F.when(left == "", empty).otherwise(F.split(left, ":"))
+    gr = F.when(right == "", empty).otherwise(F.split(right, ":"))
+    missing = F.lit(8) - F.size(gl) - F.size(gr)
+    df = df.withColumns({
+        p + "groups": F.when(n_dc == 0, F.split(a6, ":")).when(
+            (n_dc == 1) & (missing >= 1), F.concat(gl, F.array_repeat(F.lit("0"), missing), gr)
+        ),
+    })
+    groups = F.col(p + "groups")
+    ok = (
+        F.col(p + "pre_ok") & F.col(p + "len").isNotNull() & a6.isNotNull() & ~a6.contains(":::")
+        & groups.isNotNull()
+        & (F.size(groups) == 8) & F.forall(groups, lambda g: g.rlike(_HEXTET_RE))
+    )
+    df = df.withColumn(p + "nums", F.when(F.coalesce(ok, F.lit(False)),
+                                          F.transform(groups, lambda g: F.conv(g, 16, 10).cast("int"))))
+    nums, ln = F.col(p + "nums"), F.col(p + "len")
+
+    def host_part(i: Column) -> Column:
+        keep = F.least(F.greatest(ln - i * 16, F.lit(0)), F.lit(16))
+        return F.get(nums, i).bitwiseAND(F.call_function("shiftleft", F.lit(1), (F.lit(16) - keep).cast("int")) - 1)
+
+    # RFC 5952 text: lower-case hex groups; the longest run of two or more
+    # zero groups (the first on a tie) becomes "::", found by searching the
+    # zero flags for runs of length 8 down to 2; IPv4-mapped keeps a dotted tail.
+    df = df.withColumns({
+        p + "hex": F.transform(nums, lambda n: F.lower(F.hex(n))),
+        p + "flags": F.concat_ws("", F.transform(nums, lambda n: F.when(n == 0, F.lit("0")).otherwise(F.lit("1")))),
+        p + "net": (ln < 128) & ~F.exists(F.sequence(F.lit(0), F.lit(7)), lambda i: host_part(i) != 0)
+        & F.col(p + "scope").isNull(),
+        p + "mapped": (F.slice(nums, 1, 5) == F.array(*[F.lit(0)] * 5)) & (F.get(nums, 5) == 0xFFFF),
+    })
+    flags = F.col(p + "flags")
+    best = None
+    for run in range(8, 1, -1):
+        at = F.instr(flags, "0" * run) > 0
+        best = F.when(at, F.lit(run)) if best is None else best.when(at, F.lit(run))
+    df = df.withColumn(p + "best", best)
+    df = df.withColumn(p + "pos", F.expr(f"instr(`{p}flags`, repeat('0', `{p}best`))"))
+    hexs, bl, pos = F.col(p + "hex"), F.col(p + "best"), F.col(p + "pos")
+    compressed = F.concat(
+        F.array_join(F.slice(hexs, F.lit(1), pos - 1), ":"),
+        F.lit("::"),
+        F.array_join(F.slice(hexs, pos + bl, F.lit(9) - pos - bl), ":"),
+    )
+    text_out = (
+        F.when(F.col(p + "mapped"),
+               F.concat(F.lit("::ffff:"), long_to_ipv4(F.get(nums, 6).cast("long") * 65536 + F.get(nums, 7))))
+        .when(bl.isNull(), F.array_join(hexs, ":"))
+        .otherwise(compressed)
+    )
+    df = df.withColumn(out, F.when(nums.isNotNull(), F.when(
+        F.col(p + "net"), F.concat(text_out, F.lit("/"), ln.cast("string"))
+    ).otherwise(text_out)))
+    return df.drop(*[p + n for n in ("len", "scope", "pre_ok", "a", "groups", "nums", "hex", "flags", "net",
+                                     "mapped", "best", "pos")])
+
 
 
 _IP = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
@@ -174,7 +245,7 @@ def with_address(df: DataFrame, raw: str, out: str) -> DataFrame:
         f"{out}_hi": F.when(k == "host", F.col(addr)).when(v4, F.col(lo) + size - F.lit(1)),
         f"{out}_len": F.when(k == "host", F.lit(32)).when(v4, F.col(ln)),
     })
-    df = df.withColumn(p + "v6", ipv6_canonical(F.when(k.isNull() & tc.contains(":"), tc)))
+    df = with_ipv6(df.withColumn(p + "v6in", F.when(k.isNull() & tc.contains(":"), tc)), p + "v6in", p + "v6")
     v6 = F.col(p + "v6")
     kind = F.coalesce(k, F.when(v6.contains("/"), F.lit("net6")).when(v6.isNotNull(), F.lit("host6")))
     df = df.withColumns({
@@ -182,7 +253,7 @@ def with_address(df: DataFrame, raw: str, out: str) -> DataFrame:
         f"{out}_valid": kind.isNotNull(),
         f"{out}_kind": kind,
     })
-    df = df.drop(t, parts, shape, addr, ln, lo, k4, p + "value4", p + "v6")
+    df = df.drop(t, parts, shape, addr, ln, lo, k4, p + "value4", p + "v6", p + "v6in")
     return fence(df, [f"{out}_{n}" for n in ADDRESS_FIELDS])
 
 
