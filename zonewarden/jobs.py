@@ -376,6 +376,18 @@ def zero_hit_rules(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+# Cut-off of the stale-rule job's default: a month before the end of
+# the logged period.
+DEFAULT_STALE_CUTOFF = "2026-12-01"
+
+
+def stale_rules(spark: SparkSession, d: str, cutoff: str = DEFAULT_STALE_CUTOFF) -> DataFrame:
+    """Rules with neither logged events nor live report hits since ``cutoff``."""
+    flat = flatten_rules(spark, d)
+    return cleanup.stale_rules(flat, ev.event_rule_usage(flat, ingest_conn_events(spark, d)),
+                               read_hit_counts(spark, d), cutoff)
+
+
 def plan_rule_deletes(spark: SparkSession, d: str, selector: str = "zero_hits", cutoff: str | None = None) -> DataFrame:
     """Rules to delete by selector, optionally only those older than ``cutoff``."""
     return wf.plan_rule_deletes(flatten_rules(spark, d), read_hit_counts(spark, d), selector, cutoff)

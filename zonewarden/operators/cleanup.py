@@ -167,6 +167,63 @@ FROM (
 """
 
 
+def stale_rules(flat: DataFrame, usage: DataFrame, typed_hits: DataFrame, cutoff) -> DataFrame:
+    """Rules with no sign of use since ``cutoff``: candidates for deletion review.
+
+    A rule is stale when no logged connection event names it on or after
+    ``cutoff`` (``usage`` from event_rule_usage: per device and rule name) and
+    no hit-count report row of its policy shows a positive count last hit on
+    or after ``cutoff`` (or with no last-hit time).  Both sides are
+    aggregated per rule name before joining, so a heavily used rule costs one
+    row.  Returns ``device, position, policy, policy_name, last_seen,
+    last_hit``.
+    """
+    cut = F.to_timestamp(F.lit(str(cutoff)))
+    seen = usage.select("device", "policy_name", "last_seen")
+    live_hits = typed_hits.where(
+        (F.col("hit_count") > 0) & (F.col("last_hit").isNull() | (F.col("last_hit") >= cut))
+    ).select("device", "policy", F.col("rule_name").alias("policy_name")).distinct()
+    last_hit = typed_hits.groupBy("device", "policy", F.col("rule_name").alias("policy_name")).agg(
+        F.max("last_hit").alias("last_hit")
+    )
+    out = (
+        flat.select("device", "position", "policy", "policy_name")
+        .join(seen, ["device", "policy_name"], "left")
+        .where(F.col("last_seen").isNull() | (F.col("last_seen") < cut))
+        .join(live_hits, ["device", "policy", "policy_name"], "left_anti")
+        .join(last_hit, ["device", "policy", "policy_name"], "left")
+    )
+    return out.select("device", "position", "policy", "policy_name", "last_seen", "last_hit")
+
+
+# DuckDB SQL stating the result of stale_rules with its default cut-off 2026-12-01.
+STALE_RULES_SQL = r"""
+WITH ev AS (
+  SELECT DISTINCT event_id, device, first_packet,
+         regexp_replace(access_control_rule, '^\s+|\s+$', '', 'g') AS rule
+  FROM conn_events
+), seen AS (
+  SELECT device, rule, max(first_packet) AS last_seen FROM ev GROUP BY 1, 2
+), hits AS (
+  SELECT device, policy, rule_name,
+         CASE WHEN regexp_full_match(replace(regexp_replace(hit_count, '^\s+|\s+$', '', 'g'), ',', ''), '[0-9]{1,18}')
+              THEN CAST(replace(regexp_replace(hit_count, '^\s+|\s+$', '', 'g'), ',', '') AS BIGINT) END AS n,
+         try_strptime(nullif(nullif(regexp_replace(last_hit, '^\s+|\s+$', '', 'g'), ''), 'nan'),
+                      '%Y-%m-%d %H:%M:%S') AS last_hit
+  FROM hit_counts
+)
+SELECT r.device, r.position, r.policy, r.name AS policy_name, s.last_seen,
+       (SELECT max(h.last_hit) FROM hits h
+        WHERE h.device = r.device AND h.policy = r.policy AND h.rule_name = r.name) AS last_hit
+FROM access_rules r LEFT JOIN seen s ON s.device = r.device AND s.rule = r.name
+WHERE (s.last_seen IS NULL OR s.last_seen < TIMESTAMP '2026-12-01 00:00:00')
+  AND NOT EXISTS (
+    SELECT 1 FROM hits h
+    WHERE h.device = r.device AND h.policy = r.policy AND h.rule_name = r.name AND h.n > 0
+      AND (h.last_hit IS NULL OR h.last_hit >= TIMESTAMP '2026-12-01 00:00:00'))
+"""
+
+
 def suffix_duplicate_names(flat: DataFrame) -> DataFrame:
     """Unique names per ``(device, policy)``: every holder of a repeated name gets ``_1``, ``_2``, ...
 
