@@ -78,10 +78,10 @@ def _pieces(u: np.ndarray, inside: np.ndarray) -> Iterator[np.ndarray]:
         start = stop
 
 
-def word_hashes(text: str | None, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """One 64-bit hash for each word of ``text``, in order; none for null."""
+def hashed_words(text: str | None, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of ``text`` in order, a 64-bit hash and its last three bytes as one number; none for null."""
     inside, values = table
-    out = []
+    out, tails = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for u in _pieces(np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8), inside):
         edge = np.flatnonzero(np.diff(inside[u], prepend=False, append=False))
         first, end = edge[::2], edge[1::2]
@@ -90,7 +90,19 @@ def word_hashes(text: str | None, table: tuple[np.ndarray, np.ndarray]) -> np.nd
         sums = np.zeros(len(u) + 1, np.uint64)
         np.cumsum(values[u] * power[:len(u)], out=sums[1:])
         out.append(mix((sums[end] - sums[first]) * inverse[first]))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        tail = np.zeros(len(end), np.int64)
+        for back in (3, 2, 1):
+            at = end - back
+            letter = u[np.maximum(at, 0)].astype(np.int64)
+            letter += 32 * ((letter >= 65) & (letter <= 90))
+            tail = tail * 256 + np.where(at >= first, letter, 0)
+        tails.append(tail)
+    return np.concatenate(out), np.concatenate(tails)
+
+
+def word_hashes(text: str | None, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """One 64-bit hash for each word of ``text``, in order; none for null."""
+    return hashed_words(text, table)[0]
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
