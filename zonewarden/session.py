@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,13 +100,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+# Folders of intermediate results that this process wrote, for removal when it ends.
+_written: list[tuple[SparkSession, str]] = []
+
+
+def _remove_written() -> None:
+    """Remove the intermediate results of sessions that still run when the process ends."""
+    for spark, path in _written:
+        try:
+            target = spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        except Exception:  # the session has ended, or its storage is gone
+            break
+    _written.clear()
+
+
+atexit.register(_remove_written)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return it read back.
+    """Write ``df`` as Parquet under the shared checkpoint folder and return it read back.
 
-    Used where a multi-step plan reuses one intermediate result several times:
-    the result is computed once, its lineage is cut (so plan analysis stays
-    small and a lost executor recomputes from the checkpoint, not the source
-    tables), and later steps read it from reliable storage.
+    Used where a multi-step plan reuses one intermediate result several times: the result is computed once, its
+    lineage is cut (so plan analysis stays small and a lost executor reads the table again instead of the sources),
+    and later steps read only the columns they use.  The files go when the process ends.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = join_path(checkpoint_root(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    _written.append((spark, path))
+    return spark.read.schema(df.schema).parquet(path)
