@@ -22,13 +22,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewarden.llm.membership import maybe_in, membership_bits
 from zonewarden.llm.words import ALPHANUMERIC, gram_hashes, texts, word_hashes
 from zonewarden.sources.tables import read_table
 
 #: Words that a shared passage has at least.
 SPAN = 10
-#: Bits of the filter that spares most document k-grams the shuffle: 2 MB at any size of the test set.
-FILTER_BITS = 1 << 24
 
 _KEPT = "id long, text_key long, n_words long, span int, gram long, at int, around array<long>"
 
@@ -57,10 +56,6 @@ def _around(words: np.ndarray, at: np.ndarray, span: int, outside: int) -> np.nd
     return np.concatenate([before, padded[at[:, None] + reach + k + np.arange(reach)]], 1)
 
 
-def _filter_bit(gram: np.ndarray) -> np.ndarray:
-    return gram & np.uint64(FILTER_BITS - 1)
-
-
 def _kept_rows(parts: list[tuple]) -> pa.RecordBatch:
     """One batch of the k-grams of many texts: (id, text_key, n_words, span, positions, hashes, words around)."""
     ids, text_keys, n_words, spans, at, grams, around = zip(*parts)
@@ -105,8 +100,7 @@ def _document_grams(spans: list[int], known: np.ndarray):
                 parts.append((key, signed, len(words), 0, np.zeros(1, np.int64), own, np.zeros((1, 0), np.uint64)))
                 for span in spans:
                     at, grams = winnow(words, span)
-                    bit = _filter_bit(grams)
-                    maybe = np.flatnonzero((known[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
+                    maybe = np.flatnonzero(maybe_in(known, grams))
                     if len(maybe):
                         parts.append((key, signed, len(words), span, at[maybe], grams[maybe],
                                       _around(words, at[maybe], span, 0)))
@@ -115,16 +109,6 @@ def _document_grams(spans: list[int], known: np.ndarray):
     return run
 
 
-def _gram_filter(items: DataFrame) -> tuple[list[int], np.ndarray]:
-    """Passage lengths in use (ten at most) and the filter's bits, set where an item's k-gram falls."""
-    word = F.expr(f"(gram & {FILTER_BITS - 1}) >> 6")
-    bits = items.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(gram & 63 as int))")).alias("bits"))
-    known = np.zeros(FILTER_BITS // 64, np.uint64)
-    rows = bits.toPandas()
-    known[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
-    return sorted(r["span"] for r in items.select("span").distinct().collect()), known
-
-
 def _equal_words(first: int, count: Column) -> Column:
     """How many words agree from the k-gram outwards; ``first`` is 0 before it, 1 after it."""
     side = lambda name: F.slice(name, count * first + 1, count)
@@ -140,7 +124,8 @@ def shared_passages(docs: DataFrame, items: DataFrame, span: int = SPAN) -> Data
     """
     spark = docs.sparkSession
     kept = items.select(F.col("item_id").cast("long").alias("id"), "text").mapInArrow(_item_grams(span), _KEPT)
-    spans, known = _gram_filter(kept)
+    spans = sorted(r.span for r in kept.select("span").distinct().collect())  # ten at most
+    known = membership_bits(kept, "gram")
     grams = docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(
         _document_grams(spans, known), _KEPT)
     theirs = kept.select("span", "gram", F.col("id").alias("item_id"), F.col("around").alias("item_around"))

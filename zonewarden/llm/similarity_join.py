@@ -2,11 +2,12 @@
 
 A document's set holds its distinct runs of five words.  Sets are ordered alike
 everywhere, n-grams that very many documents share last.  Two sets as similar
-as asked must then have an n-gram in common among their first few, so only
-documents that share such an n-gram (candidates) are compared.
+as asked must then have an n-gram in common among their first few, and many
+among their first half, so only documents that share such n-grams (candidates)
+are compared.
 
-Candidates that may be linked come together in blocks.  A block stores its
-sets in a prefix tree and walks it once, carrying the overlap of the path so
+All candidates that share such an n-gram meet around the first of them, in a
+block.  A block stores its sets in a prefix tree and walks it once, carrying the overlap of the path so
 far with every other set; sets that begin alike share that work, and a branch
 is left as soon as what remains of it is too short to reach the threshold with
 anything not linked already.
@@ -16,7 +17,8 @@ of copies cost one comparison.  Only links that join something new leave a
 block, never all pairs.  Words are lower-cased (A-Z) runs between ASCII white
 space; with fewer than five, the whole sequence is one n-gram.  Null texts and
 texts without words have no n-grams and no links.  Rows that repeat a doc_id
-are documents of their own, which link by their texts.
+are documents of their own, which link by their texts; rows without a doc_id
+link to equal texts only.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewarden.llm.components import connected
+from zonewarden.llm.membership import maybe_in, membership_bits
 from zonewarden.llm.words import SPACED, gram_hashes, mix, texts, word_hashes
 from zonewarden.session import materialize
 from zonewarden.sources.tables import read_table
@@ -37,10 +40,10 @@ from zonewarden.sources.tables import read_table
 WORDS = 5
 #: Intersection over union, in hundredths, from which two sets are linked.
 PERCENT = 75
-#: An n-gram in more than this share of the documents comes last in the common order.
-FREQUENT_SHARE = 1e-3
-#: Frequent n-grams sent to every task, at most; the order may be any, so this decides speed alone.
-FREQUENT_GRAMS = 100_000
+#: N-grams in more than this share of the documents come last in the common order, the most frequent at the end.
+FREQUENT_SHARE = 1e-4
+#: Of those, how many every task is told at most (4 MB); the order may be any, so this decides speed alone.
+FREQUENT_GRAMS = 1 << 18
 #: Sets compared at once in one block.
 BLOCK = 2000
 
@@ -71,27 +74,42 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["doc_id", "size", "class", "gram"])
 
 
-def _first_grams(frequent: np.ndarray):
-    """The n-grams of which two linked sets must share one: (gram, class), once for equal sets of a batch."""
+def _first_grams(frequent: np.ndarray, places: np.ndarray, shared: np.ndarray | None = None):
+    """The first n-grams of each set in the common order: (gram, class, size, near), once for equal sets of a batch.
+
+    A set may lack a quarter of its n-grams in one it is linked with.  So both have at least one in common among the
+    first quarter and one more (``near``), and about a quarter of the set among the first half.  ``frequent`` are the
+    sorted n-grams that come last, ``places`` their order among themselves; ``shared`` are the bits of a filter for
+    n-grams that several classes have, and without it all are given.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[int, np.ndarray] = {}
+            found: dict[int, tuple] = {}
             for text in texts(batch):
                 grams = shingles(text)
                 if len(grams) and (key := _class_key(grams)) not in found:
-                    last = np.isin(grams, frequent, assume_unique=True)
-                    ordered = np.concatenate([grams[~last], grams[last]])
-                    found[key] = ordered[:len(grams) - (PERCENT * len(grams) + 99) // 100 + 1]
+                    at = np.searchsorted(frequent[:-1], grams)
+                    last = frequent[at] == grams
+                    ordered = np.concatenate([grams[~last], grams[last][np.argsort(places[at[last]])]])
+                    lacks = len(grams) - (PERCENT * len(grams) + 99) // 100
+                    first, near = ordered[:2 * lacks + 1], np.arange(2 * lacks + 1) <= lacks
+                    if shared is not None:
+                        maybe = maybe_in(shared, first)
+                        first, near = first[maybe], near[maybe]
+                    found[key] = (first, near, len(grams))
             if found:
-                keys = np.repeat(np.fromiter(found, np.int64, len(found)), [len(g) for g in found.values()])
-                yield pa.record_batch([pa.array(np.concatenate(list(found.values())).view(np.int64)), pa.array(keys)],
-                                      names=["gram", "class"])
+                firsts, nears, sizes = zip(*found.values())
+                counts = [len(f) for f in firsts]
+                yield pa.record_batch([pa.array(np.concatenate(firsts).view(np.int64)),
+                                       pa.array(np.repeat(np.fromiter(found, np.int64, len(found)), counts)),
+                                       pa.array(np.repeat(np.array(sizes), counts)), pa.array(np.concatenate(nears))],
+                                      names=["gram", "class", "size", "near"])
     return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(class, n-grams) from (class, text); texts of another set, which a repeated doc_id brings along, are left out."""
     for batch in batches:
-        # A repeated doc_id brings other texts along; only the class's own set stays.
         found = [(key, s.tobytes()) for key, s in zip(batch.column(0).to_pylist(), map(shingles, texts(batch)))
                  if len(s) and _class_key(s) == key]
         yield pa.record_batch([pa.array([k for k, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())],
@@ -172,19 +190,18 @@ def _joined_blocks(members: DataFrame, *keys: str) -> DataFrame:
 
 
 def _class_links(sets: DataFrame, families: DataFrame, block: int) -> DataFrame:
-    """Links between the classes of ``sets`` (class, grams), compared within their families (member, component).
+    """Links between the classes of ``sets`` (class, grams) that meet in one of ``families`` (member, family).
 
-    Small families share blocks.  A family of more than ``block`` sets is spread over several, each with the family's
-    first set; whatever is not in its largest group afterwards then meets all of its blocks.
+    Small families share blocks.  A family of more than ``block`` sets is spread over several, each with the set that
+    the family is named for; whatever is not in its largest group afterwards then meets all of its blocks.
     """
-    counts = families.groupBy("component").agg(F.count("*").alias("n"))
-    total = families.count()
+    counts = families.groupBy("family").agg(F.count("*").alias("n"))
     spread = F.pmod(F.xxhash64("member"), F.ceil(F.col("n") / block))
-    mixed = F.pmod(F.xxhash64("component"), F.lit(2 * total // block + 1))
-    placed = (families.join(counts, "component")
-              .withColumn("large", F.col("n") > block)
-              .withColumn("family", F.when(F.col("large"), F.col("component")))
-              .withColumn("block", F.when(F.col("large"), spread).otherwise(mixed)))
+    mixed = F.pmod(F.xxhash64("family"), F.lit(2 * families.count() // block + 1))
+    large = F.col("n") > block
+    placed = (families.join(counts, "family")
+              .select("member", "n", F.when(large, F.col("family")).alias("family"),
+                      F.when(large, spread).otherwise(mixed).alias("block")))
     members = materialize(placed.join(sets, F.col("member") == F.col("class"))
                           .select("class", "family", "block", "n", "grams"))
     heads = (members.where(F.col("class") == F.col("family"))
@@ -216,18 +233,24 @@ def similar_documents(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     own = read.where(F.col("gram").isNull()).drop("gram")
     often = (read.where(F.col("gram").isNotNull()).groupBy("gram").agg(F.sum("size").alias("n"))
              .where(F.col("n") >= max(3, FREQUENT_SHARE * own.count())).orderBy(F.desc("n"), "gram").limit(FREQUENT_GRAMS))
-    frequent = np.sort(np.array([r.gram for r in often.collect()], np.int64).view(np.uint64))
-
-    firsts = docs.select("doc_id", "text").mapInArrow(_first_grams(frequent), "gram long, class long")
-    hubs = (firsts.groupBy("gram").agg(F.min("class").alias("hub"), F.max("class").alias("other"))
-            .where("hub <> other").drop("other"))
-    families = materialize(connected(firsts.join(hubs, "gram").where("class <> hub")
-                                     .select(F.col("class").alias("a"), F.col("hub").alias("b")).distinct()))
-
+    often = np.array([r.gram for r in often.collect()] + [0], np.int64).view(np.uint64)  # the 0 stands for none
+    order = np.argsort(often)
+    firsts = lambda *shared: docs.mapInArrow(_first_grams(often[order], -order, *shared),
+                                             "gram long, class long, size long, near boolean")
+    several = lambda grams: (grams.groupBy("gram").agg(F.min("class").alias("family"), F.max("class").alias("other"))
+                             .where("family <> other").drop("other"))
+    shared = materialize(several(firsts()).select("gram"))
+    met = materialize(firsts(membership_bits(shared, "gram")).join(shared, "gram").distinct())
+    # The smallest set that one of this size can be linked with has this many n-grams in common with it.
+    least = F.floor(F.ceil(F.col("size") * PERCENT / 100) * (100 - PERCENT) / 100) + 1
+    able = met.groupBy("class", "size").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("class")
+    near = materialize(met.where("near").join(able, "class").select("gram", "class"))
+    hubs = several(near)
+    families = materialize(near.join(hubs, "gram").select(F.col("class").alias("member"), "family").distinct())
     classes = own.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("doc_id").alias("first_id"))
     compared = classes.join(families, F.col("class") == F.col("member"), "left_semi")
     sets = (docs.join(compared, F.col("doc_id") == F.col("first_id")).select("class", "text")
-            .mapInArrow(_sets, "class long, grams binary"))
+            .mapInArrow(_sets, "class long, grams binary").dropDuplicates(["class"]))
     groups = connected(_class_links(sets, families, block))
     named = classes.join(groups, F.col("class") == F.col("member"), "left")
     least = named.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("first_id").alias("least_id"))
