@@ -104,3 +104,20 @@ def test_fingerprints_and_union(spark):
     kept = sorted((r["origin"], r["position"]) for r in out)
     assert kept == [("a", 1), ("a", 2), ("a", 3), ("b", 2)]
     assert {r["comment"] for r in out} == {"merged"}
+
+
+def test_strict_ports_keep_literals_of_groups(spark, small_dir):
+    """Every port literal inside a group that a rule names is among the rule's strict ports."""
+    from pyspark.sql import functions as F
+
+    from zonewarden import jobs
+    from zonewarden.functions.ports import is_qualified_port
+    from zonewarden.operators.resolve import PORT_GROUP
+
+    rules = spark.read.parquet(f"{small_dir}/access_rules.parquet")
+    named = rules.select("device", "position", F.explode("destinationPorts.objects.name").alias("name"))
+    leaves = jobs.expand_groups(spark, small_dir).where(F.col("kind") == PORT_GROUP).select("device", "name", F.explode("leaves").alias("leaf"))
+    wanted = named.join(leaves, ["device", "name"]).where(is_qualified_port(F.col("leaf")))
+    strict = jobs.resolve_strict_ports(spark, small_dir)
+    assert wanted.count() > 0
+    assert wanted.join(strict, ["device", "position"]).where(~F.array_contains("strict_ports", F.col("leaf"))).count() == 0

@@ -121,10 +121,10 @@ def split_qualified(c: Column) -> Column:
     """Struct(protocol, lo, hi) of a value like ``TCP:80``, ``UDP:1-9`` or ``any``.
 
     ``any`` and ``X:any`` give bounds 0 and 65535; an unparsable port gives NULL
-    bounds.
+    bounds, and so does a protocol that has no ports (``ICMP``).
     """
     has_colon = c.contains(":")
-    proto = F.when(c == "any", F.lit("any")).when(has_colon, F.substring_index(c, ":", 1))
+    proto = F.substring_index(c, ":", 1)
     p = F.when(c == "any", F.lit("any")).when(has_colon, F.substring_index(c, ":", -1))
     first = F.substring_index(p, "-", 1)
     last = F.substring_index(p, "-", -1)

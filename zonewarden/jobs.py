@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +63,8 @@ def accepted(spark: SparkSession, d: str) -> DataFrame:
     """Accepted requests with their parsed address and port columns.
 
     Parsed once and written to the checkpoint folder: zone lookups, object
-    matching and staging each read the parsed rows again, and re-parsing
-    (IPv6 goes through an Arrow-batched helper) would repeat the costliest
-    narrow step for every reader.
+    matching and staging each read the parsed rows again, and re-parsing would
+    repeat the costliest narrow step for every reader.
     """
     return materialize(req.accepted_requests(req.ingest_requests(_raw_requests(spark, d), keep_parsed=True)))
 
@@ -596,6 +596,17 @@ def snapshot_rules(spark: SparkSession, d: str, snapshot_id: str = "before-clean
 
 def restore_rules(spark: SparkSession, d: str, snapshot_id: str = "before-cleanup",
                   comment: str = "restored", root: str | None = None) -> DataFrame:
-    """Rules of a snapshot as staged rules with a new comment (the snapshot is taken first)."""
-    snap = snapshot_rules(spark, d, snapshot_id, root)
+    """Rules of a saved snapshot as staged rules with a new comment.
+
+    A snapshot that exists is never touched, so rules damaged since then can't
+    replace it; only if there is none under this id yet is it taken now.
+    """
+    root = root or join_path(_work_dir(spark, "snapshots", d), "rules")
+    try:
+        snap = rep.read_snapshot(spark, root, snapshot_id)
+        missing = snap.isEmpty()
+    except AnalysisException:  # no snapshot was ever taken here
+        missing = True
+    if missing:
+        snap = snapshot_rules(spark, d, snapshot_id, root)
     return rep.restore_rules(snap, comment)

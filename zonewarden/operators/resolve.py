@@ -142,8 +142,8 @@ def resolve_long(names: DataFrame, catalog: DataFrame, group_leaves: DataFrame,
     ``kind`` is ``address`` or ``port``.  A group name of the matching group
     kind expands to its leaves; each leaf (or plain name) becomes the value of
     the object of that name, ``any`` stays ``any``, and with ``keep_literals``
-    an address, network or ``X:port`` text stands for itself.  Output adds
-    ``leaf`` and ``value``.
+    an address, network or ``X:port`` text stands for itself; without it, only
+    where it is a literal of a group.  Output adds ``leaf`` and ``value``.
     """
     g = group_leaves.select("device", F.col("kind").alias("_gkind"), "name", "leaves")
     gkind = F.when(F.col("kind") == ADDRESS, F.lit(ADDRESS_GROUP)).otherwise(F.lit(PORT_GROUP))
@@ -152,8 +152,10 @@ def resolve_long(names: DataFrame, catalog: DataFrame, group_leaves: DataFrame,
     vals = object_values(catalog).select("device", "kind", F.col("name").alias("leaf"), "resolved")
     x = x.join(vals, ["device", "kind", "leaf"], "left")
     value = F.when(F.col("leaf") == "any", F.lit("any")).when(F.col("resolved").isNotNull(), F.col("resolved"))
-    if keep_literals:
-        value = value.when(is_literal_value(F.col("leaf")), F.col("leaf"))
+    literal = is_literal_value(F.col("leaf"))
+    if not keep_literals:
+        literal = literal & (F.col("leaf") != F.col("name"))
+    value = value.when(literal, F.col("leaf"))
     return x.withColumn("value", value).drop("resolved")
 
 

@@ -48,7 +48,7 @@ def aggregate_by_zone(flows: DataFrame, default_comment: str | None = None,
         F.array_sort(F.collect_set("destination")).alias("destinations"),
         F.array_sort(F.collect_set("port")).alias("ports"),
         F.min_by("comments", "row_id").alias("comment"),
-        F.count_distinct("row_id").alias("n_requests"),
+        F.count("row_id").alias("n_requests"),
     )
     if default_comment is not None:
         agg = agg.withColumn("comment", F.coalesce("comment", F.lit(default_comment)))

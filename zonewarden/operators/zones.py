@@ -4,8 +4,8 @@ Every requested address is placed in the zones that route it.  A host gets the
 zone of the most specific route containing it; a subnet gets the zones of every
 route that contains it or lies inside it.  Two CIDR blocks are either nested
 or disjoint, so containment at prefix length ``l`` is equality of the top ``l``
-bits.  Each distinct address is paired with the prefix lengths its device's
-routes use (routes at 0.0.0.0, the only /0, are ignored) and equi-joined to
+bits.  Each distinct address is paired with the prefix lengths that routes
+use (routes at 0.0.0.0, the only /0, are ignored) and equi-joined to
 the routes on ``(device, len, address >> (32 - len))``: a hash join against
 the route table instead of a range or nested-loop join, and the work grows
 with distinct addresses, not with requests times routes.
@@ -32,37 +32,15 @@ def _lookup_routes(routes: DataFrame) -> DataFrame:
     )
 
 
-# Above this many devices the per-device table of route lengths is not
-# broadcast, and every host is probed at all 32 lengths instead.
-MAX_BROADCAST_DEVICES = 100_000
-
-
-def _probe_lengths(routes: DataFrame) -> DataFrame | None:
-    """``device, lens``: the distinct prefix lengths of each device's usable routes.
-
-    One row of at most 33 small integers per device, so its size is bounded by
-    the number of devices; it is returned for broadcasting only when that
-    count is checked to be at most :data:`MAX_BROADCAST_DEVICES`, else None.
-    """
-    lens = _lookup_routes(routes).groupBy("device").agg(F.array_sort(F.collect_set("len")).alias("lens"))
-    if lens.count() > MAX_BROADCAST_DEVICES:
-        return None
-    return F.broadcast(lens)
-
-
 def _probes(addrs: DataFrame, routes: DataFrame, max_len: F.Column) -> DataFrame:
     """``addrs`` rows repeated once per prefix length worth probing, up to ``max_len``.
 
-    Only lengths that some route of the device has can match, so with the
-    broadcast length table a host is probed a handful of times instead of 33;
-    the broadcast join on ``device`` needs no shuffle, so a device holding
-    most of the addresses does not load one task.  Without the length table
-    every length from 0 is probed.
+    Only lengths that some route of the fleet has can match.  They are one row
+    of at most 33 small integers however many devices there are, so joining it
+    to every address needs no shuffle and no check of its size.
     """
-    lens = _probe_lengths(routes)
-    if lens is None:
-        return addrs.withColumn("len", F.explode(F.sequence(F.lit(0), max_len)))
-    return addrs.join(lens, "device").withColumn(
+    lens = _lookup_routes(routes).agg(F.array_sort(F.collect_set("len")).alias("lens"))
+    return addrs.join(F.broadcast(lens)).withColumn(
         "len", F.explode(F.filter("lens", lambda n: n <= max_len))
     ).drop("lens")
 
