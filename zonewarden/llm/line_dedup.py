@@ -62,12 +62,21 @@ def _agreeing(lines: DataFrame, pieces: int) -> DataFrame:
     return ways.join(common, "rest")
 
 
+def _halves() -> Column:
+    """Hashes of ``line`` less either half, cut by its own length and by that of a line one character shorter."""
+    own, less = F.length("line"), F.length("line") - 1
+    half = lambda size: F.floor(size / 2).cast("int")
+    return F.array(*[F.xxhash64(size, F.lit(side), part) for size in (own, less) for side, part in (
+        (0, F.left("line", half(size))), (1, F.right("line", size - half(size))))])
+
+
 def _near_pairs(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """Lines that are one edit from an earlier line: key, and the place of that one (kept)."""
-    halves = (lines.select("key", F.explode(F.transform(_without_piece(2), lambda w: w.rest)).alias("rest")))
-    common = halves.groupBy("rest").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least <> most")
-    some = halves.join(common.select("rest"), "rest").select("key").distinct()
-    texts = materialize(lines.select("key", "line").join(some, "key", "left_semi").dropDuplicates(["key"])
+    halves = lines.select(F.col("key.a").alias("a"), F.explode(_halves()).alias("rest"))
+    common = halves.groupBy("rest").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least <> most")
+    some = halves.join(common.select("rest"), "rest").select("a").distinct()
+    texts = materialize(lines.join(some, F.col("key.a") == F.col("a"), "left_semi").select("key", "line")
+                        .dropDuplicates(["key"])
                         .join(firsts, "key").select("key", "line", "first"))
     ways = materialize(_agreeing(texts, 16))
 
