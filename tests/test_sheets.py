@@ -36,3 +36,12 @@ def test_event_report_titles(spark, small_dir, tmp_path):
     titled.write.options(**WRITE).csv(path)
     back = sheets.read_event_report(spark, path)
     assert _cells(back.select(*fields).collect()) == _cells(table.select(*fields).collect())
+
+
+def test_columns_go_by_each_sheets_own_header(spark, tmp_path):
+    """Two made-up sheets whose columns are in different order, one lacking a column."""
+    (tmp_path / "a one.csv").write_text("Source,Destination,Protocol\n10.0.0.1,10.0.0.2,TCP\n")
+    (tmp_path / "b.csv").write_text("Destination,Source\n10.0.0.4,10.0.0.3\n")
+    got = sheets.read_sheet(spark, str(tmp_path)).collect()
+    assert sorted((r.source, r.destination, r.protocol) for r in got) == [
+        ("10.0.0.1", "10.0.0.2", "TCP"), ("10.0.0.3", "10.0.0.4", None)]

@@ -523,13 +523,15 @@ def event_rule_usage(spark: SparkSession, d: str) -> DataFrame:
 def events_to_requests(spark: SparkSession, d: str, rule_name: str = DEFAULT_EVENT_RULE,
                        comment: str = DEFAULT_EVENT_COMMENT) -> DataFrame:
     """Request rows for the traffic logged against ``rule_name``."""
-    return ev.events_to_requests(ingest_conn_events(spark, d), rule_name, comment)
+    events = ev.ingest_conn_events(read_table(spark, d, "conn_events"), rule_name)
+    return ev.events_to_requests(events, rule_name, comment)
 
 
 def plan_from_events(spark: SparkSession, d: str, rule_name: str = DEFAULT_EVENT_RULE,
                      comment: str = DEFAULT_EVENT_COMMENT, prefix: str = "EVT") -> DataFrame:
     """Planned rules that would admit the traffic logged against ``rule_name``."""
-    raw = wf.requests_from_events(ingest_conn_events(spark, d), rule_name, comment)
+    events = ev.ingest_conn_events(read_table(spark, d, "conn_events"), rule_name)
+    raw = wf.requests_from_events(events, rule_name, comment)
     return wf.plan_deploy(raw, fleet(spark, d), prefix=prefix)["rules"]
 
 

@@ -12,6 +12,7 @@ file source.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +33,31 @@ def header_name(title: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", title.strip().lower()).strip("_")
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path``, those with the same first line together."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("start"),
+                                         F.monotonically_increasing_id().alias("line"))
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [[unquote(f) for f in g.files] for g in groups]
+
+
 def read_sheet(spark: SparkSession, path: str, renames: dict[str, str] | None = None) -> DataFrame:
     """Every cell of the CSV files at ``path`` as text, headers in ``snake_case``.
 
     ``renames`` maps normalised header names to the names callers expect.
-    ``sheet`` holds the file each row came from.
+    ``sheet`` holds the file each row came from.  Files may differ in columns and
+    their order: cells go by the header of their own file, and a column that a
+    file lacks is NULL in its rows.
     """
-    df = spark.read.options(**SHEET_OPTIONS).csv(path)
-    renames = renames or {}
-    cols = [F.col(f"`{c}`").cast("string").alias(renames.get(header_name(c), header_name(c))) for c in df.columns]
-    return df.select(*cols, F.input_file_name().alias("sheet"))
+    renames, sheets = renames or {}, None
+    for files in _files_by_header(spark, path) or [path]:
+        df = spark.read.options(**SHEET_OPTIONS).csv(files)
+        cols = [F.col(f"`{c}`").cast("string").alias(renames.get(header_name(c), header_name(c))) for c in df.columns]
+        df = df.select(*cols, F.input_file_name().alias("sheet"))
+        sheets = df if sheets is None else sheets.unionByName(df, allowMissingColumns=True)
+    return sheets
 
 
 def read_request_sheets(spark: SparkSession, path: str, device: str | None = None) -> DataFrame:
