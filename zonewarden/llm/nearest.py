@@ -124,16 +124,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST) -> DataFrame
     distinct = materialize(distinct)
     queries = materialize(rows.where("asks").join(distinct, "vector").select(F.col("vec_id").alias("query_id"), "id", "dim"))
 
-    blocks = lambda table, size: F.pmod(F.xxhash64("id"), F.lit(table.count() // size + 1))
     asking = distinct.join(queries.select("id").distinct(), "id", "left_semi")
-    n_asking = asking.count() // QUERY_BLOCK + 1
-    asked = (asking.groupBy("dim", F.pmod(F.xxhash64("id"), F.lit(n_asking)).alias("part"))
-             .agg(F.collect_list(F.struct("id", "vector")).alias("asked")))
-    coded = distinct.select("id", "dim", "vector").mapInArrow(_coded, _CODED)
-    held = (coded.groupBy("dim", blocks(distinct, INDEX_BLOCK).alias("block"))
-            .agg(F.collect_list(F.struct("id", "code", "scale", "vector")).alias("held"))
-            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_asking - 1).cast("long")))))
-    found = held.join(asked, ["dim", "part"]).select("dim", "asked", "held").mapInArrow(
+    n_held, n_asked = distinct.count() // INDEX_BLOCK + 1, asking.count() // QUERY_BLOCK + 1
+    part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    asked = (asking.groupBy("dim", part(n_asked).alias("part")).agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
+             .withColumn("block", each(n_held)))
+    held = (distinct.select("id", "dim", "vector").mapInArrow(_coded, _CODED).groupBy("dim", part(n_held).alias("block"))
+            .agg(F.collect_list(F.struct("id", "code", "scale", "vector")).alias("held")).withColumn("part", each(n_asked)))
+    # A pair of blocks is little data but much work, so the number of tasks is fixed rather than chosen by size.
+    pair, tasks = ["dim", "part", "block"], int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held, asked = held.repartition(tasks, *pair), asked.repartition(tasks, *pair)
+    found = held.join(asked, pair).select("dim", "asked", "held").mapInArrow(
         _searched(k + 1), "asking long, found long, score double")
     best = Window.partitionBy("asking").orderBy(F.desc("score"), "found")
     found = found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
