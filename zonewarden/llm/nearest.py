@@ -3,8 +3,8 @@
 Each unit vector is rotated at random and keeps one sign bit a dimension, plus
 its inner product with the vector those signs stand for.  Bits and that scalar
 estimate the cosine with any query, within a bound that holds with very high
-probability; only vectors whose upper bound reaches a query's k-th best lower
-bound are compared exactly, in double precision.
+probability.  The k vectors of the best estimates are compared exactly, in double
+precision, and then only those whose upper bound reaches the least of these k.
 
 Equal vectors are searched as one, so a vector that very many rows repeat costs
 one comparison; of its rows only the first few can ever be among the nearest.
@@ -63,7 +63,10 @@ def search(queries: np.ndarray, codes: np.ndarray, scale: np.ndarray, vectors: n
     estimate = (unit @ rotation(dim)).astype(np.float32) @ signs.T / (np.sqrt(dim) * scale)
     error = BOUND * np.sqrt(np.maximum(0, 1 - scale ** 2) / max(1, dim - 1)) / scale + 1e-5
     k = min(k, len(ids))
-    reached = np.partition(estimate - error, len(ids) - k, axis=1)[:, len(ids) - k]
+    # The k likeliest are compared first; only what may beat the least of them is worth comparing too.
+    likely = np.argpartition(-estimate, k - 1, axis=1)[:, :k]
+    reached = np.einsum("ij,ikj->ik", unit, own[likely]).min(1)
+    np.put_along_axis(estimate, likely, np.float32(np.inf), axis=1)
     q, v = np.nonzero(estimate + error >= reached[:, None])
     cosine = np.concatenate([np.einsum("ij,ij->i", unit[q[i:i + 65536]], own[v[i:i + 65536]])
                              for i in range(0, len(q), 65536)])
