@@ -10,6 +10,7 @@ compose live in :mod:`zonewarden.sources`, :mod:`zonewarden.operators` and
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,15 +49,34 @@ def _work_dir(spark: SparkSession, kind: str, d: str) -> str:
     return join_path(checkpoint_root(spark), "zonewarden", kind, tag)
 
 
+def _report_dir(spark: SparkSession, d: str, job: str, out: str | None) -> str:
+    """Folder for what ``job`` writes: ``out``, or a new one under the shared checkpoint root."""
+    return out or join_path(_work_dir(spark, job, d), uuid.uuid4().hex)
+
+
+def _saved(df: DataFrame, *path: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder and read back, so that it is computed once."""
+    df.write.parquet(join_path(*path))
+    return df.sparkSession.read.schema(df.schema).parquet(join_path(*path))
+
+
 # ---------------------------------------------------------------- requests
 
 def _raw_requests(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "flow_requests")
 
 
-def ingest_requests(spark: SparkSession, d: str) -> DataFrame:
-    """Every request row with its cleaned fields, status and reject reason."""
-    return req.ingest_requests(_raw_requests(spark, d))
+def ingest_requests(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Every request row with its cleaned fields, status and reject reason.
+
+    Writes ``requests`` (Parquet, accepted and rejected rows in folders of their
+    own, by ``status``) and the CSV report ``rejected_protocols`` to ``out``.
+    """
+    folder = _report_dir(spark, d, "ingest_requests", out)
+    rows = req.ingest_requests(_raw_requests(spark, d))
+    rows.write.partitionBy("status").parquet(join_path(folder, "requests"))
+    rep.write_report(req.rejected_protocols(_raw_requests(spark, d)), join_path(folder, "rejected_protocols"))
+    return spark.read.schema(rows.schema).parquet(join_path(folder, "requests")).select(*rows.columns)
 
 
 def accepted(spark: SparkSession, d: str) -> DataFrame:
@@ -84,9 +104,11 @@ def normalize_ports(spark: SparkSession, d: str) -> DataFrame:
     return req.normalize_ports(_raw_requests(spark, d))
 
 
-def split_protocols(spark: SparkSession, d: str) -> DataFrame:
-    """Supported or rejected protocol per cleaned request row."""
-    return req.split_protocols(req.clean_requests(_raw_requests(spark, d)))
+def split_protocols(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Supported or rejected protocol per cleaned request row; the rejected ones go to a CSV report in ``out``."""
+    rows = req.split_protocols(req.clean_requests(_raw_requests(spark, d)))
+    rep.write_report(rows.where("not accepted"), join_path(_report_dir(spark, d, "split_protocols", out), "rejected"))
+    return rows
 
 
 def qualify_ports(spark: SparkSession, d: str) -> DataFrame:
@@ -143,11 +165,20 @@ def assign_zones(spark: SparkSession, d: str, last_resort: str = DEFAULT_LAST_RE
     )
 
 
-def drop_same_zone(spark: SparkSession, d: str, last_resort: str = DEFAULT_LAST_RESORT) -> DataFrame:
-    """Which accepted requests stay within one zone set and are dropped."""
-    return zones.drop_same_zone(zoned(spark, d, last_resort)).select(
-        "row_id", "src_zones", "dst_zones", "dropped"
-    )
+def drop_same_zone(spark: SparkSession, d: str, last_resort: str = DEFAULT_LAST_RESORT,
+                   out: str | None = None) -> DataFrame:
+    """Which accepted requests stay within one zone set and are dropped.
+
+    Writes the CSV reports ``dropped`` (those requests) and ``dropped_counts``
+    (their number per device) to ``out``.
+    """
+    folder = _report_dir(spark, d, "drop_same_zone", out)
+    rows = materialize(zones.drop_same_zone(zoned(spark, d, last_resort)).select(
+        "row_id", "device", "src_zones", "dst_zones", "dropped"))
+    rep.write_report(rows.where("dropped"), join_path(folder, "dropped"))
+    rep.write_report(rows.groupBy("device").agg(F.count_if("dropped").alias("n_dropped")),
+                     join_path(folder, "dropped_counts"))
+    return rows.drop("device")
 
 
 def crossing(spark: SparkSession, d: str, last_resort: str = DEFAULT_LAST_RESORT) -> DataFrame:
@@ -293,18 +324,27 @@ def filter_flows_by_network(spark: SparkSession, d: str, nets: tuple[str, ...] =
 
 def name_ports(spark: SparkSession, d: str) -> DataFrame:
     """Port object name per exported port value."""
-    return objects.name_ports(explode_rules(spark, d), load_catalog(spark, d))
+    rules = fleet(spark, d).resolved().withColumnRenamed("policy_name", "name")
+    return objects.name_ports(export.explode_ports(rules), load_catalog(spark, d))
 
 
 def export_policy(spark: SparkSession, d: str, name_prefix: str = "", zone_list: tuple[str, ...] = (),
-                  nets: tuple[str, ...] = (), side: str | None = None) -> DataFrame:
-    """Each device's policy as one row per flow with port names (no filter by default)."""
-    return wf.export_policy(fleet(spark, d), name_prefix, list(zone_list), list(nets), side)
+                  nets: tuple[str, ...] = (), side: str | None = None, out: str | None = None) -> DataFrame:
+    """Each device's policy as one row per flow with port names (no filter by default).
+
+    The flows are written once, as the CSV report ``flows`` in ``out``, and read back from it.
+    """
+    flows = wf.export_policy(fleet(spark, d), name_prefix, list(zone_list), list(nets), side)
+    path = rep.write_report(flows, join_path(_report_dir(spark, d, "export_policy", out), "flows"))
+    read = rep.read_report(spark, path, flows.columns)
+    return read.select(*[F.col(f.name).cast(f.dataType) for f in flows.schema.fields])
 
 
-def check_requests(spark: SparkSession, d: str, strict: bool = True) -> DataFrame:
-    """Whether some current rule covers each accepted, zone-crossing request."""
-    return wf.checkup(_raw_requests(spark, d), fleet(spark, d), strict)["checked"]
+def check_requests(spark: SparkSession, d: str, strict: bool = True, out: str | None = None) -> DataFrame:
+    """Whether some current rule covers each accepted, zone-crossing request; ``orphans`` go to a CSV report in ``out``."""
+    found = wf.checkup(_raw_requests(spark, d), fleet(spark, d), strict)
+    rep.write_report(found["orphans"], join_path(_report_dir(spark, d, "check_requests", out), "orphans"))
+    return found["checked"]
 
 
 def coverage_summary(spark: SparkSession, d: str, strict: bool = True) -> DataFrame:
@@ -312,9 +352,17 @@ def coverage_summary(spark: SparkSession, d: str, strict: bool = True) -> DataFr
     return wf.checkup(_raw_requests(spark, d), fleet(spark, d), strict)["summary"]
 
 
-def checkup(spark: SparkSession, d: str, strict: bool = True, last_resort: str = DEFAULT_LAST_RESORT) -> DataFrame:
-    """Accepted, zone-crossing requests that no current rule covers."""
-    return wf.checkup(_raw_requests(spark, d), fleet(spark, d), strict, last_resort)["orphans"]
+def checkup(spark: SparkSession, d: str, strict: bool = True, last_resort: str = DEFAULT_LAST_RESORT,
+            out: str | None = None) -> DataFrame:
+    """Accepted, zone-crossing requests that no current rule covers.
+
+    Writes the CSV reports ``orphans``, ``summary`` (per device) and ``rejects`` to ``out``.
+    """
+    found = wf.checkup(_raw_requests(spark, d), fleet(spark, d), strict, last_resort)
+    folder = _report_dir(spark, d, "checkup", out)
+    for name in ("orphans", "summary", "rejects"):
+        rep.write_report(found[name], join_path(folder, name))
+    return found["orphans"]
 
 
 def _canonical_with_meta(f: wf.Fleet) -> DataFrame:
@@ -384,13 +432,15 @@ DEFAULT_STALE_CUTOFF = "2026-12-01"
 def stale_rules(spark: SparkSession, d: str, cutoff: str = DEFAULT_STALE_CUTOFF) -> DataFrame:
     """Rules with neither logged events nor live report hits since ``cutoff``."""
     flat = flatten_rules(spark, d)
-    return cleanup.stale_rules(flat, ev.event_rule_usage(flat, ingest_conn_events(spark, d)),
+    return cleanup.stale_rules(flat, ev.event_rule_usage(flat, _typed_events(spark, d)),
                                read_hit_counts(spark, d), cutoff)
 
 
-def plan_rule_deletes(spark: SparkSession, d: str, selector: str = "zero_hits", cutoff: str | None = None) -> DataFrame:
-    """Rules to delete by selector, optionally only those older than ``cutoff``."""
-    return wf.plan_rule_deletes(flatten_rules(spark, d), read_hit_counts(spark, d), selector, cutoff)
+def plan_rule_deletes(spark: SparkSession, d: str, selector: str = "zero_hits", cutoff: str | None = None,
+                      out: str | None = None) -> DataFrame:
+    """Rules to delete by selector, optionally only those older than ``cutoff``; written to ``out`` as ``deletes``."""
+    plan = wf.plan_rule_deletes(flatten_rules(spark, d), read_hit_counts(spark, d), selector, cutoff)
+    return _saved(plan, _report_dir(spark, d, "plan_rule_deletes", out), "deletes")
 
 
 def owned_objects(spark: SparkSession, d: str, prefix: str = DEFAULT_OWNER) -> DataFrame:
@@ -510,14 +560,18 @@ def render_payloads(spark: SparkSession, d: str, prefix: str = DEFAULT_RULE_PREF
 
 # ---------------------------------------------------------------- events
 
-def ingest_conn_events(spark: SparkSession, d: str) -> DataFrame:
-    """One typed row per distinct connection event."""
+def _typed_events(spark: SparkSession, d: str) -> DataFrame:
     return ev.ingest_conn_events(read_table(spark, d, "conn_events"))
 
 
+def ingest_conn_events(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """One typed row per distinct connection event, written to ``out`` as the table ``events``."""
+    return _saved(_typed_events(spark, d), _report_dir(spark, d, "ingest_conn_events", out), "events")
+
+
 def event_rule_usage(spark: SparkSession, d: str) -> DataFrame:
     """Logged events per rule name of each device."""
-    return ev.event_rule_usage(flatten_rules(spark, d), ingest_conn_events(spark, d))
+    return ev.event_rule_usage(flatten_rules(spark, d), _typed_events(spark, d))
 
 
 def events_to_requests(spark: SparkSession, d: str, rule_name: str = DEFAULT_EVENT_RULE,
@@ -576,10 +630,10 @@ REPORT_COLUMNS = ["device", "policy", "position", "policy_name", "action", "src_
 def write_report(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
     """Flattened rules written as a CSV report to ``target`` and read back as text.
 
-    Without ``target`` the report goes to a folder under the shared
-    checkpoint root, keyed by ``d``.
+    ``target`` must not exist yet; without it the report goes to a new folder
+    under the shared checkpoint root.
     """
-    path = target or join_path(_work_dir(spark, "reports", d), "rules")
+    path = _report_dir(spark, d, "reports", target)
     rep.write_report(flatten_rules(spark, d).select(*REPORT_COLUMNS), path)
     return rep.read_report(spark, path, REPORT_COLUMNS)
 

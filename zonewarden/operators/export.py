@@ -9,38 +9,63 @@ from __future__ import annotations
 
 import ipaddress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewarden.functions.addresses import v4_bounds_of_text
 from zonewarden.functions.ports import split_qualified
 
 
-def explode_rules(resolved: DataFrame) -> DataFrame:
-    """One row per distinct ``(rule, src, dst, port)``.
+#: Members of a list that are expanded together.
+BLOCK = 100
+
+
+def explode_ports(resolved: DataFrame) -> DataFrame:
+    """One row per rule and distinct port, the address lists still whole.
 
     ``resolved`` has ``device, position, name, action, src, dst, ports``.
     ``protocol`` is the part before ``:`` (``any`` for ``any``); ``lo`` and
     ``hi`` bound the port, 0-65535 for a wildcard, NULL when unparsable.
+    Rules with an empty address list state no flow and give no rows.
     """
-    x = resolved.select(
-        "device", "position", "name", "action",
-        F.explode(F.array_distinct("src")).alias("src"), "dst", "ports",
+    x = resolved.where((F.size("src") > 0) & (F.size("dst") > 0)).select(
+        "device", "position", "name", "action", "src", "dst", F.explode(F.array_distinct("ports")).alias("port")
     )
-    # One rule can expand to |src| x |dst| x |ports| rows.  Spreading the rows
-    # of each source over all partitions before the second and third
-    # expansion keeps one large rule from landing in a single task.  The
-    # partition count is explicit so adaptive execution, which sees only the
-    # small pre-expansion size, does not merge the partitions again.
-    n = int(resolved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    x = x.repartition(n, "device", "position", "src")
-    x = x.select("device", "position", "name", "action", "src", F.explode(F.array_distinct("dst")).alias("dst"), "ports")
-    x = x.select("device", "position", "name", "action", "src", "dst", F.explode(F.array_distinct("ports")).alias("port"))
     q = split_qualified(F.col("port"))
-    return x.select(
-        "device", "position", "name", "action", "src", "dst", "port",
-        q["protocol"].alias("protocol"), q["lo"].alias("lo"), q["hi"].alias("hi"),
-    )
+    return x.withColumns({"protocol": q["protocol"], "lo": q["lo"], "hi": q["hi"]})
+
+
+def _blocks(members: Column) -> Column:
+    """The distinct members in slices of :data:`BLOCK`."""
+    distinct = F.array_distinct(members)
+    starts = F.sequence(F.lit(1), F.greatest(F.size(distinct), F.lit(1)), F.lit(BLOCK))
+    return F.transform(starts, lambda i: F.slice(distinct, i, BLOCK))
+
+
+def explode_addresses(by_port: DataFrame) -> DataFrame:
+    """One row per distinct source and destination of each row of :func:`explode_ports`.
+
+    A rule can expand to the product of its lists.  The lists are cut into
+    blocks, pairs of blocks are spread over all partitions, and only there
+    become single flows, so no task expands one large rule alone and nothing
+    is shuffled after the expansion.
+    """
+    rest = [c for c in by_port.columns if c not in ("src", "dst")]
+    x = by_port.select(*rest, "dst", F.posexplode(_blocks(F.col("src"))).alias("src_block", "src"))
+    x = x.select(*rest, "src_block", "src", F.posexplode(_blocks(F.col("dst"))).alias("dst_block", "dst"))
+    # The partition count is explicit so that adaptive execution, which sees only
+    # the small size before the expansion, does not merge the partitions again.
+    n = int(by_port.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    x = x.repartition(n, "device", "position", "port", "src_block", "dst_block")
+    x = x.select(*rest, "dst", F.explode("src").alias("src"))
+    x = x.select(*rest, "src", F.explode("dst").alias("dst"))
+    first = ["device", "position", "name", "action", "src", "dst", "port"]
+    return x.select(*first, *[c for c in rest if c not in first])
+
+
+def explode_rules(resolved: DataFrame) -> DataFrame:
+    """One row per distinct ``(rule, src, dst, port)``, with the port's protocol and bounds."""
+    return explode_addresses(explode_ports(resolved))
 
 
 def parse_networks(nets: list[str]) -> list[tuple[int, int]]:

@@ -113,10 +113,13 @@ def new_port_objects(accepted: DataFrame, matched: DataFrame, catalog: DataFrame
 
 
 def name_ports(flows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Name of the lowest-position port object for each ``(device, port)`` value."""
+    """Name of the lowest-position port object for each ``(device, port)`` value.
+
+    The catalog's protocols and ports are already in canonical form.
+    """
     objs = (
         catalog.where(F.col("kind") == PORT)
-        .select("device", "position", "name", port_object_value(F.col("protocol"), F.col("value")).alias("port"))
+        .select("device", "position", "name", F.concat_ws(":", "protocol", "value").alias("port"))
         .groupBy("device", "port")
         .agg(F.min_by("name", "position").alias("name"))
     )

@@ -93,7 +93,7 @@ def checkup(raw_requests: DataFrame, fleet: Fleet, strict: bool = True,
     crossing = zones.trim_shared_zones(zoned.where(~F.col("dropped")))
     matched = None if strict else objects.match_objects(accepted, fleet.catalog)
     requests = _request_frame(crossing, matched, strict)
-    checked = coverage.check_requests(requests, _rule_frame(fleet.resolved(), strict))
+    checked = materialize(coverage.check_requests(requests, _rule_frame(fleet.resolved(), strict)))
     orphans = crossing.join(checked.where(~F.col("covered")).select("row_id"), "row_id").select(
         "row_id", "device", "source", "destination", "port", "protocol", "src_zones", "dst_zones"
     )
@@ -295,7 +295,8 @@ def export_policy(fleet: Fleet, name_prefix: str = "", zone_filter: list[str] |
     """Each device's resolved policy as one row per flow, with port object names.
 
     Rules are filtered by name prefix and zones before expansion; flows are
-    filtered by network boundary when ``nets`` are given.
+    filtered by network boundary when ``nets`` are given.  Ports get their
+    names before the addresses are expanded, so no join meets the flows.
     """
     if nets:
         export.parse_networks(nets)
@@ -303,11 +304,12 @@ def export_policy(fleet: Fleet, name_prefix: str = "", zone_filter: list[str] |
     rules = cleanup.filter_rules_by_name(rules, name_prefix, "prefix")
     if zone_filter:
         rules = cleanup.filter_rules_by_zone(rules, zone_filter)
-    flows = export.explode_rules(rules.withColumnRenamed("policy_name", "name"))
+    by_port = export.explode_ports(rules.withColumnRenamed("policy_name", "name"))
+    names = objects.name_ports(by_port, fleet.catalog).withColumnRenamed("name", "port_name")
+    flows = export.explode_addresses(by_port.join(names, ["device", "port"], "left"))
     if nets:
         flows = export.filter_flows_by_network(flows, nets, side)
-    names = objects.name_ports(flows, fleet.catalog).withColumnRenamed("name", "port_name")
-    return flows.join(names, ["device", "port"], "left").select(
+    return flows.select(
         "device", "position", "name", "action", "src", "dst", "port", "protocol", "lo", "hi", "port_name"
     )
 

@@ -218,9 +218,11 @@ def accepted_requests(ingested: DataFrame) -> DataFrame:
     return ingested.where(F.col("status") == "ok")
 
 
-def rejected_protocols(ingested: DataFrame) -> DataFrame:
-    """Rejected rows whose first failing check is the protocol, for review."""
-    return ingested.where(F.col("reason") == "bad_protocol")
+def rejected_protocols(raw: DataFrame) -> DataFrame:
+    """Protocols that requests name but that are not supported, with ``n_requests`` per device."""
+    named = raw.select("device", clean_protocol(F.col("protocol")).alias("protocol"))
+    return (named.where(~F.coalesce(F.col("protocol").isin(*ACCEPTED_PROTOCOLS), F.lit(False)))
+            .groupBy("device", "protocol").agg(F.count(F.lit(1)).alias("n_requests")))
 
 
 def tag_changes(accepted: DataFrame) -> DataFrame:
