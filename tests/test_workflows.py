@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from zonewarden import jobs
+from zonewarden.plans import workflows as wf
 
 
 def test_plan_deploy_invariants(spark, small_dir):
@@ -15,14 +16,11 @@ def test_plan_deploy_invariants(spark, small_dir):
                                       F.max("n").alias("top"))
     assert per.where((F.col("n") != F.col("names")) | (F.col("n") != F.col("top"))).count() == 0
     assert rules.where(~F.col("name").rlike(r"^AUTO_[0-9]+$")).count() == 0
-    # A request left uncovered lies in a zone pair whose planned rule was
-    # widened to a wildcard (which covers no specific value), or that got no
-    # planned rule because an existing rule already states it.
-    orphans = out["checked"].where(~F.col("covered")).select("row_id")
-    crossing = jobs.crossing(spark, small_dir).select("row_id", "device", "src_zones", "dst_zones")
-    pairs = crossing.join(orphans, "row_id").select("device", "src_zones", "dst_zones").distinct()
-    explained = pairs.join(rules.where(~F.col("widened")), ["device", "src_zones", "dst_zones"], "left_semi")
-    assert explained.count() == 0
+    # Wildcard ports have rules of their own, so every request that crosses zones ends up covered.
+    assert out["checked"].where(~F.col("covered")).count() == 0
+    items = {r["item"]: r["count"] for r in wf.plan_table(out).groupBy("item").count().collect()}
+    assert items["rule"] == rules.count() and items["rejected_request"] == out["rejects"].count()
+    assert items["address"] == out["new_addresses"].count()
     summary = out["summary"].collect()
     assert all(r["covered"] + r["orphaned"] == r["total"] for r in summary)
 

@@ -541,14 +541,14 @@ def _deploy(spark: SparkSession, d: str, by_name: bool, **kw) -> dict[str, DataF
 
 
 def plan_deploy(spark: SparkSession, d: str, prefix: str = DEFAULT_RULE_PREFIX, action: str = "ALLOW") -> DataFrame:
-    """Planned, named rules for the requested flows of every device."""
-    return _deploy(spark, d, False, prefix=prefix, action=action)["rules"]
+    """New objects, groups and named rules for the requested flows, with rejected and uncovered requests."""
+    return wf.plan_table(_deploy(spark, d, False, prefix=prefix, action=action))
 
 
 def plan_deploy_by_name(spark: SparkSession, d: str, prefix: str = DEFAULT_RULE_PREFIX,
                         action: str = "ALLOW") -> DataFrame:
-    """Planned rules per ``policy_name`` batch, all against one snapshot."""
-    return _deploy(spark, d, True, prefix=prefix, action=action)["rules"]
+    """Like :func:`plan_deploy`, with rules per ``policy_name`` batch, all against one snapshot."""
+    return wf.plan_table(_deploy(spark, d, True, prefix=prefix, action=action))
 
 
 def render_payloads(spark: SparkSession, d: str, prefix: str = DEFAULT_RULE_PREFIX) -> DataFrame:
@@ -583,10 +583,10 @@ def events_to_requests(spark: SparkSession, d: str, rule_name: str = DEFAULT_EVE
 
 def plan_from_events(spark: SparkSession, d: str, rule_name: str = DEFAULT_EVENT_RULE,
                      comment: str = DEFAULT_EVENT_COMMENT, prefix: str = "EVT") -> DataFrame:
-    """Planned rules that would admit the traffic logged against ``rule_name``."""
+    """A plan, as of :func:`plan_deploy`, that would admit the traffic logged against ``rule_name``."""
     events = ev.ingest_conn_events(read_table(spark, d, "conn_events"), rule_name)
     raw = wf.requests_from_events(events, rule_name, comment)
-    return wf.plan_deploy(raw, fleet(spark, d), prefix=prefix)["rules"]
+    return wf.plan_table(wf.plan_deploy(raw, fleet(spark, d), prefix=prefix))
 
 
 def _event_schema(spark: SparkSession, d: str):

@@ -59,11 +59,13 @@ def number_rules(rules: DataFrame, prefix: str, by: tuple[str, ...] = ("device",
     """Name rules ``{prefix}_{n}``, numbering each ``by`` group from 1.
 
     Order: destination zones, then source zones, each compared as its elements
-    joined by ``,``.  A window per device is bounded by the number of zone
-    pairs, so no task holds more than one device's proposals.
+    joined by ``,``; rules of one zone pair follow by their action and lists, so
+    that the numbers don't change from run to run.  A window per device is bounded
+    by its zone pairs, so no task holds more than one device's proposals.
     """
+    ties = [c for c in ("action", "ports", "sources", "destinations", "src", "dst") if c in rules.columns]
     w = Window.partitionBy(*by).orderBy(
-        F.array_join("dst_zones", ","), F.array_join("src_zones", ",")
+        F.array_join("dst_zones", ","), F.array_join("src_zones", ","), *ties
     )
     n = F.row_number().over(w)
     return rules.withColumn("n", n).withColumn(

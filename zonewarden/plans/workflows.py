@@ -9,6 +9,7 @@ the same snapshot of the current policy.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from zonewarden.sources import services as svc
 from zonewarden.session import materialize
 from zonewarden.sources.catalog import ADDRESS, PORT
 
+# Name prefix of collapsed rules when all rules of a policy are collapsed.
+COLLAPSED = "COLLAPSED"
+
 
 @dataclass
 class Fleet:
@@ -123,7 +127,8 @@ def plan_deploy(raw_requests: DataFrame, fleet: Fleet, fixes: DataFrame | None =
     correction list; match addresses and ports to catalog objects and plan new
     ones; assign zones and drop flows within one zone set; merge identical
     flows and aggregate one rule per zone pair (per ``policy_name`` batch too
-    with ``by_name``); drop proposals an existing rule with ``action``
+    with ``by_name``), with requests for any port in a rule of their own, since a
+    wildcard port covers no specific one; drop proposals an existing rule with ``action``
     already states; reduce lists holding ``any``; reuse or plan groups for long
     lists; name the rules; and check that every accepted request is covered by
     the current rules plus the planned ones.
@@ -146,7 +151,8 @@ def plan_deploy(raw_requests: DataFrame, fleet: Fleet, fixes: DataFrame | None =
     crossing = zoned.where(~F.col("dropped"))
     flows = staging.distinct_flows(staging.qualify_ports(crossing))
     keys = ("device", "policy_name", "src_zones", "dst_zones") if by_name else ("device", "src_zones", "dst_zones")
-    proposed = staging.aggregate_by_zone(flows, default_comment, keys=keys)
+    flows = flows.withColumn("any_port", F.col("port") == "any")
+    proposed = staging.aggregate_by_zone(flows, default_comment, keys=(*keys, "any_port")).drop("any_port")
     resolved = fleet.resolved()
     kept = staging.drop_existing_rules(proposed, fleet.canonical(), action)
     kept = materialize(staging.absorb_wildcards(kept))
@@ -168,12 +174,35 @@ def plan_deploy(raw_requests: DataFrame, fleet: Fleet, fixes: DataFrame | None =
     )
     rules_now = _rule_frame(resolved, True).unionByName(planned.withColumnRenamed("ports", "port_keys"))
     requests = _request_frame(zones.trim_shared_zones(crossing), matched, True)
-    checked = coverage.check_requests(requests, rules_now)
+    checked = materialize(coverage.check_requests(requests, rules_now))
     out["checked"] = checked
     out["summary"] = coverage.coverage_summary(checked)
     return out
 
 
+def plan_table(plan: dict[str, DataFrame]) -> DataFrame:
+    """A whole deployment plan as one table, a row per ``item``.
+
+    Items to create are ``rule``, ``address``, ``port``, ``address_group`` and
+    ``port_group`` (what the last four hold is in ``members``); requests that
+    need attention are ``rejected_request``, with a ``reason``, and
+    ``uncovered_request``, which neither a current nor a planned rule covers.
+    Columns that don't apply to an item are NULL.
+    """
+    item = lambda name: F.lit(name).alias("item")
+    parts = [
+        plan["rules"].select(item("rule"), "device", "name", "action", "src_zones", "dst_zones", "sources",
+                             "destinations", "ports", "comment"),
+        plan["new_addresses"].select(item("address"), "device", "name", F.array("value").alias("members")),
+        plan["new_ports"].select(item("port"), "device", "name",
+                                 F.array(staging.qualify(F.col("protocol"), F.col("port"))).alias("members")),
+        plan["new_groups"].select(F.col("kind").alias("item"), "device", "name", "members"),
+        plan["rejects"].select(item("rejected_request"), "device", "row_id", "reason"),
+        plan["checked"].where(~F.col("covered")).select(item("uncovered_request"), "device", "row_id"),
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def render_payloads(rules: DataFrame, catalog: DataFrame, security_zones: DataFrame,
                     new_addresses: DataFrame | None = None, new_ports: DataFrame | None = None) -> DataFrame:
     """One JSON rule document per planned rule, names resolved to object references.
@@ -254,7 +283,7 @@ def plan_collapse(fleet: Fleet, prefix: str, comment: str | None = None) -> dict
     sel = cleanup.filter_rules_by_name(fleet.canonical(), prefix, "prefix")
     collapsed = cleanup.collapse_rules(sel, comment)
     gain = cleanup.collapse_gain(sel, collapsed)
-    numbered = staging.number_rules(collapsed, prefix, by=("device", "policy")).withColumn(
+    numbered = staging.number_rules(collapsed, prefix or COLLAPSED, by=("device", "policy")).withColumn(
         "position", (-F.col("n")).cast("long")
     )
     checked = coverage.check_rules(
