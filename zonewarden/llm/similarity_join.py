@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from zonewarden.llm.components import connected
 from zonewarden.llm.membership import maybe_in, membership_bits
-from zonewarden.llm.words import SPACED, gram_hashes, mix, texts, word_hashes
+from zonewarden.llm.words import SPACED, distinct, gram_hashes, mix, texts, word_hashes
 from zonewarden.session import materialize
 from zonewarden.sources.tables import read_table
 
@@ -51,13 +51,13 @@ BLOCK = 2000
 def shingles(text: str | None, n: int = WORDS) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``n`` words."""
     words = word_hashes(text, SPACED)
-    return np.unique(gram_hashes(words, min(n, len(words)))) if len(words) else words
+    return distinct(gram_hashes(words, min(n, len(words)))) if len(words) else words
 
 
 def _class_key(grams: np.ndarray) -> int:
     """A 64-bit name for a set, equal for equal sets."""
-    total = mix(grams ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64) + np.uint64(len(grams))
-    return int(mix(np.array([total])).view(np.int64)[0])
+    total = grams.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(grams))
+    return int(mix(total).view(np.int64)[0])
 
 
 def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,30 +74,55 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["doc_id", "size", "class", "gram"])
 
 
-def _first_grams(frequent: np.ndarray, places: np.ndarray, shared: np.ndarray | None = None):
-    """The first n-grams of each set in the common order: (gram, class, size, near), once for equal sets of a batch.
+def _ordered_grams(batch: pa.RecordBatch, frequent: np.ndarray, places: np.ndarray,
+                   shared: np.ndarray | None = None) -> dict[int, tuple[np.ndarray, np.ndarray, int]]:
+    """The first n-grams of each class of a batch in the common order: class -> (n-grams, near, size of the set).
 
     A set may lack a quarter of its n-grams in one it is linked with.  So both have at least one in common among the
     first quarter and one more (``near``), and about a quarter of the set among the first half.  ``frequent`` are the
     sorted n-grams that come last, ``places`` their order among themselves; ``shared`` are the bits of a filter for
     n-grams that several classes have, and without it all are given.
     """
+    found = {}
+    for text in texts(batch):
+        grams = shingles(text)
+        if len(grams) and (key := _class_key(grams)) not in found:
+            at = np.searchsorted(frequent[:-1], grams)
+            last = frequent[at] == grams
+            ordered = grams
+            if last.any():
+                ordered = np.concatenate([grams[~last], grams[last][np.argsort(places[at[last]])]])
+            lacks = len(grams) - (PERCENT * len(grams) + 99) // 100
+            first, near = ordered[:2 * lacks + 1], np.arange(2 * lacks + 1) <= lacks
+            if shared is not None:
+                maybe = maybe_in(shared, first)
+                first, near = first[maybe], near[maybe]
+            found[key] = (first, near, len(grams))
+    return found
+
+
+def _gram_holders(frequent: np.ndarray, places: np.ndarray):
+    """(gram, family, other): the least and the greatest class that have an n-gram among their first, once a batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[int, tuple] = {}
-            for text in texts(batch):
-                grams = shingles(text)
-                if len(grams) and (key := _class_key(grams)) not in found:
-                    at = np.searchsorted(frequent[:-1], grams)
-                    last = frequent[at] == grams
-                    ordered = np.concatenate([grams[~last], grams[last][np.argsort(places[at[last]])]])
-                    lacks = len(grams) - (PERCENT * len(grams) + 99) // 100
-                    first, near = ordered[:2 * lacks + 1], np.arange(2 * lacks + 1) <= lacks
-                    if shared is not None:
-                        maybe = maybe_in(shared, first)
-                        first, near = first[maybe], near[maybe]
-                    found[key] = (first, near, len(grams))
-            if found:
+            if found := _ordered_grams(batch, frequent, places):
+                firsts = [first for first, _, _ in found.values()]
+                grams = np.concatenate(firsts)
+                holders = np.repeat(np.fromiter(found, np.int64, len(found)), [len(f) for f in firsts])
+                order = np.argsort(grams)
+                grams, holders = grams[order], holders[order]
+                starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+                yield pa.record_batch([pa.array(grams[starts].view(np.int64)),
+                                       pa.array(np.minimum.reduceat(holders, starts)),
+                                       pa.array(np.maximum.reduceat(holders, starts))], names=["gram", "family", "other"])
+    return run
+
+
+def _first_grams(frequent: np.ndarray, places: np.ndarray, shared: np.ndarray):
+    """(gram, class, size, near) of the first n-grams that several classes may have, once for equal sets of a batch."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := _ordered_grams(batch, frequent, places, shared):
                 firsts, nears, sizes = zip(*found.values())
                 counts = [len(f) for f in firsts]
                 yield pa.record_batch([pa.array(np.concatenate(firsts).view(np.int64)),
@@ -235,17 +260,18 @@ def similar_documents(docs: DataFrame, block: int = BLOCK) -> DataFrame:
              .where(F.col("n") >= max(3, FREQUENT_SHARE * own.count())).orderBy(F.desc("n"), "gram").limit(FREQUENT_GRAMS))
     often = np.array([r.gram for r in often.collect()] + [0], np.int64).view(np.uint64)  # the 0 stands for none
     order = np.argsort(often)
-    firsts = lambda *shared: docs.mapInArrow(_first_grams(often[order], -order, *shared),
-                                             "gram long, class long, size long, near boolean")
-    several = lambda grams: (grams.groupBy("gram").agg(F.min("class").alias("family"), F.max("class").alias("other"))
-                             .where("family <> other").drop("other"))
-    shared = materialize(several(firsts()).select("gram"))
-    met = materialize(firsts(membership_bits(shared, "gram")).join(shared, "gram").distinct())
+    # Batches give each n-gram once, so it is spread by n-gram first and aggregated only once.
+    shared = materialize(docs.mapInArrow(_gram_holders(often[order], -order), "gram long, family long, other long")
+                         .repartition("gram").groupBy("gram").agg(F.min("family").alias("family"), F.max("other").alias("other"))
+                         .where("family <> other").select("gram"))
+    met = materialize(docs.mapInArrow(_first_grams(often[order], -order, membership_bits(shared, "gram")),
+                                      "gram long, class long, size long, near boolean").join(shared, "gram").distinct())
     # The smallest set that one of this size can be linked with has this many n-grams in common with it.
     least = F.floor(F.ceil(F.col("size") * PERCENT / 100) * (100 - PERCENT) / 100) + 1
     able = met.groupBy("class", "size").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("class")
     near = materialize(met.where("near").join(able, "class").select("gram", "class"))
-    hubs = several(near)
+    hubs = (near.groupBy("gram").agg(F.min("class").alias("family"), F.max("class").alias("other"))
+            .where("family <> other").drop("other"))
     families = materialize(near.join(hubs, "gram").select(F.col("class").alias("member"), "family").distinct())
     classes = own.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("doc_id").alias("first_id"))
     compared = classes.join(families, F.col("class") == F.col("member"), "left_semi")

@@ -16,15 +16,21 @@ import pyarrow as pa
 PIECE = 1 << 17
 BASE = 0x9E3779B97F4A7C15
 GRAM_BASE = np.uint64(0xD1342543DE82EF95)
+MIX_SHIFTS = np.array([30, 27, 31], np.uint64)
+MIX_FACTORS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole value."""
-    x = x ^ (x >> np.uint64(30))
-    x = x * np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(27)
-    x *= np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    out = x >> MIX_SHIFTS[0]
+    out ^= x
+    out *= MIX_FACTORS[0]
+    high = out >> MIX_SHIFTS[1]
+    out ^= high
+    out *= MIX_FACTORS[1]
+    np.right_shift(out, MIX_SHIFTS[2], out=high)
+    out ^= high
+    return out
 
 
 def _byte_table(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,18 +84,26 @@ def _pieces(u: np.ndarray, inside: np.ndarray) -> Iterator[np.ndarray]:
         start = stop
 
 
-def hashed_words(text: str | None, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each word of ``text`` in order, a 64-bit hash and its last three bytes as one number; none for null."""
+def _hashed_pieces(text: str | None, table: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each piece of ``text``: the hashes of its words, its bytes, and where its words start and end in them."""
     inside, values = table
-    out, tails = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for u in _pieces(np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8), inside):
-        edge = np.flatnonzero(np.diff(inside[u], prepend=False, append=False))
+        flags = np.zeros(len(u) + 2, bool)
+        flags[1:-1] = inside[u]
+        edge = np.flatnonzero(flags[1:] != flags[:-1])
         first, end = edge[::2], edge[1::2]
         power, inverse = (POWERS, INVERSES) if len(u) <= PIECE else (
             _powers(BASE, len(u)), _powers(pow(BASE, -1, 1 << 64), len(u)))
         sums = np.zeros(len(u) + 1, np.uint64)
         np.cumsum(values[u] * power[:len(u)], out=sums[1:])
-        out.append(mix((sums[end] - sums[first]) * inverse[first]))
+        yield mix((sums[end] - sums[first]) * inverse[first]), u, first, end
+
+
+def hashed_words(text: str | None, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of ``text`` in order, a 64-bit hash and its last three bytes as one number; none for null."""
+    out, tails = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for hashes, u, first, end in _hashed_pieces(text, table):
+        out.append(hashes)
         tail = np.zeros(len(end), np.int64)
         for back in (3, 2, 1):
             at = end - back
@@ -102,7 +116,16 @@ def hashed_words(text: str | None, table: tuple[np.ndarray, np.ndarray]) -> tupl
 
 def word_hashes(text: str | None, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """One 64-bit hash for each word of ``text``, in order; none for null."""
-    return hashed_words(text, table)[0]
+    found = [piece[0] for piece in _hashed_pieces(text, table)]
+    return found[0] if len(found) == 1 else np.concatenate([np.zeros(0, np.uint64), *found])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct ``values``."""
+    ordered = np.sort(values)
+    keep = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=keep[1:])
+    return ordered[keep]
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
