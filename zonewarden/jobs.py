@@ -16,10 +16,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewarden.operators import cleanup, export, objects, resolve, staging, zones
+from zonewarden.operators import changes, cleanup, export, objects, resolve, staging, zones
 from zonewarden.plans import workflows as wf
 from zonewarden.session import checkpoint_root, join_path, materialize
 from zonewarden.sources import catalog as cat
+from zonewarden.sources import event_files
 from zonewarden.sources import events as ev
 from zonewarden.sources import reports as rep
 from zonewarden.sources import requests as req
@@ -391,6 +392,18 @@ def plan_collapse(spark: SparkSession, d: str, prefix: str = "", comment: str |
     return wf.plan_collapse(fleet(spark, d), prefix, comment)["plan"]
 
 
+def policy_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Rules that the planned policy of each device adds, removes, changes or keeps, for review before deployment."""
+    catalog, leaves = load_catalog(spark, d), materialize(_group_leaves(spark, d))
+
+    def policy(table: str) -> DataFrame:
+        flat = rl.flatten_rules(read_table(spark, d, table))
+        lists = resolve.canonicalize_rules(flat, resolve.resolve_values(flat, catalog, leaves))
+        return lists.join(flat.select("device", "position", "policy_name", "action", "enabled"), ["device", "position"])
+
+    return changes.policy_changes(policy("access_rules"), policy("candidate_rules"))
+
+
 def canonical_fingerprints(spark: SparkSession, d: str) -> DataFrame:
     """Canonical rules with their fingerprints."""
     c = _canonical_with_meta(fleet(spark, d))
@@ -589,6 +602,19 @@ def plan_from_events(spark: SparkSession, d: str, rule_name: str = DEFAULT_EVENT
     return wf.plan_table(wf.plan_deploy(raw, fleet(spark, d), prefix=prefix))
 
 
+def requests_from_reports(spark: SparkSession, d: str, rule_name: str = DEFAULT_EVENT_RULE,
+                          comment: str = DEFAULT_EVENT_COMMENT, titles: dict[str, str] | None = None,
+                          out: str | None = None) -> DataFrame:
+    """Request rows for the traffic that saved HTML and CSV reports list for ``rule_name``.
+
+    ``titles`` maps request fields to report titles.  Reports that can't be
+    used go, with a reason, to the CSV report ``unusable`` in ``out``.
+    """
+    rows, unusable = event_files.requests_from_reports(read_table(spark, d, "event_reports"), rule_name, comment, titles)
+    rep.write_report(unusable, join_path(_report_dir(spark, d, "requests_from_reports", out), "unusable"))
+    return rows
+
+
 def _event_schema(spark: SparkSession, d: str):
     return read_table(spark, d, "conn_events").schema
 
