@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewarden.operators import changes, cleanup, export, objects, resolve, staging, zones
+from zonewarden.operators import changes, cleanup, export, objects, resolve, shadowing, staging, zones
 from zonewarden.plans import workflows as wf
 from zonewarden.session import checkpoint_root, join_path, materialize
 from zonewarden.sources import catalog as cat
@@ -392,16 +392,26 @@ def plan_collapse(spark: SparkSession, d: str, prefix: str = "", comment: str |
     return wf.plan_collapse(fleet(spark, d), prefix, comment)["plan"]
 
 
-def policy_changes(spark: SparkSession, d: str) -> DataFrame:
-    """Rules that the planned policy of each device adds, removes, changes or keeps, for review before deployment."""
+def _canonical_policies(spark: SparkSession, d: str, *tables: str) -> list[DataFrame]:
+    """Rules of each exported policy table with canonical lists, name, action and state."""
     catalog, leaves = load_catalog(spark, d), materialize(_group_leaves(spark, d))
-
-    def policy(table: str) -> DataFrame:
+    found = []
+    for table in tables:
         flat = rl.flatten_rules(read_table(spark, d, table))
         lists = resolve.canonicalize_rules(flat, resolve.resolve_values(flat, catalog, leaves))
-        return lists.join(flat.select("device", "position", "policy_name", "action", "enabled"), ["device", "position"])
+        meta = flat.select("device", "position", "policy_name", "action", "enabled")
+        found.append(lists.join(meta, ["device", "position"]))
+    return found
+
+
+def policy_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Rules that the planned policy of each device adds, removes, changes or keeps, for review before deployment."""
+    return changes.policy_changes(*_canonical_policies(spark, d, "access_rules", "candidate_rules"))
+
 
-    return changes.policy_changes(policy("access_rules"), policy("candidate_rules"))
+def shadowed_rules(spark: SparkSession, d: str) -> DataFrame:
+    """Rules that never take effect because one earlier rule handles all their traffic."""
+    return shadowing.shadowed_rules(materialize(_canonical_policies(spark, d, "access_rules")[0]))
 
 
 def canonical_fingerprints(spark: SparkSession, d: str) -> DataFrame:
