@@ -2,23 +2,26 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from zonewarden.llm import line_dedup as ld
 
 
-def _one_edit(a, b):
-    if len(a) > len(b):
-        a, b = b, a
-    if len(b) - len(a) > 1:
-        return False
-    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[i + 1:] == b[i + 1:] if len(a) == len(b) else a[i:] == b[i + 1:]
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
 
 
-def _expected(docs, least):
+def _expected(docs, least, edits):
+    """Places of lines that repeat an earlier one."""
     lines = [(d, i, x) for d, t in sorted(docs) for i, x in enumerate((t or "").split("\n")) if len(x) >= least]
-    return {(d, i) for k, (d, i, x) in enumerate(lines) if any(_one_edit(y, x) for _, _, y in lines[:k])}
+    near = lambda x, y: x == y or min(len(x), len(y)) >= least and abs(len(x) - len(y)) <= edits and _edits(x, y) <= edits
+    return {(d, i) for k, (d, i, x) in enumerate(lines) if any(near(x, y) for _, _, y in lines[:k])}
 
 
 def _edited(rng, line):
@@ -26,14 +29,26 @@ def _edited(rng, line):
     return line[:i] + ("" if how == 0 else rng.choice("abé ")) + line[i + (how != 1):]
 
 
-def test_repeated_lines_match_all_pairs(spark):
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_repeated_lines_match_all_pairs(spark, edits):
     rng = random.Random(2)
     pool = ["".join(rng.choice("abcdé ") for _ in range(rng.choice([3, 6, 7, 20, 33, 90]))) for _ in range(25)]
     for _ in range(150):
-        pool.append(_edited(rng, rng.choice(pool)))
+        line = rng.choice(pool)
+        for _ in range(rng.randrange(1, 5)):
+            line = _edited(rng, line)
+        pool.append(line)
     docs = [(i, "\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 6)))) for i in range(70)] + [(70, None), (71, "")]
-    got = ld.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), min_chars=5)
-    assert {(r.doc_id, r.line_no) for r in got.collect()} == _expected(docs, 5)
+    got = ld.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), min_chars=5, edits=edits)
+    assert {(r.doc_id, r.line_no) for r in got.collect()} == _expected(docs, 5, edits)
+
+
+def test_many_lines_that_share_a_piece(spark):
+    """More lines than the square of their length, so that they are keyed by their rests."""
+    rng = random.Random(4)
+    docs = [(i, "ab" + "".join(rng.choice("abcdefghijkl") for _ in range(6))) for i in range(400)]
+    got = ld.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), min_chars=5)
+    assert {(r.doc_id, r.line_no) for r in got.collect()} == _expected(docs, 5, 2)
 
 
 def test_stage_rewrites_texts(spark):

@@ -1,21 +1,20 @@
-"""Remove lines that repeat an earlier line exactly or up to one edit, by deletion neighbourhoods.
+"""Remove lines that repeat an earlier line exactly or up to a few edits.
 
-Two lines are one edit apart (a character replaced, inserted or deleted) if
-leaving out one character each, at the same place, makes them equal, or if
-leaving out one of the longer makes it the shorter.  So every line is emitted
-under hashed keys, one for each way to leave a character out, equal keys are
-joined, and the earliest line of each key is what the others repeat; its edit
-distance is then verified.
+An edit replaces, inserts or deletes a character.  ``MAX_EDITS`` edits touch
+at most as many pieces of a line, so of one piece more at least one is the same
+in both lines, moved by no more places than there are edits between it and the
+nearer end.  Lines that share such a piece form a block, and within a block
+each line is compared with all earlier ones.
 
-Most lines resemble no other.  Before single characters are left out, whole
-pieces are: one edit touches one piece, so only lines that agree in all but
-one piece, first of two and then of sixteen, go on.  That keeps keys few and
-loses no pair.
+A block of very many lines would need too many comparisons.  Its lines are
+keyed again, by what is left of them after leaving out up to ``MAX_EDITS``
+characters in every way: lines so near have such a rest in common, and few
+others do.
 
 Lines are what stands between line feeds.  Order is by doc_id, then line
 number from 0.  Lines shorter than ``MIN_CHARS`` always stay, so blank lines
-and headings do.  A null text has no lines.  Rows that repeat both doc_id and
-text count as one document.
+and headings do.  A null text has no lines.  Rows that repeat both doc_id and text count as one
+document.
 """
 
 from __future__ import annotations
@@ -26,7 +25,14 @@ from pyspark.sql import functions as F
 from zonewarden.session import materialize
 from zonewarden.sources.tables import read_table
 
+#: Lines from this length on are compared.
 MIN_CHARS = 20
+#: Edits up to which a line repeats another.
+MAX_EDITS = 2
+#: Lengths from one multiple of this to the next are cut into the same pieces.
+STEP = 16
+#: Lines that are compared with one another line in a row of the comparison, about.
+LIST = 100
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -36,85 +42,81 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
             .withColumn("key", F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b"))))
 
 
-def _without_piece(pieces: int) -> Column:
-    """The ways to leave one piece out of ``line``: (rest: a hash of what stays, longer, piece).
-
-    Pieces are cut by the length of the shorter of two lines, so each line takes part as it is and as the longer one,
-    whose piece has one more character.
-    """
-    def leave(longer: int, j: Column) -> Column:
-        size = F.length("line") - longer
-        start, stop = F.floor(j * size / pieces), F.floor((j + 1) * size / pieces)
-        before = F.substring("line", F.lit(1), start.cast("int"))
-        piece = F.substring("line", (start + 1).cast("int"), (stop - start + longer).cast("int"))
-        after = F.substring("line", (stop + longer + 1).cast("int"), (size - stop).cast("int"))
-        return F.struct(F.xxhash64(size, j, before, after).alias("rest"), F.lit(longer).alias("longer"), piece.alias("piece"))
-
-    each = F.sequence(F.lit(0), F.lit(pieces - 1))
-    return F.concat(F.transform(each, lambda j: leave(0, j)), F.transform(each, lambda j: leave(1, j)))
-
-
-def _agreeing(lines: DataFrame, pieces: int) -> DataFrame:
-    """Ways to leave a piece out that at least two different lines have in common: key, rest, longer, piece."""
-    ways = lines.select("key", F.explode(_without_piece(pieces)).alias("way")).select("key", "way.*")
-    common = (ways.groupBy("rest").agg(F.min("key").alias("least"), F.max("key").alias("most"))
-              .where("least <> most").select("rest"))
-    return ways.join(common, "rest")
-
-
-def _halves() -> Column:
-    """Hashes of ``line`` less either half, cut by its own length and by that of a line one character shorter."""
-    own, less = F.length("line"), F.length("line") - 1
-    half = lambda size: F.floor(size / 2).cast("int")
-    return F.array(*[F.xxhash64(size, F.lit(side), part) for size in (own, less) for side, part in (
-        (0, F.left("line", half(size))), (1, F.right("line", size - half(size))))])
-
-
-def _near_pairs(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Lines that are one edit from an earlier line: key, and the place of that one (kept)."""
-    halves = lines.select(F.col("key.a").alias("a"), F.explode(_halves()).alias("rest"))
-    common = halves.groupBy("rest").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least <> most")
-    some = halves.join(common.select("rest"), "rest").select("a").distinct()
+def _shared_pieces(lines: DataFrame, edits: int, *columns: Column | str) -> DataFrame:
+    """``columns`` of each line with hashes of its pieces (piece), one of which any line within ``edits`` has too."""
+    n = F.length("line")
+    # Pieces are cut by the shorter line's length, which may be any of these.
+    cut = lambda size: F.when(size < STEP, F.greatest(size, F.lit(0))).otherwise(size - size % STEP)
+    sizes = F.array_distinct(F.array(*[cut(n - less) for less in range(edits + 1)]))
+    width = F.floor(F.col("size") / (edits + 1)).cast("int")
+    pieces = []
+    for i in range(edits + 1):
+        moved = min(i, edits - i)  # places at most, counted from the nearer end
+        start = width * i if i <= edits - i else n - width * (edits + 1 - i)
+        pieces += [F.xxhash64("size", F.lit(i), F.substring("line", start + 1 + by, F.greatest(width - moved, F.lit(0))))
+                   for by in range(moved + 1)]
+    return lines.select("*", F.explode(sizes).alias("size")).select(*columns, F.explode(F.array(*pieces)).alias("piece"))
+
+
+def _shortened(lines: DataFrame, edits: int) -> DataFrame:
+    """key and hashes (piece) of what is left of each line without up to ``edits`` characters, in every way."""
+    left = lines.select("key", "line", F.lit(1).alias("at"))
+    found = left
+    for _ in range(edits):
+        without = lambda i: F.struct(F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, F.length("line"))).alias("line"),
+                                     i.alias("at"))
+        left = (left.where(F.col("at") <= F.length("line"))
+                .select("key", F.explode(F.transform(F.sequence("at", F.length("line")), without)).alias("v")).select("key", "v.*"))
+        found = found.union(left)
+    return found.select("key", F.xxhash64("line").alias("piece")).distinct()
+
+
+def _earliest_near(texts: DataFrame, blocks: DataFrame, edits: int) -> DataFrame:
+    """For lines of ``blocks`` (key, piece, n: lines in the block) near an earlier one of their block: key, kept."""
+    parts = F.ceil(F.col("n") / LIST).cast("int")
+    members = (blocks.join(texts, "key").withColumn("parts", parts).withColumn("part", F.pmod(F.hash("key"), F.col("parts"))))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    lists = (members.groupBy("piece", "parts", "part").agg(F.sort_array(F.collect_list(F.struct("first", F.col("line").alias("old")))).alias("olds"))
+             .select("piece", F.col("part").alias("old_part"), "olds", every.alias("part")))
+    near = lambda found, x: F.coalesce(found, F.when((x["first"] < F.col("first")) & (F.levenshtein("line", x["old"], edits) >= 0), x["first"]))
+    return (members.select("key", "first", "line", "piece", "part", every.alias("old_part")).join(lists, ["piece", "part", "old_part"])
+            .select("key", F.aggregate("olds", F.lit(None).cast(texts.schema["first"].dataType), near).alias("kept"))
+            .where(F.col("kept").isNotNull()))
+
+
+def _near_pairs(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
+    """Lines that are up to ``edits`` edits from an earlier line: key, and the place of the earliest such (kept)."""
+    pieces = _shared_pieces(lines, edits, F.col("key.a").alias("a"))
+    common = pieces.groupBy("piece").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least <> most")
+    some = pieces.join(common.select("piece"), "piece").select("a").distinct()
     texts = materialize(lines.join(some, F.col("key.a") == F.col("a"), "left_semi").select("key", "line")
                         .dropDuplicates(["key"])
                         .join(firsts, "key").select("key", "line", "first"))
-    ways = materialize(_agreeing(texts, 16))
-
-    n = F.length("piece")
-    drop = lambda i: F.concat(F.substring("piece", F.lit(1), i - 1), F.substring("piece", i + 1, n))
-    at = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    variant = lambda place, whole, text: F.struct(F.lit(place).alias("place") if isinstance(place, int) else place.alias("place"),
-                                                  F.lit(whole).alias("whole"), F.xxhash64("rest", text).alias("variant"))
-    # Place 0 stands for lines of different length: the shorter as it is, the longer less a character.
-    replaced = F.transform(at, lambda i: variant(i, False, drop(i)))
-    shortened = F.transform(at, lambda i: variant(0, False, drop(i)))
-    as_is = F.array(variant(0, True, F.col("piece")))
-    variants = (ways.select("key", F.explode(F.when(F.col("longer") == 1, shortened).otherwise(F.concat(replaced, as_is)))
-                            .alias("v")).select("key", "v.*").distinct()
-                .join(texts.select("key", "first"), "key"))
-    entry = F.struct("first", "key")
-    earliest = variants.groupBy("place", "variant").agg(
-        F.min(F.when(F.col("whole"), entry)).alias("as_is"), F.min(F.when(~F.col("whole"), entry)).alias("less"))
-    other = F.when((F.col("place") > 0) | F.col("whole"), F.col("less")).otherwise(F.col("as_is"))
-    found = (variants.join(earliest, ["place", "variant"]).withColumn("other", other)
-             .where(F.col("other.first") < F.col("first"))
-             .groupBy("key").agg(F.min("other").alias("other")))
-    old = texts.select(F.col("key").alias("old_key"), F.col("line").alias("old_line"))
-    return (found.join(texts.select("key", "line"), "key").join(old, F.col("other.key") == F.col("old_key"))
-            .where(F.levenshtein("line", "old_line", 1) >= 0)
-            .select("key", F.col("other.first").alias("kept")))
-
-
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Every line of ``docs`` (doc_id, text) that repeats an earlier one, exactly or up to one edit.
-
-    Returns doc_id, text_key (a hash of the text), line_no, kept_doc_id, kept_line_no and exact.  A line one edit from
+
+    def sized(members: DataFrame) -> DataFrame:
+        return members.join(members.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1"), "piece")
+
+    blocks = materialize(sized(_shared_pieces(texts, edits, "key", F.length("line").alias("chars")).distinct()))
+    # A line has about chars ** edits rests, so from that many lines on they are the lesser work.
+    many = blocks.groupBy("piece").agg(F.max("chars").alias("chars"), F.max("n").alias("n")).where(F.col("n") > F.pow("chars", F.lit(edits)))
+    many = materialize(many.select("piece"))
+    near = _earliest_near(texts, blocks.join(many, "piece", "left_anti").select("key", "piece", "n"), edits)
+    if not many.isEmpty():
+        crowded = texts.join(blocks.join(many, "piece").select("key").distinct(), "key", "left_semi")
+        near = near.union(_earliest_near(texts, materialize(sized(_shortened(crowded, edits))).select("key", "piece", "n"), edits))
+    return near.groupBy("key").agg(F.min("kept").alias("kept"))
+
+
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, edits: int = MAX_EDITS) -> DataFrame:
+    """Every line of ``docs`` (doc_id, text) that repeats an earlier one, exactly or up to ``edits`` edits.
+
+    Returns doc_id, text_key (a hash of the text), line_no, kept_doc_id, kept_line_no and exact.  A line so near
     an earlier line goes wherever it stands; otherwise its first occurrence stays.
     """
     lines = _lines(docs.select("doc_id", "text"), min_chars)
     place = F.struct("doc_id", "line_no", "text_key")
     firsts = materialize(lines.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")))
-    near = _near_pairs(lines, firsts.drop("last"))
+    near = _near_pairs(lines, firsts.drop("last"), edits)
     again = firsts.where(F.col("first") < F.col("last")).select("key", F.col("first"))
     goes = again.join(near, "key", "full").select("key", F.coalesce("kept", "first").alias("kept"), F.col("kept").isNull().alias("exact"))
     return (lines.select("doc_id", "text_key", "line_no", "key").join(goes, "key").where(F.col("kept") < place)
@@ -127,9 +129,9 @@ def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_lines(read_table(spark, tables_dir, "documents")).drop("text_key")
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, edits: int = MAX_EDITS) -> DataFrame:
     """``docs`` less their repeated lines; documents of which nothing is left go, columns stay as they are."""
-    gone = (repeated_lines(docs, min_chars).groupBy(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"))
+    gone = (repeated_lines(docs, min_chars, edits).groupBy(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"))
             .agg(F.collect_set("line_no").alias("gone_lines")))
     of = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_key"))
     left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("gone_lines", i))
