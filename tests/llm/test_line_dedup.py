@@ -19,7 +19,7 @@ def _edits(a, b):
 
 def _expected(docs, least, edits):
     """Places of lines that repeat an earlier one."""
-    lines = [(d, i, x) for d, t in sorted(docs) for i, x in enumerate((t or "").split("\n")) if len(x) >= least]
+    lines = [(d, i, x) for d, t in sorted(docs) for i, x in enumerate((t or "").split("\n")) if x.strip()]
     near = lambda x, y: x == y or min(len(x), len(y)) >= least and abs(len(x) - len(y)) <= edits and _edits(x, y) <= edits
     return {(d, i) for k, (d, i, x) in enumerate(lines) if any(near(x, y) for _, _, y in lines[:k])}
 
@@ -51,6 +51,12 @@ def test_many_lines_that_share_a_piece(spark):
     assert {(r.doc_id, r.line_no) for r in got.collect()} == _expected(docs, 5, 2)
 
 
+def test_short_lines_repeat_exactly_only(spark):
+    docs = spark.createDataFrame([(1, "Contents\n\n \nContents"), (2, "Content\n\n \nContents")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.line_no, r.kept_doc_id, r.kept_line_no, r.exact) for r in ld.repeated_lines(docs).collect()) == [
+        (1, 3, 1, 0, True), (2, 3, 1, 0, True)]
+
+
 def test_stage_rewrites_texts(spark):
     a, b = "the first of two long lines here", "and a second one, long enough too"
     docs = spark.createDataFrame([(1, f"{a}\n\n{b}", "x"), (2, f"{b}\nnew words that no other line has", "x"), (3, a + ".", "x"),

@@ -12,8 +12,9 @@ characters in every way: lines so near have such a rest in common, and few
 others do.
 
 Lines are what stands between line feeds.  Order is by doc_id, then line
-number from 0.  Lines shorter than ``MIN_CHARS`` always stay, so blank lines
-and headings do.  A null text has no lines.  Rows that repeat both doc_id and text count as one
+number from 0.  Blank lines always stay.  Lines shorter than ``MIN_CHARS``,
+where a few edits make another word, go only if they repeat one exactly.  A
+null text has no lines.  Rows that repeat both doc_id and text count as one
 document.
 """
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from zonewarden.session import materialize
 from zonewarden.sources.tables import read_table
 
-#: Lines from this length on are compared.
+#: Lines from this length on are also compared by edits.
 MIN_CHARS = 20
 #: Edits up to which a line repeats another.
 MAX_EDITS = 2
@@ -35,10 +36,10 @@ STEP = 16
 LIST = 100
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
     """Every line that may go: its place (doc_id, text_key, line_no), its text and a key that equal lines share."""
     return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-            .where(F.length("line") >= min_chars)
+            .where(F.col("line").rlike(r"\S"))
             .withColumn("key", F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b"))))
 
 
@@ -108,15 +109,15 @@ def _near_pairs(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, edits: int = MAX_EDITS) -> DataFrame:
-    """Every line of ``docs`` (doc_id, text) that repeats an earlier one, exactly or up to ``edits`` edits.
+    """Every line of ``docs`` (doc_id, text) that repeats an earlier one, exactly or, from ``min_chars`` on, up to ``edits``.
 
     Returns doc_id, text_key (a hash of the text), line_no, kept_doc_id, kept_line_no and exact.  A line so near
     an earlier line goes wherever it stands; otherwise its first occurrence stays.
     """
-    lines = _lines(docs.select("doc_id", "text"), min_chars)
+    lines = _lines(docs.select("doc_id", "text"))
     place = F.struct("doc_id", "line_no", "text_key")
     firsts = materialize(lines.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")))
-    near = _near_pairs(lines, firsts.drop("last"), edits)
+    near = _near_pairs(lines.where(F.length("line") >= min_chars), firsts.drop("last"), edits)
     again = firsts.where(F.col("first") < F.col("last")).select("key", F.col("first"))
     goes = again.join(near, "key", "full").select("key", F.coalesce("kept", "first").alias("kept"), F.col("kept").isNull().alias("exact"))
     return (lines.select("doc_id", "text_key", "line_no", "key").join(goes, "key").where(F.col("kept") < place)
