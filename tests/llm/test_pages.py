@@ -18,6 +18,13 @@ def test_extracts_blocks():
         "A title\n\nFirst & bold text, long enough to be a paragraph of its own.\n\nSecond one, which nobody closed, follows here.")
 
 
+def test_head_without_end_tag():
+    weights = mt.trained_weights()
+    for page in (PAGE.replace("</head>", ""), PAGE.replace("</head><body>", "")):
+        assert page != PAGE and mt.main_text(page, weights) == mt.main_text(PAGE, weights)
+    assert [text for _, text in mt.read_page("<head><title>t</title>Text at once<p>and more")[1]] == ["Text at once", "and more"]
+
+
 def test_held_out_pages():
     rng, wrong, total = random.Random(77), 0, 0
     for layout in LAYOUTS * 3:

@@ -34,6 +34,8 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text of the page.
 SILENT = set("button canvas datalist head iframe math noscript object option script select style svg template textarea title".split())
+#: Tags that can stand in a head; any other, or text, ends one that was not closed.
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: An opening tag ends an open element of the same kind before these.
 CLOSES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"table", "tr"}, "th": {"table", "tr"}, "tr": {"table"},
           "option": {"select"}}
@@ -76,6 +78,8 @@ class _Page(HTMLParser):
         self.pieces = []
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
+        if self.silent == ["head"] and tag not in IN_HEAD:
+            self.silent = []
         if tag in SILENT:
             self.silent.append(tag)
         if self.silent:
@@ -117,6 +121,8 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             self.pieces.append(data)
             size = len(data.strip())
