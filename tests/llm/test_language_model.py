@@ -35,6 +35,21 @@ def test_scores(spark, rows):
     assert sum(r.score - r.base_score for r in held_out) > 0.1 * sum(r.n_tokens for r in held_out)
 
 
+@pytest.mark.parametrize("held", [lm.HELD_COUNTS, 350])
+def test_context_tells_words_of_a_unit_apart(spark, monkeypatch, held):
+    """Made-up words with one ending and like counts, each of which follows one of two others."""
+    monkeypatch.setattr(lm, "HELD_COUNTS", held)
+    pairs = [("left" if i % 2 else "right", f"w{i}ing") for i in range(1000)]
+    random.Random(5).shuffle(pairs)
+    frequent = [(a, b) for a, b in pairs if int(b[1:-3]) < 400]  # these take the units of single tokens
+    training = spark.createDataFrame([(" ".join(f"{a} {b}" for a, b in pairs * 12 + frequent * 6),)] * 2, "text string")
+    docs = [(i, f"{a} w{i}ing") for i in range(600, 700) for a in ("left", "right")]
+    got = lm.text_scores(spark.createDataFrame([(2 * i + t.startswith("left"), t) for i, t in docs], "doc_id long, text string"), training)
+    score = {r.doc_id: r.score - r.base_score for r in got.collect()}
+    gains = [(score[2 * i + 1] - score[2 * i]) * (1 if i % 2 else -1) for i in range(600, 700)]
+    assert min(gains) > 0.1
+
+
 def test_probabilities_sum_to_one():
     tables, total = lm.LogBilinear(np.arange(1.0, lm.UNITS + 1)).normalised()
     logs = tables[0][3] + tables[1][5] - total[3, 5]

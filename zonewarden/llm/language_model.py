@@ -2,9 +2,16 @@
 
 The model predicts a token from vectors of the two tokens before it.  It works
 on units: the most frequent tokens are one unit each, the others share a unit
-with all that end in the same three bytes, and a token's share of its unit
-comes from its count.  So every token has a probability, met or not, and those
-of all tokens sum to one at most.
+with all that end in the same three bytes.  A token's share of its unit comes
+from its count and from a vector of its own, which says after which units it is
+more likely than others of its unit.  So every token has a probability, met or
+not, and those of all tokens sum to one at most.
+
+There is a vector for every distinct training token.  It says how much oftener
+than its unit the token follows each of ``OWN`` groups of units, in logarithms
+and drawn to zero for rare tokens, so it takes sums over the corpus alone.
+Units whose context vectors point alike are a group.  Vectors of rare tokens
+are joined.
 
 Every task trains a copy of the model on all its training texts; the copies'
 average, weighted by tokens, is the model.  Batched matrix products then give
@@ -37,8 +44,12 @@ UNITS = TOKENS + ENDINGS + 1
 SIZE = 24
 #: Tokens a step at most, steps for each batch of texts at least, noise tokens for each token, and step size.
 STEP, STEPS, NOISE, RATE = 8192, 60, 8, 0.02
-#: Tokens whose counts every task holds (about 6 MB); the counts of all others are joined.
-HELD_COUNTS = 1 << 18
+#: Tokens whose counts and vectors every task holds (about 7 MB); those of all others are joined, with the same result.
+HELD_COUNTS = 1 << 17
+#: Length of each token's own vector (a power of two), and how many sightings its prior weighs.
+OWN, PRIOR = 8, 5
+OWN_COLUMNS = [f"v{i}" for i in range(OWN)]
+OWN_FIELDS = ", ".join(f"{c} float" for c in OWN_COLUMNS)
 #: The end of a text, as a token.
 END = np.uint64(0x454E44)
 
@@ -58,7 +69,6 @@ class Units:
     unit: np.ndarray  # of each of them, or -1 where its ending decides
     tails: np.ndarray  # sorted endings that are units
     tail_unit: np.ndarray
-    share: np.ndarray  # log10 of each unit's total, against which a token's count is its share; 0 for single tokens
     frequency: np.ndarray  # of each unit
 
     def find(self, words: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +124,14 @@ class LogBilinear:
             square += 0.01 * (g * g - square)
             p -= RATE * (mean / (1 - 0.9 ** self.steps)) / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-7)
 
+    def groups(self) -> np.ndarray:
+        """A 1 for each unit's group as what precedes a token: its signs along the leading axes."""
+        rows = (self.parameters[0] @ self.parameters[1]).astype(np.float64)
+        rows -= self.noise @ rows
+        axes = np.linalg.eigh((rows * self.noise[:, None]).T @ rows)[1]
+        signs = rows @ axes[:, 1 - OWN.bit_length():] > 0
+        return np.eye(OWN, dtype=np.float32)[signs @ (1 << np.arange(signs.shape[1]))]
+
     def normalised(self) -> tuple[np.ndarray, np.ndarray]:
         """log10 of each unit's probability is ``near[a, w] + far[b, w]`` less the second result at (a, b)."""
         near, far = self.tables()
@@ -181,30 +199,96 @@ def _find_units(counts: DataFrame) -> Units:
     unit = np.where(single, np.arange(len(top)), -1)
     unit[words == END] = TOKENS - 1
     single |= words == END
-    alone = top[single].groupby("tail").agg(n=("n", "sum"), words=("n", "size"))
-    total = counts.groupBy("tail").agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-    whole = total.agg(F.sum("n").alias("n"), F.sum("words").alias("words")).first()
+    alone = top[single].groupby("tail").agg(n=("n", "sum"))
+    total = counts.groupBy("tail").agg(F.sum("n").alias("n"))
+    whole = total.agg(F.sum("n").alias("n")).first()
     tails = total.where("tail <> 0").orderBy(F.desc("n"), "tail").limit(ENDINGS).toPandas().set_index("tail").sort_index()
     shared = tails.sub(alone.reindex(tails.index, fill_value=0))
-    frequency, kinds = np.zeros(UNITS), np.zeros(UNITS)
+    frequency = np.zeros(UNITS)
     frequency[unit[single]] = n[single]
     ending = TOKENS + np.arange(len(tails))
-    frequency[ending], kinds[ending] = shared["n"], shared["words"]
+    frequency[ending] = shared["n"]
     frequency[-1] = (whole.n or 0) - frequency[:-1].sum()
-    kinds[-1] = (whole.words or 0) - single.sum() - kinds[:-1].sum()
-    share = np.where(np.arange(UNITS) < TOKENS, 0.0, np.log10(frequency + 0.5 * (kinds + 1)))
     order = np.argsort(words)
     # The last ending is none's, so that the list is never empty.
     return Units(words[order], n[order], unit[order], np.append(tails.index.to_numpy(np.int64), 1 << 24),
-                 np.append(ending, UNITS - 1), share, frequency + 0.5)
+                 np.append(ending, UNITS - 1), frequency + 0.5)
+
+
+def _sum_of(rows: DataFrame) -> np.ndarray | float:
+    """The sum of all arrays of ``rows`` (n, sums), most of it taken by tasks."""
+    rows = materialize(rows)
+    parts = rows.repartition(max(1, int(rows.count() ** 0.5))).mapInArrow(_summed, "n long, sums binary").collect()
+    return sum(np.frombuffer(p.sums) for p in parts)
+
+
+def _preceded(units: Units, groups: np.ndarray):
+    """Tokens of a batch with their endings, counts and sums of what precedes them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = units.find(np.array([END]), np.array([0]))[0][0]
+        for batch in batches:
+            parts = [text_tokens(t) for t in texts(batch)]
+            before = np.concatenate([_preceding(units.find(*p)[0], end)[0] for p in parts])
+            words, first, at, counts = np.unique(np.concatenate([w for w, _ in parts]), return_index=True, return_inverse=True,
+                                                 return_counts=True)
+            sums = [pa.array(np.bincount(at, d[before], len(words)).astype(np.float32)) for d in groups.T]
+            yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(np.concatenate([t for _, t in parts])[first]),
+                                   pa.array(counts.astype(np.int64)), *sums], names=["word", "tail", "n", *OWN_COLUMNS])
+    return run
+
+
+def _columns(units: Units, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit, count and the further columns of a batch of tokens."""
+    word, tail, n, *rest = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+    return units.find(word.view(np.uint64), tail)[0], n, np.stack(rest, 1)
+
+
+def _unit_sums(units: Units):
+    """For each unit the number of its tokens and the sum of what precedes them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unit, n, sums = _columns(units, batch)
+            found = np.stack([np.bincount(unit, c, UNITS) for c in (n, *sums.T)])
+            yield pa.record_batch([pa.array([len(n)]), pa.array([found.tobytes()], pa.binary())], names=["n", "sums"])
+    return run
+
+
+def _own_vectors(units: Units, means: np.ndarray):
+    """Each token's own vector, from the sums of what precedes it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unit, n, sums = _columns(units, batch)
+            usual = np.maximum(means[unit], 1e-9)
+            own = np.log((sums + PRIOR * usual) / ((n[:, None] + PRIOR) * usual))
+            own[(unit < TOKENS)[:, None] | (means[unit] == 0)] = 0
+            yield pa.record_batch([*batch.columns[:3], *(pa.array(c.astype(np.float32)) for c in own.T)],
+                                  names=["word", "tail", "n", *OWN_COLUMNS])
+    return run
+
+
+def _unit_totals(units: Units, groups: np.ndarray):
+    """For each preceding unit and unit, the weights of all tokens of the latter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, seen = np.zeros((UNITS, UNITS)), 0
+        for batch in batches:
+            unit, n, own = _columns(units, batch)
+            order = np.argsort(unit, kind="stable")
+            unit, n, own = unit[order], n[order], own[order]
+            starts = np.flatnonzero(np.append(True, unit[1:] != unit[:-1]))
+            weights = np.exp(groups @ own.T) * (n + 0.5).astype(np.float32)
+            total[:, unit[starts]] += np.add.reduceat(weights, starts, axis=1, dtype=np.float64)
+            seen += len(n)
+        if seen:
+            yield pa.record_batch([pa.array([seen]), pa.array([total.tobytes()], pa.binary())], names=["n", "sums"])
+    return run
 
 
-def _scored(units: Units, tables: np.ndarray, total: np.ndarray):
+def _scored(units: Units, tables: np.ndarray, total: np.ndarray, groups: np.ndarray, own_vectors: np.ndarray, share: np.ndarray):
     """Each text's sums over tokens with held counts, then one row for each other distinct token."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = units.find(np.array([END]), np.array([0]))[0][0]
         for batch in batches:
-            ids, keys, rows, words, times, sums = batch.column(0), [], [], [], [], []
+            ids, keys, rows, words, times, sums, ahead = batch.column(0), [], [], [], [], [], []
             for i, text in enumerate(texts(batch)):
                 token, tail = text_tokens(text)
                 found, count = units.find(token, tail)
@@ -212,9 +296,14 @@ def _scored(units: Units, tables: np.ndarray, total: np.ndarray):
                 log = tables[0][before, found] + tables[1][earlier, found] - total[before, earlier]
                 held = count >= 0
                 logs = np.log10(count[held] + 0.5)
-                model = log.sum(dtype=np.float64) - units.share[found].sum() + logs[found[held] >= TOKENS].sum()
+                at = np.minimum(np.searchsorted(units.words, token[held]), len(units.words) - 1)
+                turned = (groups[before[held]] * own_vectors[at]).sum(dtype=np.float64) / np.log(10)
+                model = log.sum(dtype=np.float64) - share[before, found].sum() + logs[found[held] >= TOKENS].sum() + turned
                 key = xxhash.xxh64_intdigest((text or "").encode("utf-8", "surrogatepass"))
-                other, n = np.unique(token[~held], return_counts=True)
+                other, place, n = np.unique(token[~held], return_inverse=True, return_counts=True)
+                ahead.append(np.zeros((1 + len(other), OWN), np.float32))
+                for k, d in enumerate(groups[before[~held]].T):
+                    ahead[-1][1:, k] = np.bincount(place, d, len(other))
                 own = mix(np.array([key ^ i], np.uint64))  # spreads these rows over the join; no token is called so
                 keys.append(np.full(1 + len(other), key, np.uint64))
                 rows.append(np.full(1 + len(other), i))
@@ -229,8 +318,9 @@ def _scored(units: Units, tables: np.ndarray, total: np.ndarray):
                 column[first] = values
             yield pa.record_batch([ids.take(pa.array(at)), pa.array(np.concatenate(keys).view(np.int64)),
                                    pa.array(np.concatenate(words).view(np.int64)), pa.array(np.concatenate(times)),
-                                   *map(pa.array, columns)],
-                                  names=["doc_id", "key", "word", "times", "n_tokens", "n_known", "base", "model"])
+                                   *map(pa.array, columns), *(pa.array(c.copy()) for c in np.concatenate(ahead).T)],
+                                  names=["doc_id", "key", "word", "times", "n_tokens", "n_known", "base", "model",
+                                         *(f"before_{c}" for c in OWN_COLUMNS)])
     return run
 
 
@@ -252,22 +342,36 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
         flat = sum(np.frombuffer(p.sums) for p in parts) / sum(p.n for p in parts)
         cuts = np.cumsum([p.size for p in model.parameters])[:-1]
         model.parameters = [x.reshape(p.shape).astype(np.float32) for x, p in zip(np.split(flat, cuts), model.parameters)]
+    groups = model.groups()
+    kinds = "word long, tail long, n long, " + OWN_FIELDS
+    preceded = materialize(training.select("text").mapInArrow(_preceded(units, groups), kinds).groupBy("word").agg(
+        F.min("tail").alias("tail"), F.sum("n").alias("n"), *[F.sum(c).cast("float").alias(c) for c in OWN_COLUMNS]))
+    sums = np.reshape(_sum_of(preceded.mapInArrow(_unit_sums(units), "n long, sums binary")) + np.zeros((1 + OWN) * UNITS), (1 + OWN, UNITS))
+    vectors = materialize(preceded.mapInArrow(_own_vectors(units, (sums[1:] / np.maximum(sums[0], 1)).T), kinds))
+    weights = _sum_of(vectors.mapInArrow(_unit_totals(units, groups), "n long, sums binary")) + np.zeros(UNITS * UNITS)
+    # Half a sighting is for tokens never met.
+    share = np.where(np.arange(UNITS) < TOKENS, 0.0, np.log10(weights.reshape(UNITS, UNITS) + 0.5)).astype(np.float32)
+    held = vectors.orderBy(F.desc("n"), "word").limit(HELD_COUNTS).select("word", *OWN_COLUMNS).toPandas()
+    own = np.zeros((len(units.words), OWN), np.float32)
+    if len(held):
+        own[np.searchsorted(units.words, held["word"].to_numpy(np.int64).view(np.uint64))] = held[OWN_COLUMNS].to_numpy(np.float32)
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _scored(units, *model.normalised()), "doc_id long, key long, word long, times long, n_tokens long, n_known long, "
-        "base double, model double")
+        _scored(units, *model.normalised(), groups, own, share), "doc_id long, key long, word long, times long, "
+        "n_tokens long, n_known long, base double, model double, " + ", ".join(f"before_{c} float" for c in OWN_COLUMNS))
+    turned = sum(F.col(f"before_{c}") * F.coalesce(c, F.lit(0.0)) for c in OWN_COLUMNS) / float(np.log(10))
     log = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)
     total = float(np.log10(size.tokens + 0.5 * (size.distinct + 1)))
     of_text = lambda column: F.max(F.when(F.col("times") == 0, F.col(column))).alias(column)
     copies = F.count_if(F.col("times") == 0)  # of rows that repeat both id and text
-    scored = (rows.join(counts.select("word", "n"), "word", "left")
+    scored = (rows.join(vectors.drop("tail"), "word", "left")
               .groupBy("doc_id", "key").agg(
                   of_text("n_tokens"), of_text("n_known"), of_text("base"), of_text("model"),
                   (F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)) / copies).cast("long").alias("also_known"),
-                  (F.sum(log) / copies).alias("joined")))
+                  (F.sum(log) / copies).alias("joined"), (F.sum(turned) / copies).alias("turned")))
     return scored.select("doc_id", "n_tokens", (F.col("n_known") + F.col("also_known")).alias("n_known"),
                          F.lit(size.tokens).cast("long").alias("train_tokens"),
                          (F.col("base") + F.col("joined") - F.col("n_tokens") * total).alias("base_score"),
-                         (F.col("model") + F.col("joined")).alias("score"))
+                         (F.col("model") + F.col("joined") + F.col("turned")).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
