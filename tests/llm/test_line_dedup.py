@@ -18,10 +18,22 @@ def _edits(a, b):
 
 
 def _expected(docs, least, edits):
-    """Places of lines that repeat an earlier one."""
-    lines = [(d, i, x) for d, t in sorted(docs) for i, x in enumerate((t or "").split("\n")) if x.strip()]
+    """Places of lines that repeat an earlier line that stays, each with the earliest such."""
     near = lambda x, y: x == y or min(len(x), len(y)) >= least and abs(len(x) - len(y)) <= edits and _edits(x, y) <= edits
-    return {(d, i) for k, (d, i, x) in enumerate(lines) if any(near(x, y) for _, _, y in lines[:k])}
+    kept, gone = [], set()
+    for d, t in sorted(docs):
+        for i, line in enumerate((t or "").split("\n")):
+            if line.strip():
+                of = next((place for place, old in kept if near(line, old)), None)
+                if of:
+                    gone.add((d, i, *of))
+                else:
+                    kept.append(((d, i), line))
+    return gone
+
+
+def _places(found):
+    return {(r.doc_id, r.line_no, r.kept_doc_id, r.kept_line_no) for r in found.collect()}
 
 
 def _edited(rng, line):
@@ -40,7 +52,7 @@ def test_repeated_lines_match_all_pairs(spark, edits):
         pool.append(line)
     docs = [(i, "\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 6)))) for i in range(70)] + [(70, None), (71, "")]
     got = ld.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), min_chars=5, edits=edits)
-    assert {(r.doc_id, r.line_no) for r in got.collect()} == _expected(docs, 5, edits)
+    assert _places(got) == _expected(docs, 5, edits)
 
 
 def test_many_lines_that_share_a_piece(spark):
@@ -48,7 +60,18 @@ def test_many_lines_that_share_a_piece(spark):
     rng = random.Random(4)
     docs = [(i, "ab" + "".join(rng.choice("abcdefghijkl") for _ in range(6))) for i in range(400)]
     got = ld.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), min_chars=5)
-    assert {(r.doc_id, r.line_no) for r in got.collect()} == _expected(docs, 5, 2)
+    assert _places(got) == _expected(docs, 5, 2)
+
+
+def test_a_chain_keeps_lines_far_from_what_stays(spark):
+    """Each line is two edits from the one before; every other one is far enough from the last kept."""
+    word = list("a line of which two letters change at a time")
+    docs = []
+    for i in range(9):
+        docs.append((i, "".join(word)))
+        word[2 * i], word[2 * i + 20] = "#", "#"
+    got = ld.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert _places(got) == {(i, 0, i - 1, 0) for i in range(1, 9, 2)} == _expected(docs, 20, 2)
 
 
 def test_short_lines_repeat_exactly_only(spark):

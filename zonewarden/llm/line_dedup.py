@@ -1,15 +1,17 @@
 """Remove lines that repeat an earlier line exactly or up to a few edits.
 
-An edit replaces, inserts or deletes a character.  ``MAX_EDITS`` edits touch
-at most as many pieces of a line, so of one piece more at least one is the same
-in both lines, moved by no more places than there are edits between it and the
-nearer end.  Lines that share such a piece form a block, and within a block
-each line is compared with all earlier ones.
+An edit replaces, inserts or deletes a character.  Of the beginning and the end of a line, one has at most half of the
+edits.  From both, all variants that lack one character are hashed; lines up to ``MAX_EDITS`` edits apart have such a
+variant in common, and lines that do are compared.  Where very many lines share one, as those of a template do, their
+variants are made of the whole line, less up to ``MAX_EDITS`` characters in every way, which only lines almost as near
+have in common.
 
-A block of very many lines would need too many comparisons.  Its lines are
-keyed again, by what is left of them after leaving out up to ``MAX_EDITS``
-characters in every way: lines so near have such a rest in common, and few
-others do.
+Before that, lines are left out that share no piece of text with another line.  ``MAX_EDITS`` edits touch at most as many
+pieces of a line, so of one piece more at least one is the same in two near lines, moved by no more places than there are
+edits between it and the nearer end.
+
+A line goes if it is near an earlier line that stays.  So of a chain of lines, each near the one before, those stay that
+are far from all kept before them, and every line that goes has a near one left.
 
 Lines are what stands between line feeds.  Order is by doc_id, then line
 number from 0.  Blank lines always stay.  Lines shorter than ``MIN_CHARS``,
@@ -28,8 +30,10 @@ from zonewarden.sources.tables import read_table
 
 #: Lines from this length on are also compared by edits.
 MIN_CHARS = 20
-#: Edits up to which a line repeats another.
+#: Edits up to which a line repeats another, three at most.
 MAX_EDITS = 2
+#: Characters at either end of a line of which variants are made; half of shorter lines.
+END = 32
 #: Lengths from one multiple of this to the next are cut into the same pieces.
 STEP = 16
 #: Lines that are compared with one another line in a row of the comparison, about.
@@ -59,65 +63,111 @@ def _shared_pieces(lines: DataFrame, edits: int, *columns: Column | str) -> Data
     return lines.select("*", F.explode(sizes).alias("size")).select(*columns, F.explode(F.array(*pieces)).alias("piece"))
 
 
+def _less_one(part: Column, size: Column, end: int) -> Column:
+    """Hashes of all variants of ``part``, ``size`` characters long, that lack one of them."""
+    cut = lambda i: F.xxhash64(F.lit(end), size, F.concat(F.substring(part, F.lit(1), i - 1), F.substring(part, i + 1, size)))
+    return F.when(size > 0, F.transform(F.sequence(F.lit(1), F.greatest(size, F.lit(1))), cut)).otherwise(F.array(F.xxhash64(F.lit(end))))
+
+
+def _variants(texts: DataFrame, edits: int) -> DataFrame:
+    """key, chars and hashed variants (piece) of both ends of each line; lines within ``edits`` have one in common."""
+    n = F.length("line")
+    # Both lines' ends are as long as the shorter line allows, which may be any of these.
+    sizes = F.array_distinct(F.array(*[F.greatest(F.least(F.floor((n - less) / 2), F.lit(END)), F.lit(0)).cast("int") for less in range(edits + 1)]))
+    ends = texts.select("key", n.alias("chars"), "line", F.explode(sizes).alias("size"))
+    ends = ends.select("key", "chars", "size", F.explode(F.array(
+        F.struct(F.lit(0).alias("end"), F.left("line", F.col("size")).alias("part")),
+        F.struct(F.lit(1).alias("end"), F.right("line", F.col("size")).alias("part")))).alias("of"))
+    return ends.select("key", "chars", F.explode(F.array_distinct(_less_one(F.col("of.part"), F.col("size"), F.col("of.end")))).alias("piece"))
+
+
 def _shortened(lines: DataFrame, edits: int) -> DataFrame:
-    """key and hashes (piece) of what is left of each line without up to ``edits`` characters, in every way."""
-    left = lines.select("key", "line", F.lit(1).alias("at"))
+    """key, chars and hashes (piece) of what is left of each line without up to ``edits`` characters, in every way."""
+    left = lines.select("key", F.length("line").alias("chars"), "line", F.lit(1).alias("at"))
     found = left
     for _ in range(edits):
         without = lambda i: F.struct(F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, F.length("line"))).alias("line"),
                                      i.alias("at"))
         left = (left.where(F.col("at") <= F.length("line"))
-                .select("key", F.explode(F.transform(F.sequence("at", F.length("line")), without)).alias("v")).select("key", "v.*"))
+                .select("key", "chars", F.explode(F.transform(F.sequence("at", F.length("line")), without)).alias("v")).select("key", "chars", "v.*"))
         found = found.union(left)
-    return found.select("key", F.xxhash64("line").alias("piece")).distinct()
+    return found.select("key", "chars", F.xxhash64("line").alias("piece")).distinct()
 
 
-def _earliest_near(texts: DataFrame, blocks: DataFrame, edits: int) -> DataFrame:
-    """For lines of ``blocks`` (key, piece, n: lines in the block) near an earlier one of their block: key, kept."""
+def _blocks(variants: DataFrame) -> DataFrame:
+    """Lines by shared variant: key, piece, n (lines that share it) and chars (of the longest); equal sets of lines once."""
+    lines = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("x"), F.bit_xor(F.hash("key")).alias("y"))
+    shared = variants.groupBy("piece").agg(lines.alias("own"), F.max("chars").alias("chars")).where("own.n > 1")
+    sets = shared.groupBy("own").agg(F.min("piece").alias("piece"), F.max("chars").alias("chars")).select("piece", "own.n", "chars")
+    return variants.select("key", "piece").join(sets, "piece")
+
+
+def _earliest_near(texts: DataFrame, blocks: DataFrame, edits: int, state: DataFrame | None = None) -> DataFrame:
+    """For lines that have an earlier near one in some block: key, and the place of the earliest such (kept).
+
+    With ``state`` (key, asks, held), only lines that ask are looked up, among those that are held.
+    """
     parts = F.ceil(F.col("n") / LIST).cast("int")
-    members = (blocks.join(texts, "key").withColumn("parts", parts).withColumn("part", F.pmod(F.hash("key"), F.col("parts"))))
+    members = blocks.join(texts, "key").withColumn("parts", parts).withColumn("part", F.pmod(F.hash("key"), F.col("parts")))
+    asking = held = members
+    if state is not None:
+        members = members.join(state, "key")
+        asking, held = members.where("asks"), members.where("held")
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    lists = (members.groupBy("piece", "parts", "part").agg(F.sort_array(F.collect_list(F.struct("first", F.col("line").alias("old")))).alias("olds"))
+    lists = (held.groupBy("piece", "parts", "part").agg(F.sort_array(F.collect_list(F.struct("first", F.col("line").alias("old")))).alias("olds"))
              .select("piece", F.col("part").alias("old_part"), "olds", every.alias("part")))
     near = lambda found, x: F.coalesce(found, F.when((x["first"] < F.col("first")) & (F.levenshtein("line", x["old"], edits) >= 0), x["first"]))
-    return (members.select("key", "first", "line", "piece", "part", every.alias("old_part")).join(lists, ["piece", "part", "old_part"])
-            .select("key", F.aggregate("olds", F.lit(None).cast(texts.schema["first"].dataType), near).alias("kept"))
-            .where(F.col("kept").isNotNull()))
+    found = (asking.select("key", "first", "line", "piece", "part", every.alias("old_part")).join(lists, ["piece", "part", "old_part"])
+             .select("key", F.aggregate("olds", F.lit(None).cast(texts.schema["first"].dataType), near).alias("kept")))
+    return found.where(F.col("kept").isNotNull()).groupBy("key").agg(F.min("kept").alias("kept"))
 
 
-def _near_pairs(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
-    """Lines that are up to ``edits`` edits from an earlier line: key, and the place of the earliest such (kept)."""
+def _near_kept(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
+    """Lines near an earlier line that stays: key, and the place of the earliest such (kept)."""
     pieces = _shared_pieces(lines, edits, F.col("key.a").alias("a"))
     common = pieces.groupBy("piece").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least <> most")
     some = pieces.join(common.select("piece"), "piece").select("a").distinct()
-    texts = materialize(lines.join(some, F.col("key.a") == F.col("a"), "left_semi").select("key", "line")
-                        .dropDuplicates(["key"])
-                        .join(firsts, "key").select("key", "line", "first"))
-
-    def sized(members: DataFrame) -> DataFrame:
-        return members.join(members.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1"), "piece")
-
-    blocks = materialize(sized(_shared_pieces(texts, edits, "key", F.length("line").alias("chars")).distinct()))
-    # A line has about chars ** edits rests, so from that many lines on they are the lesser work.
-    many = blocks.groupBy("piece").agg(F.max("chars").alias("chars"), F.max("n").alias("n")).where(F.col("n") > F.pow("chars", F.lit(edits)))
-    many = materialize(many.select("piece"))
-    near = _earliest_near(texts, blocks.join(many, "piece", "left_anti").select("key", "piece", "n"), edits)
-    if not many.isEmpty():
-        crowded = texts.join(blocks.join(many, "piece").select("key").distinct(), "key", "left_semi")
-        near = near.union(_earliest_near(texts, materialize(sized(_shortened(crowded, edits))).select("key", "piece", "n"), edits))
-    return near.groupBy("key").agg(F.min("kept").alias("kept"))
+    # Each line's text comes from its first place, so that a line that very many documents repeat is read once.
+    wanted = firsts.join(some, F.col("key.a") == F.col("a"), "left_semi").select("first", F.col("first.text_key"), F.col("first.line_no"))
+    texts = materialize(lines.join(wanted, ["text_key", "line_no"]).where(F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
+                        .select("key", "line", "first").dropDuplicates(["key"]))
+
+    blocks = materialize(_blocks(_variants(texts, edits)))
+    # A line has about chars ** edits variants as a whole, so from that many lines on they are the lesser work.
+    many = F.col("n") > F.pow("chars", F.lit(edits))
+    crowded = texts.join(blocks.where(many).select("key").distinct(), "key", "left_semi")
+    if not crowded.isEmpty():
+        blocks = materialize(blocks.where(~many).union(_blocks(_shortened(crowded, edits)).select(*blocks.columns)))
+
+    near = materialize(_earliest_near(texts, blocks, edits))
+    gone = near.join(texts, "key").select(F.col("first").alias("kept"))
+    done = near.join(gone, "kept", "left_anti").select("key", "kept")
+    # Of the others, the earliest near line goes itself.  Which of them stay is decided in turns, from the earliest on.
+    others = left = materialize(near.join(gone, "kept", "left_semi").select("key"))
+    stay = kept = texts.select("key").join(near, "key", "left_anti")
+    state = lambda asking, held: asking.select("key", F.lit(True).alias("asks"), F.lit(False).alias("held")).union(
+        held.select("key", F.lit(False), F.lit(True)))
+    while not left.isEmpty():
+        left = materialize(left.join(_earliest_near(texts, blocks, edits, state(left, kept)), "key", "left_anti"))
+        both = left.select("key", F.lit(True).alias("asks"), F.lit(True).alias("held"))
+        waiting = materialize(_earliest_near(texts, blocks, edits, both).select("key"))
+        kept, left = left.join(waiting, "key", "left_anti"), waiting
+        stay = stay.union(kept)
+        if left.isEmpty():
+            done = done.union(_earliest_near(texts, blocks, edits, state(others.join(stay, "key", "left_anti"), stay)))
+    return done
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, edits: int = MAX_EDITS) -> DataFrame:
     """Every line of ``docs`` (doc_id, text) that repeats an earlier one, exactly or, from ``min_chars`` on, up to ``edits``.
 
-    Returns doc_id, text_key (a hash of the text), line_no, kept_doc_id, kept_line_no and exact.  A line so near
-    an earlier line goes wherever it stands; otherwise its first occurrence stays.
+    Returns doc_id, text_key (a hash of the text), line_no, kept_doc_id, kept_line_no and exact.  The kept line stays
+    itself: the earliest near one of those that do, or the line's own first occurrence.
     """
     lines = _lines(docs.select("doc_id", "text"))
     place = F.struct("doc_id", "line_no", "text_key")
     firsts = materialize(lines.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")))
-    near = _near_pairs(lines.where(F.length("line") >= min_chars), firsts.drop("last"), edits)
+    near = _near_kept(lines.where(F.length("line") >= min_chars), firsts.drop("last"), edits)
     again = firsts.where(F.col("first") < F.col("last")).select("key", F.col("first"))
     goes = again.join(near, "key", "full").select("key", F.coalesce("kept", "first").alias("kept"), F.col("kept").isNull().alias("exact"))
     return (lines.select("doc_id", "text_key", "line_no", "key").join(goes, "key").where(F.col("kept") < place)

@@ -316,5 +316,6 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document how many of each kind the patterns find, a digest of those, and all spans as kind:start:end."""
     found = personal_data(read_table(spark, tables_dir, "documents"))
     base = F.filter("spans", lambda s: s["by_pattern"])
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["by_pattern"] & (s["kind"] == k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["by_pattern"] & (s["kind"] == kind))).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))

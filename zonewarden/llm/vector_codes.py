@@ -32,7 +32,7 @@ LARGEST = 1 << 21
 #: Vectors in a block, which has trees of its own.
 BLOCK = 4096
 #: Nodes of up to this many parts are not split further.
-LEAF = 12
+LEAF = 64
 #: Each level's nodes have at most this share of the radius above.
 SHRINK = 0.6
 
