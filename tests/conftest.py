@@ -1,9 +1,7 @@
 """Shared fixtures: one local Spark session and the folders of test tables.
 
 ``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01``, ``sf0.1``
-and ``odd`` (a small copy with nulls, repeated rows and repeated keys).  The
-session's checkpoint folder is set here only because a test session has none
-of its own; jobs read it from the session.
+and ``odd`` (a small copy with nulls, repeated rows and repeated keys).
 """
 
 from __future__ import annotations
@@ -14,15 +12,11 @@ import pytest
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     from zonewarden.session import build_session
 
     s = build_session("local[4]", 8, app_name="zonewarden-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        root = str(tmp_path_factory.mktemp("checkpoints"))
-        s.conf.set("spark.checkpoint.dir", root)
-        s.sparkContext.setCheckpointDir(os.path.join(root, "lineage"))
     yield s
 
 

@@ -51,26 +51,26 @@ def _conf(spark: SparkSession, key: str) -> str | None:
         return None
 
 
+# The folder of local sessions that have no ``spark.checkpoint.dir``, once one is needed.
+_local_root: str | None = None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, snapshots and stream progress.
 
-    Read from ``spark.checkpoint.dir``.  Only a local-mode session without that
-    setting gets a fresh temporary folder, which it then records in the setting
-    so that later calls in the same session agree.
+    Read from ``spark.checkpoint.dir``.  Only local-mode sessions without that
+    setting get a fresh temporary folder, the same one until the process ends.
     """
+    global _local_root
     root = _conf(spark, "spark.checkpoint.dir")
     if root:
         return root.rstrip("/")
     master = _conf(spark, "spark.master") or ""
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="zonewarden-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root
+    if _local_root is None:
+        _local_root = tempfile.mkdtemp(prefix="zonewarden-")
+    return _local_root
 
 
 def join_path(*parts: str) -> str:
