@@ -5,33 +5,20 @@ from __future__ import annotations
 import json
 
 from zonewarden.plans import workflows as wf
-from zonewarden.sources.catalog import load_catalog
-
-ADDR = "object_id string, device string, position long, name string, value string, type string, description string"
-PORT = "object_id string, device string, position long, name string, protocol string, port string, type string"
-GROUPS = (
-    "object_id string, device string, name string, type string, "
-    "objects array<struct<name: string, id: string, type: string>>, "
-    "literals array<struct<type: string, value: string, protocol: string, port: string>>"
-)
 
 
 def test_render_payloads(spark):
-    # Made-up catalog, zone list and planned rules.
-    catalog = load_catalog(
-        spark.createDataFrame([("a1", "fw1", 1, "h1", "10.0.0.1", "Host", None)], ADDR),
-        spark.createDataFrame([("p1", "fw1", 1, "https", "TCP", "443", "ProtocolPortObject")], PORT),
-        spark.createDataFrame([], GROUPS),
-    )
+    # Made-up references, zone list and planned rules.
+    known = spark.createDataFrame([
+        ("fw1", "address", "h1", "a1", "Host"), ("fw1", "address", "10.2.0.0_16", None, "Network"), ("fw1", "port", "https", "p1", "ProtocolPortObject"),
+        ("fw2", "address", "h1", "other", "Host")], "device string, kind string, name string, object_id string, type string")
     zones = spark.createDataFrame([("z1", "inside", "ROUTED"), ("z2", "dmz", "ROUTED")],
                                   "zone_id string, name string, type string")
     rules = spark.createDataFrame([
-        ("fw1", "AUTO_1", "allow", "web", ["inside"], ["dmz"], ["10.0.0.1", "10.2.0.0/16"], ["any"], ["TCP:443"]),
+        ("fw1", "AUTO_1", "allow", "web", ["inside"], ["dmz"], ["h1", "10.2.0.0_16"], ["any"], ["https"]),
     ], "device string, name string, action string, comment string, src_zones array<string>, "
-       "dst_zones array<string>, sources array<string>, destinations array<string>, ports array<string>")
-    new_addr = spark.createDataFrame([("fw1", "10.2.0.0/16", "10.2.0.0_16", "Network")],
-                                     "device string, value string, name string, type string")
-    out = wf.render_payloads(rules, catalog, zones, new_addr).collect()
+       "dst_zones array<string>, source_names array<string>, destination_names array<string>, port_names array<string>")
+    out = wf.render_payloads(rules, known, zones).collect()
     assert len(out) == 1
     doc = json.loads(out[0]["payload"])
     assert doc["name"] == "AUTO_1" and doc["action"] == "ALLOW" and doc["logEnd"] == "true"

@@ -10,7 +10,9 @@ from zonewarden import jobs
 from zonewarden.session import build_session, checkpoint_root
 spark = build_session("local[2]", 4)
 assert spark.conf.get("spark.checkpoint.dir", None) is None
-print("rows", jobs.plan_object_deletes(spark, sys.argv[1]).count() + jobs.plan_deploy(spark, sys.argv[1]).count())
+rules = jobs.plan_deploy(spark, sys.argv[1], default_comment="requested").where("item = 'rule'").collect()
+assert all(r.comment and max(map(len, (r.sources, r.destinations, r.ports))) < 50 for r in rules)
+print("rows", len(rules))
 assert checkpoint_root(spark) == checkpoint_root(spark)
 """
 

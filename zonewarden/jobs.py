@@ -90,6 +90,11 @@ def accepted(spark: SparkSession, d: str) -> DataFrame:
     return materialize(req.accepted_requests(req.ingest_requests(_raw_requests(spark, d), keep_parsed=True)))
 
 
+def _accepted_once(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted requests for a single later step, which needs no stored copy."""
+    return req.accepted_requests(req.ingest_requests(_raw_requests(spark, d), keep_parsed=True))
+
+
 def clean_requests(spark: SparkSession, d: str) -> DataFrame:
     """Request rows with a source, text cells canonicalised."""
     return req.clean_requests(_raw_requests(spark, d))
@@ -114,12 +119,12 @@ def split_protocols(spark: SparkSession, d: str, out: str | None = None) -> Data
 
 def qualify_ports(spark: SparkSession, d: str) -> DataFrame:
     """``PROTOCOL:port`` per accepted request."""
-    return staging.qualify_ports(accepted(spark, d)).select("row_id", F.col("port").alias("qualified"))
+    return staging.qualify_ports(_accepted_once(spark, d)).select("row_id", F.col("port").alias("qualified"))
 
 
 def tag_changes(spark: SparkSession, d: str) -> DataFrame:
     """``is_add`` per accepted request: 1 when the comment is exactly ``add``."""
-    return req.tag_changes(accepted(spark, d))
+    return req.tag_changes(_accepted_once(spark, d))
 
 
 # ---------------------------------------------------------------- routes and zones
@@ -268,7 +273,7 @@ def canonicalize_rules(spark: SparkSession, d: str) -> DataFrame:
 
 def fleet_from_frames(access_rules: DataFrame, address_objects: DataFrame, port_objects: DataFrame,
                       object_groups: DataFrame, cli_lines: DataFrame, zone_overrides: DataFrame,
-                      security_zones: DataFrame | None = None) -> wf.Fleet:
+                      security_zones: DataFrame | None = None, ptr_records: DataFrame | None = None) -> wf.Fleet:
     """A fleet bundle from exported frames, however they were read (tables, JSON, CSV)."""
     return wf.Fleet(
         catalog=cat.load_catalog(address_objects, port_objects, object_groups),
@@ -278,6 +283,8 @@ def fleet_from_frames(access_rules: DataFrame, address_objects: DataFrame, port_
         routes=_routes_from_dumps(cli_lines),
         overrides=zone_overrides,
         security_zones=security_zones,
+        address_objects=address_objects,
+        ptr_records=ptr_records,
     )
 
 
@@ -285,7 +292,7 @@ def fleet(spark: SparkSession, d: str) -> wf.Fleet:
     """All exported state of the fleet in ``d`` as one bundle."""
     return fleet_from_frames(*[read_table(spark, d, t) for t in (
         "access_rules", "address_objects", "port_objects", "object_groups", "cli_lines", "zone_overrides",
-        "security_zones",
+        "security_zones", "ptr_records",
     )])
 
 
@@ -555,7 +562,7 @@ def repair_service_names(spark: SparkSession, d: str) -> DataFrame:
 def expand_aliases(spark: SparkSession, d: str, alias: str = "any", values: tuple[str, ...] = tuple(PRIVATE_RANGES),
                    cols: tuple[str, ...] = ("source", "destination")) -> DataFrame:
     """Requests with the alias replaced by each of its values."""
-    return svc.expand_aliases(accepted(spark, d), alias, list(values), cols)
+    return svc.expand_aliases(_accepted_once(spark, d), alias, list(values), cols)
 
 
 def _deploy(spark: SparkSession, d: str, by_name: bool, **kw) -> dict[str, DataFrame]:
@@ -563,22 +570,49 @@ def _deploy(spark: SparkSession, d: str, by_name: bool, **kw) -> dict[str, DataF
                           by_name=by_name, **kw)
 
 
-def plan_deploy(spark: SparkSession, d: str, prefix: str = DEFAULT_RULE_PREFIX, action: str = "ALLOW") -> DataFrame:
+def plan_deploy(spark: SparkSession, d: str, prefix: str = DEFAULT_RULE_PREFIX, action: str = "ALLOW",
+                default_comment: str | None = None) -> DataFrame:
     """New objects, groups and named rules for the requested flows, with rejected and uncovered requests."""
-    return wf.plan_table(_deploy(spark, d, False, prefix=prefix, action=action))
+    return wf.plan_table(_deploy(spark, d, False, prefix=prefix, action=action, default_comment=default_comment))
 
 
 def plan_deploy_by_name(spark: SparkSession, d: str, prefix: str = DEFAULT_RULE_PREFIX,
-                        action: str = "ALLOW") -> DataFrame:
+                        action: str = "ALLOW", default_comment: str | None = None) -> DataFrame:
     """Like :func:`plan_deploy`, with rules per ``policy_name`` batch, all against one snapshot."""
-    return wf.plan_table(_deploy(spark, d, True, prefix=prefix, action=action))
+    return wf.plan_table(_deploy(spark, d, True, prefix=prefix, action=action, default_comment=default_comment))
 
 
 def render_payloads(spark: SparkSession, d: str, prefix: str = DEFAULT_RULE_PREFIX) -> DataFrame:
     """JSON rule documents for the planned rules."""
     plan = _deploy(spark, d, False, prefix=prefix)
-    return wf.render_payloads(plan["rules"], load_catalog(spark, d), read_table(spark, d, "security_zones"),
-                              plan["new_addresses"], plan["new_ports"])
+    return wf.render_payloads(plan["rules"], plan["references"], read_table(spark, d, "security_zones"))
+
+
+# Defaults of the jobs that stage rules for review.
+DEFAULT_STAGED_PREFIX = "PLAN"
+DEFAULT_STAGED_COMMENT = "new stuff"
+
+
+def _staged(spark: SparkSession, plan: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Staged rules, written with all that belongs to them to ``folder`` as CSV reports, and read back as a table."""
+    rules = materialize(plan["rules"].select(
+        "device", "src_zones", "dst_zones", "name", "source_names", "destination_names", "port_names", "comment"))
+    reports = {"rules": rules, "uncovered": plan["checked"].where(~F.col("covered")),
+               **{name: plan[name] for name in ("rejects", "new_addresses", "new_ports", "new_groups")}}
+    for name, rows in reports.items():
+        rep.write_report(rows, join_path(folder, name))
+    return rules
+
+
+def stage_rules(spark: SparkSession, d: str, prefix: str = DEFAULT_STAGED_PREFIX, default_comment: str = DEFAULT_STAGED_COMMENT,
+                min_size: int = objects.DEFAULT_MIN_GROUP, out: str | None = None) -> DataFrame:
+    """Proposed rules ready to deploy: members named by existing or new objects, long lists by one group each.
+
+    Writes the CSV reports ``rules``, ``new_addresses``, ``new_ports``, ``new_groups``, ``rejects`` and ``uncovered``
+    (requests that neither current nor staged rules cover) to ``out``.
+    """
+    plan = wf.stage_rules(_raw_requests(spark, d), fleet(spark, d), prefix, default_comment, min_size)
+    return _staged(spark, plan, _report_dir(spark, d, "stage_rules", out))
 
 
 # ---------------------------------------------------------------- events
@@ -625,6 +659,21 @@ def requests_from_reports(spark: SparkSession, d: str, rule_name: str = DEFAULT_
     return rows
 
 
+def plan_from_reports(spark: SparkSession, d: str, rule_name: str = DEFAULT_EVENT_RULE, comment: str = DEFAULT_STAGED_COMMENT,
+                      titles: dict[str, str] | None = None, prefix: str = DEFAULT_STAGED_PREFIX,
+                      min_size: int = objects.DEFAULT_MIN_GROUP, out: str | None = None) -> DataFrame:
+    """Deployable rules, as of :func:`stage_rules`, that would admit the traffic that saved reports list for ``rule_name``.
+
+    Requests are numbered by report and row.  Besides the reports of :func:`stage_rules`, ``unusable`` goes to ``out``.
+    """
+    folder = _report_dir(spark, d, "plan_from_reports", out)
+    rows, unusable = event_files.requests_from_reports(read_table(spark, d, "event_reports"), rule_name, comment, titles)
+    rep.write_report(unusable, join_path(folder, "unusable"))
+    f = fleet(spark, d)
+    f.overrides = f.overrides.limit(0)
+    return _staged(spark, wf.stage_rules(event_files.numbered(rows), f, prefix, comment, min_size), folder)
+
+
 def _event_schema(spark: SparkSession, d: str):
     return read_table(spark, d, "conn_events").schema
 

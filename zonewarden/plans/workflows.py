@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewarden.operators import cleanup, coverage, export, objects, resolve, staging, zones
+from zonewarden.operators import cleanup, coverage, export, naming, objects, resolve, staging, zones
 from zonewarden.sources import events as ev
 from zonewarden.sources import requests as req
 from zonewarden.sources import services as svc
@@ -30,8 +30,9 @@ class Fleet:
     """Exported state of a fleet, as DataFrames.
 
     ``flat`` is :func:`~zonewarden.sources.rules.flatten_rules` output; the
-    others are the catalog, group leaves, routes, zone overrides (raw) and the
-    security-zone list.
+    others are the catalog, group leaves, routes, zone overrides (raw), the
+    security-zone list, and the address objects and reverse-DNS answers as
+    exported, which name new host objects.
     """
 
     catalog: DataFrame
@@ -41,6 +42,8 @@ class Fleet:
     routes: DataFrame
     overrides: DataFrame
     security_zones: DataFrame | None = None
+    address_objects: DataFrame | None = None
+    ptr_records: DataFrame | None = None
     _resolved: DataFrame | None = field(default=None, repr=False)
     _canonical: DataFrame | None = field(default=None, repr=False)
 
@@ -90,7 +93,7 @@ def checkup(raw_requests: DataFrame, fleet: Fleet, strict: bool = True,
     request), ``summary`` (per device counts and verdict), ``checked`` and
     ``rejects``.  Nothing is created: a checkup only reads.
     """
-    ingested = req.ingest_requests(raw_requests, keep_parsed=True)
+    ingested = materialize(req.ingest_requests(raw_requests, keep_parsed=True))
     accepted = req.accepted_requests(ingested)
     ov = zones.override_zones(fleet.overrides, raw_requests)
     zoned = materialize(zones.drop_same_zone(zones.assign_zones(accepted, fleet.routes, ov, last_resort)))
@@ -117,8 +120,63 @@ def _apply_renames(accepted: DataFrame, renames: DataFrame) -> DataFrame:
     ).drop("_new_service")
 
 
+def _named(rules: DataFrame, proposed: DataFrame, accepted: DataFrame, matched: DataFrame, fleet: Fleet, prefix: str,
+           min_size: int) -> dict[str, DataFrame]:
+    """``rules`` with object and group names, what has to be created for them, and all that they may refer to.
+
+    Groups are planned for the long lists of all that was ``proposed``, of which ``rules`` are those still to be added.
+    """
+    groups_by_value = objects.group_values(fleet.object_groups, fleet.catalog, fleet.group_leaves)
+    reused = materialize(objects.reuse_groups(proposed, groups_by_value, min_size))
+    new_groups = materialize(objects.new_groups(reused, fleet.catalog, prefix))
+    new_ports = materialize(objects.new_port_objects(accepted, matched, fleet.catalog))
+    hosts = objects.name_hosts(accepted, fleet.address_objects, fleet.ptr_records)
+    names = materialize(naming.member_names(accepted, new_ports, hosts, fleet.catalog))
+    groups = materialize(naming.list_groups(reused, new_groups, fleet.catalog))
+    return {
+        "rules": naming.name_members(rules, names, groups, min_size),
+        "references": naming.references(names, groups),
+        "new_addresses": names.where((F.col("kind") == ADDRESS) & F.col("object_id").isNull()).select(
+            "device", "value", "name", "type").join(fleet.catalog.where(F.col("kind") == ADDRESS), ["device", "name"], "left_anti"),
+        "new_ports": new_ports, "new_groups": new_groups,
+    }
+
+
+def _covered(crossing: DataFrame, rules: DataFrame, fleet: Fleet) -> dict[str, DataFrame]:
+    """Whether current and planned rules together cover each request that crosses zones."""
+    planned = rules.select(
+        "device", (-F.col("n")).cast("long").alias("position"), "src_zones", "dst_zones",
+        F.col("sources").alias("src"), F.col("destinations").alias("dst"), F.col("ports").alias("port_keys"),
+    )
+    requests = _request_frame(zones.trim_shared_zones(crossing), None, True)
+    checked = materialize(coverage.check_requests(requests, _rule_frame(fleet.resolved(), True).unionByName(planned)))
+    return {"checked": checked, "summary": coverage.coverage_summary(checked)}
+
+
+def stage_rules(raw_requests: DataFrame, fleet: Fleet, prefix: str = "PLAN", default_comment: str = "new stuff",
+                min_size: int = objects.DEFAULT_MIN_GROUP, action: str = "ALLOW",
+                last_resort: str = zones.DEFAULT_LAST_RESORT) -> dict[str, DataFrame]:
+    """One deployable rule per zone pair of the requested flows, unless a current rule with ``action`` states it.
+
+    Returns ``rules``, whose members are named by existing or new objects and
+    groups; those ``new_addresses``, ``new_ports`` and ``new_groups``; ``rejects``; and ``checked``, whether current
+    and staged rules cover each request.
+    """
+    ingested = materialize(req.ingest_requests(raw_requests, keep_parsed=True))
+    accepted = req.accepted_requests(ingested)
+    matched = materialize(objects.match_objects(accepted, fleet.catalog))
+    ov = zones.override_zones(fleet.overrides, raw_requests)
+    zoned = materialize(zones.drop_same_zone(zones.assign_zones(accepted, fleet.routes, ov, last_resort)))
+    crossing = zoned.where(~F.col("dropped"))
+    flows = staging.distinct_flows(staging.qualify_ports(crossing))
+    proposed = materialize(staging.number_rules(staging.aggregate_by_zone(flows, default_comment), prefix))
+    kept = materialize(staging.drop_existing_rules(proposed, fleet.canonical(), action))
+    out = _named(kept, proposed, accepted, matched, fleet, prefix, min_size)
+    return out | _covered(crossing, kept, fleet) | {"rejects": ingested.where(F.col("status") == "rejected")}
+
+
 def plan_deploy(raw_requests: DataFrame, fleet: Fleet, fixes: DataFrame | None = None, action: str = "ALLOW",
-                prefix: str = "AUTO", default_comment: str | None = None, strict: bool = True,
+                prefix: str = "AUTO", default_comment: str | None = None,
                 last_resort: str = zones.DEFAULT_LAST_RESORT, min_group: int = objects.DEFAULT_MIN_GROUP,
                 by_name: bool = False) -> dict[str, DataFrame]:
     """New objects, groups and named rules for requested flows, with checks.
@@ -129,22 +187,19 @@ def plan_deploy(raw_requests: DataFrame, fleet: Fleet, fixes: DataFrame | None =
     flows and aggregate one rule per zone pair (per ``policy_name`` batch too
     with ``by_name``), with requests for any port in a rule of their own, since a
     wildcard port covers no specific one; drop proposals an existing rule with ``action``
-    already states; reduce lists holding ``any``; reuse or plan groups for long
-    lists; name the rules; and check that every accepted request is covered by
-    the current rules plus the planned ones.
+    already states; reduce lists holding ``any``; name the rules and their members,
+    with one group for each long list; and check that every accepted request is
+    covered by the current rules plus the planned ones.
     """
-    ingested = req.ingest_requests(raw_requests, keep_parsed=True)
+    ingested = materialize(req.ingest_requests(raw_requests, keep_parsed=True))
     accepted = req.accepted_requests(ingested)
     conflicts = svc.service_conflicts(accepted)
     out: dict[str, DataFrame] = {"rejects": ingested.where(F.col("status") == "rejected"), "conflicts": conflicts}
     if fixes is not None:
         renames = svc.repair_service_names(accepted, conflicts, svc.read_service_fixes(fixes), fleet.catalog)
-        accepted = _apply_renames(accepted, renames)
+        accepted = materialize(_apply_renames(accepted, renames))
         out["renames"] = renames
-    accepted = materialize(accepted)
-    matched = objects.match_objects(accepted, fleet.catalog)
-    out["new_addresses"] = objects.new_address_objects(accepted, matched, fleet.catalog)
-    out["new_ports"] = objects.new_port_objects(accepted, matched, fleet.catalog)
+    matched = materialize(objects.match_objects(accepted, fleet.catalog))
     ov = zones.override_zones(fleet.overrides, raw_requests)
     zoned = materialize(zones.drop_same_zone(zones.assign_zones(accepted, fleet.routes, ov, last_resort)))
     out["dropped"] = zoned.where(F.col("dropped")).select("row_id", "device", "src_zones", "dst_zones")
@@ -153,31 +208,15 @@ def plan_deploy(raw_requests: DataFrame, fleet: Fleet, fixes: DataFrame | None =
     keys = ("device", "policy_name", "src_zones", "dst_zones") if by_name else ("device", "src_zones", "dst_zones")
     flows = flows.withColumn("any_port", F.col("port") == "any")
     proposed = staging.aggregate_by_zone(flows, default_comment, keys=(*keys, "any_port")).drop("any_port")
-    resolved = fleet.resolved()
-    kept = staging.drop_existing_rules(proposed, fleet.canonical(), action)
-    kept = materialize(staging.absorb_wildcards(kept))
-    groups_by_value = objects.group_values(fleet.object_groups, fleet.catalog, fleet.group_leaves)
-    reused = objects.reuse_groups(kept, groups_by_value, min_group)
-    out["reused_groups"] = reused.where(F.col("group_name").isNotNull())
-    out["new_groups"] = objects.new_groups(reused, fleet.catalog, prefix)
+    kept = staging.absorb_wildcards(staging.drop_existing_rules(proposed, fleet.canonical(), action))
     if by_name:
-        named = staging.number_rules(kept, prefix, by=("device", "policy_name"))
-        named = named.withColumn(
-            "name", F.concat(F.coalesce("policy_name", F.lit(prefix)), F.lit("_"), F.col("n").cast("string"))
-        )
+        batch = F.coalesce("policy_name", F.lit(prefix))
+        named = staging.number_rules(kept.withColumn("batch", batch), prefix, by=("device", "batch")).withColumn(
+            "name", F.concat_ws("_", "batch", F.col("n").cast("string"))).drop("batch")
     else:
         named = staging.number_rules(kept, prefix)
-    out["rules"] = named.withColumn("action", F.lit(action.upper()))
-    planned = named.select(
-        "device", (-F.col("n")).cast("long").alias("position"), "src_zones", "dst_zones",
-        F.col("sources").alias("src"), F.col("destinations").alias("dst"), F.col("ports"),
-    )
-    rules_now = _rule_frame(resolved, True).unionByName(planned.withColumnRenamed("ports", "port_keys"))
-    requests = _request_frame(zones.trim_shared_zones(crossing), matched, True)
-    checked = materialize(coverage.check_requests(requests, rules_now))
-    out["checked"] = checked
-    out["summary"] = coverage.coverage_summary(checked)
-    return out
+    named = materialize(named.withColumn("action", F.lit(action.upper())))
+    return out | _named(named, named, accepted, matched, fleet, prefix, min_group) | _covered(crossing, named, fleet)
 
 
 def plan_table(plan: dict[str, DataFrame]) -> DataFrame:
@@ -191,8 +230,8 @@ def plan_table(plan: dict[str, DataFrame]) -> DataFrame:
     """
     item = lambda name: F.lit(name).alias("item")
     parts = [
-        plan["rules"].select(item("rule"), "device", "name", "action", "src_zones", "dst_zones", "sources",
-                             "destinations", "ports", "comment"),
+        plan["rules"].select(item("rule"), "device", "name", "action", "src_zones", "dst_zones",
+                             *[F.col(names).alias(values) for values, (names, _) in naming.NAMED.items()], "comment"),
         plan["new_addresses"].select(item("address"), "device", "name", F.array("value").alias("members")),
         plan["new_ports"].select(item("port"), "device", "name",
                                  F.array(staging.qualify(F.col("protocol"), F.col("port"))).alias("members")),
@@ -203,58 +242,28 @@ def plan_table(plan: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def render_payloads(rules: DataFrame, catalog: DataFrame, security_zones: DataFrame,
-                    new_addresses: DataFrame | None = None, new_ports: DataFrame | None = None) -> DataFrame:
+def render_payloads(rules: DataFrame, references: DataFrame, security_zones: DataFrame) -> DataFrame:
     """One JSON rule document per planned rule, names resolved to object references.
 
     Zones, addresses and ports become ``{name, id, type}`` references: zones
-    from the zone list, addresses and ports from the catalog or the planned
-    new objects (whose ``id`` is not yet known).  An address reference is a
-    ``Network`` when its value has ``/``, else a ``Host``.  Wildcard blocks are
-    omitted.  ``logBegin`` is set for DENY rules and ``logEnd`` for ALLOW.
+    from the zone list, the others from ``references``, where what is still to
+    be created has no ``id``.  Wildcard blocks are omitted.  ``logBegin`` is set
+    for DENY rules and ``logEnd`` for ALLOW.
     """
-    addr = catalog.where(F.col("kind") == ADDRESS).groupBy("device", "value").agg(
-        F.max_by(F.struct("name", "object_id"), "position").alias("o")
-    ).select("device", "value", F.col("o.name").alias("ref_name"), F.col("o.object_id").alias("ref_id"))
-    if new_addresses is not None:
-        addr = addr.unionByName(new_addresses.select(
-            "device", "value", F.col("name").alias("ref_name"), F.lit(None).cast("string").alias("ref_id")
-        )).groupBy("device", "value").agg(F.first("ref_name").alias("ref_name"), F.first("ref_id").alias("ref_id"))
-    ports = catalog.where(F.col("kind") == PORT).select(
-        "device", F.concat_ws(":", "protocol", "value").alias("value"), "position", "name", "object_id"
-    ).groupBy("device", "value").agg(F.max_by(F.struct("name", "object_id"), "position").alias("o")).select(
-        "device", "value", F.col("o.name").alias("ref_name"), F.col("o.object_id").alias("ref_id")
-    )
-    if new_ports is not None:
-        ports = ports.unionByName(new_ports.select(
-            "device", F.concat_ws(":", "protocol", "port").alias("value"), F.col("name").alias("ref_name"),
-            F.lit(None).cast("string").alias("ref_id"),
-        )).groupBy("device", "value").agg(F.first("ref_name").alias("ref_name"), F.first("ref_id").alias("ref_id"))
-    zone_refs = security_zones.select(F.col("name").alias("value"), F.col("zone_id").alias("ref_id"))
+    zone_refs = security_zones.select(F.lit("zone").alias("kind"), F.col("name").alias("member"), F.col("zone_id").alias("object_id"),
+                                      F.lit("SecurityZone").alias("type"))
     dims = (
         ("sourceZones", "src_zones", "zone"), ("destinationZones", "dst_zones", "zone"),
-        ("sourceNetworks", "sources", "address"), ("destinationNetworks", "destinations", "address"),
-        ("destinationPorts", "ports", "port"),
+        ("sourceNetworks", "source_names", ADDRESS), ("destinationNetworks", "destination_names", ADDRESS),
+        ("destinationPorts", "port_names", PORT),
     )
-    blocks = None
-    for block, col, kind in dims:
-        x = rules.select("device", "name", F.lit(block).alias("block"), F.explode(col).alias("value")).where(
-            F.col("value") != "any"
-        )
-        if kind == "zone":
-            x = x.join(zone_refs, "value", "left").withColumns({
-                "ref_name": F.col("value"), "ref_type": F.lit("SecurityZone"),
-            })
-        elif kind == "address":
-            x = x.join(addr, ["device", "value"], "left").withColumn(
-                "ref_type", F.when(F.col("value").contains("/"), F.lit("Network")).otherwise(F.lit("Host"))
-            )
-        else:
-            x = x.join(ports, ["device", "value"], "left").withColumn("ref_type", F.lit("ProtocolPortObject"))
-        x = x.select("device", "name", "block", F.struct(
-            F.coalesce("ref_name", "value").alias("name"), F.col("ref_id").alias("id"), F.col("ref_type").alias("type")
-        ).alias("ref"))
-        blocks = x if blocks is None else blocks.unionByName(x)
+    members = reduce(DataFrame.unionByName, (
+        rules.select("device", "name", F.lit(block).alias("block"), F.lit(kind).alias("kind"), F.explode(col).alias("member"))
+        for block, col, kind in dims)).where(F.col("member") != "any")
+    objs = references.withColumnRenamed("name", "member")
+    blocks = members.where(F.col("kind") == "zone").join(zone_refs, ["kind", "member"], "left").withColumn(
+        "type", F.lit("SecurityZone")).unionByName(members.where(F.col("kind") != "zone").join(objs, ["device", "kind", "member"], "left"))
+    blocks = blocks.select("device", "name", "block", F.struct(F.col("member").alias("name"), F.col("object_id").alias("id"), "type").alias("ref"))
     per = blocks.groupBy("device", "name").pivot("block", [d[0] for d in dims]).agg(
         F.array_sort(F.collect_set("ref"))
     )

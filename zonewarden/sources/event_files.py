@@ -11,7 +11,7 @@ import csv
 import io
 from html.parser import HTMLParser
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewarden.functions.text import strip_ws
@@ -112,3 +112,17 @@ def requests_from_reports(reports: DataFrame, rule_name: str, comment: str | Non
         F.lit(comment).cast("string").alias("comments"),
     )
     return found, unusable
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Request rows of reports in the request-sheet layout, ``row_id`` counting from 1 by report, then row.
+
+    Each report's numbers start after the rows of the reports before it, so only one count
+    per report is ever sorted in one place.
+    """
+    rank = F.row_number().over(Window.partitionBy("report_id").orderBy("row_no"))
+    counts = rows.groupBy("report_id").agg(F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("report_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return rows.withColumn("rank", rank).join(counts.select("report_id", before.alias("before")), "report_id").select(
+        (F.col("before") + F.col("rank")).cast("long").alias("row_id"), "device", "source", "destination", "service", "port_range_low",
+        "port_range_high", "protocol", "comments", F.lit(None).cast("string").alias("policy_name"))
