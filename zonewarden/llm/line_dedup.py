@@ -33,7 +33,7 @@ MIN_CHARS = 20
 #: Edits up to which a line repeats another, three at most.
 MAX_EDITS = 2
 #: Characters at either end of a line of which variants are made; half of shorter lines.
-END = 32
+END = 16
 #: Lengths from one multiple of this to the next are cut into the same pieces.
 STEP = 16
 #: Lines that are compared with one another line in a row of the comparison, about.
