@@ -32,8 +32,8 @@ def test_explode_rules_product(spark):
     assert bounds["TCP:x"][1:] == (None, None)
 
 
-def test_filter_flows_by_network(spark):
-    flows = export.explode_rules(spark.createDataFrame(RULES, SCHEMA))
+def test_only_flows_across_the_boundary_are_built(spark):
+    rules = spark.createDataFrame(RULES, SCHEMA)
     nets = ["10.0.0.0/8"]
     inside_net = ipaddress.ip_network(nets[0])
 
@@ -43,12 +43,12 @@ def test_filter_flows_by_network(spark):
         except (ValueError, TypeError):
             return False
 
-    rows = flows.collect()
+    rows = export.explode_rules(rules).collect()
     for side, keep in (
         (None, lambda s, d: inside(s) != inside(d)),
         ("src", lambda s, d: inside(s) and not inside(d)),
         ("dst", lambda s, d: inside(d) and not inside(s)),
     ):
-        got = sorted((r["src"], r["dst"], r["port"]) for r in export.filter_flows_by_network(flows, nets, side).collect())
+        got = sorted((r["src"], r["dst"], r["port"]) for r in export.explode_rules(export.crossing_rules(rules, nets, side)).collect())
         want = sorted((r["src"], r["dst"], r["port"]) for r in rows if keep(r["src"], r["dst"]))
         assert got == want, side

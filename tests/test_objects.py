@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from zonewarden.operators import objects
+from zonewarden.operators import cleanup, objects
 from zonewarden.sources.catalog import load_catalog
 
 ADDR = "object_id string, device string, position long, name string, value string, type string, description string"
@@ -57,6 +57,24 @@ def test_plan_object_deletes_frees_members_of_deleted_groups(spark):
                    ("SEC_NetGroup_2", 1), ("SEC_h1_group", 2), ("SEC_h2_group", 2)}
 
 
+def test_unused_groups_that_hold_each_other_are_deleted(spark):
+    # Made-up groups: a and b hold each other, c and d too, but a rule names c.
+    pairs = [("a", "b"), ("b", "a"), ("c", "d"), ("d", "c"), ("e", "e")]
+    groups = spark.createDataFrame([(f"g{n}", "fw1", f"SEC_{n}_group", "NetworkGroup", [(f"SEC_{m}_group", f"g{m}", "NetworkGroup")], None)
+                                    for n, m in pairs], GROUPS)
+    none = spark.createDataFrame([], ADDR), spark.createDataFrame([], PORT)
+    flat = spark.createDataFrame([("fw1", ["any"], ["SEC_c_group"], ["any"])], FLAT)
+    got = {r["name"] for r in objects.plan_object_deletes(load_catalog(*none, groups), flat, groups, "SEC").collect()}
+    assert got == {"SEC_a_group", "SEC_b_group", "SEC_e_group"}
+
+
+def test_merged_rules_get_names_of_their_own(spark):
+    names = ["r", "r", "r_1", "s", "r_3", "r", "t_1", "t_1"]
+    rules = spark.createDataFrame([("fw1", i, n) for i, n in enumerate(names)], "device string, position long, policy_name string")
+    got = {r["position"]: r["new_name"] for r in cleanup.unique_names(rules).collect()}
+    assert [got[i] for i in range(len(names))] == ["r_2", "r_4", "r_1", "s", "r_3", "r_5", "t_1_1", "t_1_2"]
+
+
 def test_rename_groups_takes_free_numbers(spark):
     cat, _ = _catalog(spark)
     got = {r["old_name"]: r["new_name"] for r in objects.rename_groups(cat, "SEC").collect()}

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewarden.operators import changes, cleanup, export, objects, resolve, shadowing, staging, zones
+from zonewarden.operators import changes, cleanup, export, objects, resolve, shadowing, staging, traffic, zones
 from zonewarden.plans import workflows as wf
 from zonewarden.session import checkpoint_root, join_path, materialize
 from zonewarden.sources import catalog as cat
@@ -325,9 +325,8 @@ def explode_rules(spark: SparkSession, d: str) -> DataFrame:
 def filter_flows_by_network(spark: SparkSession, d: str, nets: tuple[str, ...] = ("10.0.0.0/8",),
                             side: str | None = None) -> DataFrame:
     """Exported flows crossing the boundary of ``nets``."""
-    return export.filter_flows_by_network(explode_rules(spark, d), list(nets), side).select(
-        "device", "position", "src", "dst", "port"
-    )
+    rules = fleet(spark, d).resolved().withColumnRenamed("policy_name", "name")
+    return export.explode_rules(export.crossing_rules(rules, list(nets), side)).select("device", "position", "src", "dst", "port")
 
 
 def name_ports(spark: SparkSession, d: str) -> DataFrame:
@@ -421,10 +420,15 @@ def shadowed_rules(spark: SparkSession, d: str) -> DataFrame:
     return shadowing.shadowed_rules(materialize(_canonical_policies(spark, d, "access_rules")[0]))
 
 
-def canonical_fingerprints(spark: SparkSession, d: str) -> DataFrame:
-    """Canonical rules with their fingerprints."""
-    c = _canonical_with_meta(fleet(spark, d))
-    return c.join(cleanup.fingerprint_rules(c), ["device", "position"])
+def member_usage(spark: SparkSession, d: str) -> DataFrame:
+    """How many logged events each address and port of each rule admitted, so that rules can be narrowed."""
+    return traffic.member_usage(_typed_events(spark, d), materialize(_canonical_policies(spark, d, "access_rules")[0]))
+
+
+def replay_events(spark: SparkSession, d: str, last_resort: str = DEFAULT_LAST_RESORT) -> DataFrame:
+    """The rules that decide each logged event in the current and in the planned policy, and whether the outcome changes."""
+    policies = _canonical_policies(spark, d, "access_rules", "candidate_rules")
+    return traffic.replay_events(_typed_events(spark, d), materialize(routes(spark, d)), *policies, last_resort)
 
 
 def fingerprint_rules(spark: SparkSession, d: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewarden.functions.text import clean_cell
+from zonewarden.operators.objects import free_numbers
 
 VALUE_DIMS = ("src", "dst", "ports")
 ZONE_DIMS = ("src_zones", "dst_zones")
@@ -242,6 +243,23 @@ def suffix_duplicate_names(flat: DataFrame) -> DataFrame:
     )
 
 
+def unique_names(rules: DataFrame) -> DataFrame:
+    """``device, position, new_name``: a name for each rule that no other rule of its device has.
+
+    Holders of a repeated name get ``_n``, by position, with the smallest numbers
+    that give no name already there.
+    """
+    key = ["device", "policy_name"]
+    counted = rules.withColumn("rank", F.row_number().over(Window.partitionBy(*key).orderBy("position")))
+    repeated = rules.groupBy(*key).count().where("count > 1").select(*key)
+    ends = rules.select("device", F.regexp_extract("policy_name", r"^(.*)_([0-9]+)$", 1).alias("policy_name"),
+                        F.regexp_extract("policy_name", r"^(.*)_([0-9]+)$", 2).try_cast("int").alias("n")).where("n IS NOT NULL").distinct()
+    numbered = free_numbers(counted.join(repeated, key, "left_semi"), ends.join(repeated, key, "left_semi"), key)
+    names = numbered.select("device", "position", F.concat_ws("_", "policy_name", F.col("n").cast("string")).alias("numbered"))
+    return rules.join(names, ["device", "position"], "left").select(
+        "device", "position", F.coalesce("numbered", "policy_name").alias("new_name"))
+
+
 def _encode_array(c: Column) -> Column:
     enc = F.transform(c, lambda x: F.concat(F.length(x).cast("string"), F.lit(":"), x))
     return F.concat(F.size(c).cast("string"), F.lit("["), F.array_join(enc, ""), F.lit("]"))

@@ -81,29 +81,25 @@ def parse_networks(nets: list[str]) -> list[tuple[int, int]]:
     return out
 
 
-def filter_flows_by_network(flows: DataFrame, nets: list[str], side: str | None = None) -> DataFrame:
-    """Flows that cross the boundary of the listed networks.
+def crossing_rules(rules: DataFrame, nets: list[str], side: str | None = None) -> DataFrame:
+    """``rules`` with only the members between which traffic crosses the boundary of the listed networks.
 
     An address is inside when it is an IPv4 host or network whose whole block
     lies within a listed network; ``any``, ranges, names and IPv6 never are.
-    ``src``: source inside and destination not; ``dst``: the reverse;
-    otherwise exactly one end inside.  The network list is an argument, so it
-    is a literal array in the plan, not a join.
+    ``src``: source inside and destination not; ``dst``: the reverse; otherwise
+    exactly one end inside, so that a rule may come back as two.  Both address
+    lists are split before a rule is ever expanded, so no other flow is built.
     """
     bounds = parse_networks(nets)
     lits = F.array(*[F.struct(F.lit(lo).cast("long").alias("lo"), F.lit(hi).cast("long").alias("hi")) for lo, hi in bounds])
 
-    def inside(col: str):
-        b = v4_bounds_of_text(F.col(col))
-        return F.coalesce(
-            F.exists(lits, lambda n: (n["lo"] <= b["lo"]) & (b["hi"] <= n["hi"])), F.lit(False)
-        ) if bounds else F.lit(False)
-
-    x = flows.withColumns({"_si": inside("src"), "_di": inside("dst")})
-    if side == "src":
-        cond = F.col("_si") & ~F.col("_di")
-    elif side == "dst":
-        cond = F.col("_di") & ~F.col("_si")
-    else:
-        cond = F.col("_si") != F.col("_di")
-    return x.where(cond).drop("_si", "_di")
+    def inside(member: Column) -> Column:
+        b = v4_bounds_of_text(member)
+        return F.coalesce(F.exists(lits, lambda n: (n["lo"] <= b["lo"]) & (b["hi"] <= n["hi"])), F.lit(False)) if bounds else F.lit(False)
+
+    def split(inner: str, outer: str) -> DataFrame:
+        return rules.withColumns({inner: F.filter(inner, inside), outer: F.filter(outer, lambda m: ~inside(m))})
+
+    ways = {"src": [("src", "dst")], "dst": [("dst", "src")]}.get(side or "", [("src", "dst"), ("dst", "src")])
+    found = [split(*way).where((F.size("src") > 0) & (F.size("dst") > 0)) for way in ways]
+    return found[0] if len(found) == 1 else found[0].unionByName(found[1])

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewarden.functions.addresses import IPV4_RE
-from zonewarden.functions.ports import qualify
 from zonewarden.functions.text import clean_cell
 from zonewarden.operators.resolve import resolve_long
-from zonewarden.session import ensure_checkpoint_dir
+from zonewarden.session import materialize
 from zonewarden.sources.catalog import ADDRESS, ADDRESS_GROUP, PORT, PORT_GROUP, group_edges, group_kind
 
 SIDES = (("source", "src"), ("destination", "dst"))
@@ -332,43 +331,37 @@ def rename_groups(catalog: DataFrame, prefix: str, new_name: str | None = None)
     )
 
 
+def _names_in_use(flat_rules: DataFrame, members: DataFrame, deletable: DataFrame) -> DataFrame:
+    """``device, name`` of all that rules name, that groups which stay hold, and that those in turn hold.
+
+    ``members``: ``device, holder, name``; ``deletable``: ``device, name`` of groups that may go.  Each round
+    follows only the names found in the last one, so it ends with the deepest nesting.
+    """
+    lists = [F.coalesce(c, F.array().cast("array<string>")) for c in ("src_names", "dst_names", "port_names")]
+    named = flat_rules.select("device", F.explode(F.concat(*lists)).alias("name"))
+    held = members.join(deletable.withColumnRenamed("name", "holder"), ["device", "holder"], "left_anti").select("device", "name")
+    used = found = materialize(named.unionByName(held).distinct())
+    while not found.isEmpty():
+        below = members.join(found.withColumnRenamed("name", "holder"), ["device", "holder"], "left_semi").select("device", "name").distinct()
+        found = materialize(below.join(used, ["device", "name"], "left_anti"))
+        used = used.unionByName(found)
+    return used
+
+
 def plan_object_deletes(catalog: DataFrame, flat_rules: DataFrame, object_groups: DataFrame, prefix: str,
                         kinds: tuple[str, ...] = (ADDRESS, PORT, ADDRESS_GROUP, PORT_GROUP)) -> DataFrame:
     """Owned objects of ``kinds`` that no rule and no surviving group refers to.
 
-    A reference from a group that this plan deletes does not count, so
-    deleting a group can free its members.  That is a fixed point over group
-    nesting: each round removes the references of newly deletable groups, and
-    it ends when a round adds nothing, which it must: the set of deletable
-    groups only grows and is bounded by the owned groups.  Groups come first
-    (phase 1), then objects (phase 2).
+    A reference from a group that this plan deletes does not count, so deleting a
+    group can free its members, and unused groups that hold each other all go.
+    Groups come first (phase 1), then objects (phase 2).
     """
-    ensure_checkpoint_dir(catalog.sparkSession)
     cands = owned_objects(catalog, prefix).where(F.col("kind").isin(*kinds))
-    rule_refs = None
-    for col in ("src_names", "dst_names", "port_names"):
-        r = flat_rules.select("device", F.explode(col).alias("name"))
-        rule_refs = r if rule_refs is None else rule_refs.unionByName(r)
-    rule_refs = rule_refs.distinct()
-    member_refs = group_edges(object_groups).select(
-        "device", F.col("name").alias("holder"), F.col("member").alias("name")
-    ).distinct()
-    free = cands.join(rule_refs, ["device", "name"], "left_anti")
-    deleted_groups = free.limit(0).select("device", F.col("name").alias("holder"))
-    while True:
-        live_refs = member_refs.join(deleted_groups, ["device", "holder"], "left_anti").select("device", "name")
-        plan = free.join(live_refs, ["device", "name"], "left_anti").checkpoint()
-        groups_now = plan.where(F.col("kind").isin(ADDRESS_GROUP, PORT_GROUP)).select(
-            "device", F.col("name").alias("holder")
-        ).distinct()
-        grown = groups_now.join(deleted_groups, ["device", "holder"], "left_anti")
-        if grown.isEmpty():
-            break
-        deleted_groups = groups_now.checkpoint()
-    return plan.select(
-        "object_id", "device", "kind", "name",
-        F.when(F.col("kind").isin(ADDRESS_GROUP, PORT_GROUP), F.lit(1)).otherwise(F.lit(2)).alias("phase"),
-    )
+    is_group = F.col("kind").isin(ADDRESS_GROUP, PORT_GROUP)
+    members = materialize(group_edges(object_groups).select("device", F.col("name").alias("holder"), F.col("member").alias("name")).distinct())
+    used = _names_in_use(flat_rules, members, cands.where(is_group).select("device", "name").distinct())
+    return cands.join(used, ["device", "name"], "left_anti").select(
+        "object_id", "device", "kind", "name", F.when(is_group, F.lit(1)).otherwise(F.lit(2)).alias("phase"))
 
 
 def unresolved_references(flat_rules: DataFrame, object_groups: DataFrame, catalog: DataFrame,
@@ -422,8 +415,3 @@ def unresolved_references(flat_rules: DataFrame, object_groups: DataFrame, catal
     refs = refs.unionByName(gm)
     refs = refs.where((F.col("name") != "any") & ~is_literal_value(F.col("name")))
     return refs.select("device", "holder", "dimension", "name").distinct()
-
-
-def qualified_request_ports(accepted: DataFrame) -> DataFrame:
-    """``row_id, qualified`` for accepted requests."""
-    return accepted.select("row_id", qualify(F.col("protocol"), F.col("port")).alias("qualified"))

@@ -332,21 +332,19 @@ def export_policy(fleet: Fleet, name_prefix: str = "", zone_filter: list[str] |
                   nets: list[str] | None = None, side: str | None = None) -> DataFrame:
     """Each device's resolved policy as one row per flow, with port object names.
 
-    Rules are filtered by name prefix and zones before expansion; flows are
-    filtered by network boundary when ``nets`` are given.  Ports get their
+    Rules are filtered by name prefix and zones, and their lists by the boundary of
+    ``nets`` when given, before expansion.  Ports get their
     names before the addresses are expanded, so no join meets the flows.
     """
-    if nets:
-        export.parse_networks(nets)
     rules = fleet.resolved()
+    if nets:
+        rules = export.crossing_rules(rules, nets, side)
     rules = cleanup.filter_rules_by_name(rules, name_prefix, "prefix")
     if zone_filter:
         rules = cleanup.filter_rules_by_zone(rules, zone_filter)
     by_port = export.explode_ports(rules.withColumnRenamed("policy_name", "name"))
     names = objects.name_ports(by_port, fleet.catalog).withColumnRenamed("name", "port_name")
     flows = export.explode_addresses(by_port.join(names, ["device", "port"], "left"))
-    if nets:
-        flows = export.filter_flows_by_network(flows, nets, side)
     return flows.select(
         "device", "position", "name", "action", "src", "dst", "port", "protocol", "lo", "hi", "port_name"
     )
@@ -389,7 +387,7 @@ def plan_merge(fleet: Fleet, policy_a: DataFrame, policy_b: DataFrame, action: s
     """One deduplicated, uniquely named rule set from two flattened policies.
 
     Rules are canonicalised and fingerprinted, the first rule per fingerprint
-    is kept (``a`` before ``b``), repeated names get ``_1``, ``_2`` suffixes
+    is kept (``a`` before ``b``), repeated names get the smallest free ``_n`` suffixes
     in merged order (``a``'s positions, then ``b``'s shifted past them),
     and every rule of either policy with ``action`` is checked to be wholly
     covered by the merged set.
@@ -413,10 +411,8 @@ def plan_merge(fleet: Fleet, policy_a: DataFrame, policy_b: DataFrame, action: s
         F.when(F.col("origin") == "a", F.col("position"))
         .otherwise(F.coalesce(F.col("_top_a"), F.lit(0)) + F.col("position")).cast("long"),
     ).drop("_top_a")
-    names = cleanup.suffix_duplicate_names(merged.select(
-        "device", F.lit("merged").alias("policy"), F.col("merged_position").alias("position"),
-        F.col("name").alias("policy_name"),
-    ))
+    names = cleanup.unique_names(merged.select(
+        "device", F.col("merged_position").alias("position"), F.col("name").alias("policy_name")))
     merged = materialize(merged.join(
         names.select("device", F.col("position").alias("merged_position"), "new_name"), ["device", "merged_position"]
     ))
