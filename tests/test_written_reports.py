@@ -56,3 +56,9 @@ def test_a_rule_with_one_source_is_expanded_in_many_tasks(spark):
         [rule], "device string, position long, name string, action string, src array<string>, dst array<string>, ports array<string>"))
     assert flows.select("src", "dst").distinct().count() == flows.count() == 2000
     assert flows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_exported_rules_are_whole(spark, small_dir, tmp_path):
+    rows = jobs.export_rules(spark, small_dir, out=str(tmp_path / "export"))
+    exported = spark.read.parquet(f"{small_dir}/access_rules.parquet").count()
+    assert rows.count() == exported == spark.read.options(header="true", multiLine="true", escape='"').csv(str(tmp_path / "export" / "rules")).count()

@@ -420,6 +420,22 @@ def shadowed_rules(spark: SparkSession, d: str) -> DataFrame:
     return shadowing.shadowed_rules(materialize(_canonical_policies(spark, d, "access_rules")[0]))
 
 
+def export_rules(spark: SparkSession, d: str, name_prefix: str = "", zone_list: tuple[str, ...] = (), out: str | None = None) -> DataFrame:
+    """Each device's policy unexpanded, one row per rule: member names as exported, next to the values they stand for.
+
+    Written as the CSV report ``rules`` to ``out``; by default every rule is exported.
+    """
+    rules = cleanup.filter_rules_by_name(_canonical_policies(spark, d, "access_rules")[0], name_prefix, "prefix")
+    if zone_list:
+        rules = cleanup.filter_rules_by_zone(rules, list(zone_list))
+    policies = read_table(spark, d, "access_rules").select("device", "position", "policy")
+    found = materialize(rules.join(policies, ["device", "position"]).select(
+        "device", "policy", "position", F.col("policy_name").alias("name"), F.upper("action").alias("action"), "enabled",
+        "src_zones", "dst_zones", "src_names", "dst_names", "port_names", "src", "dst", "ports"))
+    rep.write_report(found, join_path(_report_dir(spark, d, "export_rules", out), "rules"))
+    return found
+
+
 def member_usage(spark: SparkSession, d: str) -> DataFrame:
     """How many logged events each address and port of each rule admitted, so that rules can be narrowed."""
     return traffic.member_usage(_typed_events(spark, d), materialize(_canonical_policies(spark, d, "access_rules")[0]))
