@@ -63,6 +63,7 @@ def test_stage_and_odd_tables(spark):
     assert sj.one_of_each(docs.limit(0)).count() == 0
     same_id = spark.createDataFrame([(1, text), (1, "other words than those"), (2, text + " z")], "doc_id long, text string")
     assert {r.component_id for r in sj.similar_documents(same_id).collect()} == {1}
+    assert {r.text for r in sj.one_of_each(same_id).collect()} == {text, "other words than those"}
 
 
 def test_long_chain_is_one_component(spark):

@@ -293,8 +293,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of linked ones, that of the smallest doc_id; columns stay as they are.
 
-    Rows that repeat the doc_id that stays are reduced to one; rows without a doc_id all stay.
+    Rows that repeat both the doc_id that stays and its text are reduced to one; rows without a doc_id all stay.
     """
     kept = (similar_documents(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct())
-    found = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    found = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id", "text"])
     return found.union(docs.where(F.col("doc_id").isNull()))
