@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewarden.operators import changes, cleanup, export, objects, resolve, shadowing, staging, traffic, zones
+from zonewarden.operators import changes, cleanup, demand, export, merging, objects, resolve, review, shadowing, staging, traffic, zones
 from zonewarden.plans import workflows as wf
 from zonewarden.session import checkpoint_root, join_path, materialize
 from zonewarden.sources import catalog as cat
@@ -447,6 +447,28 @@ def replay_events(spark: SparkSession, d: str, last_resort: str = DEFAULT_LAST_R
     return traffic.replay_events(_typed_events(spark, d), materialize(routes(spark, d)), *policies, last_resort)
 
 
+def request_traffic(spark: SparkSession, d: str) -> DataFrame:
+    """Whether logged traffic uses each accepted request, and whether it is still blocked."""
+    return demand.request_traffic(accepted(spark, d), _typed_events(spark, d))
+
+
+def rule_breadth(spark: SparkSession, d: str) -> DataFrame:
+    """Allowing rules of each device ranked by how many addresses and ports they open."""
+    return review.rule_breadth(_canonical_policies(spark, d, "access_rules")[0])
+
+
+def misrouted_members(spark: SparkSession, d: str, last_resort: str = DEFAULT_LAST_RESORT) -> DataFrame:
+    """Rule addresses that routing places in zones that their rule doesn't name."""
+    return review.misrouted_members(_canonical_policies(spark, d, "access_rules")[0], routes(spark, d), last_resort)
+
+
+def plan_object_merge(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Duplicate catalog objects to remove, and what replaces them; each member to rewrite goes to the CSV report ``rewrites`` in ``out``."""
+    found = merging.plan_object_merge(*[read_table(spark, d, t) for t in ("address_objects", "port_objects", "object_groups", "access_rules")])
+    rep.write_report(found["rewrites"], join_path(_report_dir(spark, d, "plan_object_merge", out), "rewrites"))
+    return found["plan"]
+
+
 def fingerprint_rules(spark: SparkSession, d: str) -> DataFrame:
     """Content fingerprint of every rule."""
     return cleanup.fingerprint_rules(_canonical_with_meta(fleet(spark, d)))
