@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from zonewarden.llm import quality
 
 
@@ -35,3 +37,13 @@ def test_stage_keeps_columns_and_handles_odd_rows(spark):
     assert len(ids & {i for i, _, b in rows if not b}) >= 57 and len(ids & {i for i, _, b in rows if b}) <= 3
     assert quality.fit_on_labels(docs, labels.limit(0)).score(["a", None, ""]).tolist() == [0.5] * 3
     assert quality.without_bad(docs.limit(0), model).count() == 0
+
+
+def test_the_fit_sees_all_parts_of_long_texts(spark):
+    text = "".join(f"{i:07d} " for i in range(20_000))
+    (whole, pieces), = spark.createDataFrame([("short", text)], "a string, b string").select(quality._sampled(F.col("a")), quality._sampled(F.col("b"))).collect()
+    assert whole == "short" and len(pieces) == quality.SAMPLE_CHARS
+    assert pieces.startswith(text[:100]) and pieces.endswith(text[-100:]) and text[80_000:80_050] in pieces
+    built = quality._dictionary([b"short", text.encode()] * 200)
+    assert quality.DICTIONARY_BYTES <= len(built) <= quality.DICTIONARY_BYTES + 200 and built.startswith(b"short\n0000000 ")
+    assert {int(w) // 2000 for w in built.split() if len(w) == 7} == set(range(10))

@@ -27,9 +27,13 @@ from zonewarden.sources.tables import read_table
 
 #: Labelled texts of each kind that the model is fitted on: half fill the dictionaries, half fit the curve.
 SAMPLE = 3000
-#: Longest text, in characters, taken into that sample.
+#: Characters that one text gives to that sample; longer texts give pieces from all their parts.
 SAMPLE_CHARS = 50_000
-DICTIONARY_BYTES = 400_000
+#: Pieces of such a text.
+PIECES = 25
+DICTIONARY_BYTES = 1_200_000
+#: Most bytes that one text gives to a dictionary.
+LONGEST = 20_000
 LEVEL = 3
 #: Scores from here on count as good.
 THRESHOLD = 0.3
@@ -40,11 +44,16 @@ def _encode(text: str | None) -> bytes:
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """Texts joined up to the dictionary's size; long ones give way so that every text has a share."""
+    """Whole texts, as many as the dictionary holds; of one longer than ``LONGEST`` bytes, pieces from all its parts."""
     out, room = [], DICTIONARY_BYTES
-    for i, text in enumerate(sorted(texts, key=len)):
-        out.append(text[:room // (len(texts) - i)])
+    for text in texts:
+        if len(text) > LONGEST:
+            size = LONGEST // PIECES
+            text = b"".join(text[at:at + size] for at in (i * (len(text) - size) // (PIECES - 1) for i in range(PIECES)))
+        out.append(text[:room])
         room -= len(out[-1])
+        if not room:
+            break
     return b"\n".join(out)
 
 
@@ -117,6 +126,14 @@ def _fold(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5
 
 
+def _sampled(text: Column) -> Column:
+    """The text, or evenly spaced pieces of it that make up ``SAMPLE_CHARS``."""
+    size = SAMPLE_CHARS // PIECES
+    start = lambda i: F.floor(i * (F.length(text) - size) / (PIECES - 1)).cast("int") + 1
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.substring(text, start(i), F.lit(size)))
+    return F.when(F.length(text) > SAMPLE_CHARS, F.array_join(pieces, "")).otherwise(text)
+
+
 def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> CompressionModel:
     """Fit on at most ``sample`` texts of each label, the first in the order of hashed ids.
 
@@ -129,9 +146,8 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> C
                .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(sample).withColumn("good", F.lit(quality)))
         picked = ids if picked is None else picked.union(ids)
     # At most 2 * sample ids, so the broadcast and what the driver receives are bounded.
-    texts = (docs.where(F.length(F.coalesce("text", F.lit(""))) <= SAMPLE_CHARS)
-             .join(F.broadcast(picked), F.col("doc_id") == F.col("labelled_id"))
-             .select("labelled_id", "good", "text").toPandas().sort_values(["labelled_id", "text"]))
+    texts = (docs.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled_id"))
+             .select(F.xxhash64("labelled_id").alias("order"), "good", _sampled(F.col("text")).alias("text")).toPandas().sort_values(["order", "text"]))
     return fit(*[texts["text"][texts["good"] == quality].tolist() for quality in (1, 0)])
 
 
