@@ -4,6 +4,7 @@ import ipaddress
 import random
 from datetime import datetime
 
+from zonewarden.functions import members
 from zonewarden.operators import traffic
 
 RULES = ("device string, position long, policy_name string, action string, enabled boolean, src_zones array<string>, dst_zones array<string>, "
@@ -84,3 +85,11 @@ def test_replay_matches_the_first_fitting_rule(spark):
         expected.add((e[0], e[1], *old, *new, old[1] != new[1]))
     assert {tuple(r) for r in got.collect()} == expected
     assert len({r[2] for r in expected}) > 5
+
+
+def test_addresses_are_looked_up_only_as_their_own_rule_needs(spark):
+    # Made-up rules: one of single addresses, one of networks of many sizes, one that lists no address.
+    indexed = spark.createDataFrame([("hosts", "ip", 32), ("hosts", "ip", 32), *[("nets", "ip", n) for n in range(8, 25)]], "rule string, scope string, block_len int")
+    points = spark.createDataFrame([(rule, "ip", n) for rule in ("hosts", "nets", "open") for n in range(10)], "rule string, scope string, n long")
+    counts = {r.rule: r["count"] for r in members._lookups(points, indexed, ["rule"]).groupBy("rule").count().collect()}
+    assert counts == {"hosts": 10, "nets": 170}
