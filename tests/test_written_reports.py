@@ -62,3 +62,12 @@ def test_exported_rules_are_whole(spark, small_dir, tmp_path):
     rows = jobs.export_rules(spark, small_dir, out=str(tmp_path / "export"))
     exported = spark.read.parquet(f"{small_dir}/access_rules.parquet").count()
     assert rows.count() == exported == spark.read.options(header="true", multiLine="true", escape='"').csv(str(tmp_path / "export" / "rules")).count()
+
+
+def test_exported_flows_are_packed_and_read_back_whole(spark, small_dir, tmp_path):
+    flows = jobs.export_policy(spark, small_dir, name_prefix="DC", out=str(tmp_path))
+    parts = list((tmp_path / "flows").glob("part-*"))
+    assert parts and all(p.name.endswith(".csv.gz") for p in parts)
+    wanted = jobs.explode_rules(spark, small_dir).where(F.col("name").startswith("DC"))
+    columns = ["device", "position", "src", "dst", "port", "lo", "hi"]
+    assert flows.select(*columns).exceptAll(wanted.select(*columns)).isEmpty() and flows.count() == wanted.count() > 0
