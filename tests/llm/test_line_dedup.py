@@ -91,3 +91,12 @@ def test_stage_rewrites_texts(spark):
     assert rows == [(0, "a line of a document without an id"), (1, f"{a}\n\n{b}"), (2, "new words that no other line has"),
                     (5, ""), (5, "")]
     assert kept.count() == 6 and ld.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_that_only_begin_alike_are_not_compared(spark):
+    """Of many lines with the same beginning, only two near ones meet."""
+    rng = random.Random(5)
+    lines = ["the same beginning of many lines " + "".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(60, 90))) for _ in range(300)]
+    lines.append(lines[7][:-9] + "#" + lines[7][-8:])
+    texts = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "key int, line string")
+    assert {r.key for r in ld._blocks(ld._outlines(texts, 2)).select("key").distinct().collect()} == {7, 300}

@@ -1,10 +1,10 @@
 """Remove lines that repeat an earlier line exactly or up to a few edits.
 
-An edit replaces, inserts or deletes a character.  Of the beginning and the end of a line, one has at most half of the
-edits.  From both, all variants that lack one character are hashed; lines up to ``MAX_EDITS`` edits apart have such a
-variant in common, and lines that do are compared.  Where very many lines share one, as those of a template do, their
-variants are made of the whole line, less up to ``MAX_EDITS`` characters in every way, which only lines almost as near
-have in common.
+An edit replaces, inserts or deletes a character.  A line is cut into a few equal parts, of which ``MAX_EDITS`` edits
+touch at most as many.  What is left of it without that many parts is hashed, in every way; near lines have such an outline
+in common, and lines that do are compared.  Where many lines share one, as those with the same long passage do, they are
+cut into more parts, so that less may differ.  Where very many still do, as those of a template, their outlines lack
+single characters, up to ``MAX_EDITS`` in every way, which only lines almost as near have in common.
 
 Before that, lines are left out that share no piece of text with another line.  ``MAX_EDITS`` edits touch at most as many
 pieces of a line, so of one piece more at least one is the same in two near lines, moved by no more places than there are
@@ -22,6 +22,8 @@ document.
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +34,10 @@ from zonewarden.sources.tables import read_table
 MIN_CHARS = 20
 #: Edits up to which a line repeats another, three at most.
 MAX_EDITS = 2
-#: Characters at either end of a line of which variants are made; half of shorter lines.
-END = 16
+#: Equal parts of a line, all but ``MAX_EDITS`` of which a near line has too.
+PARTS = 4
+#: Parts of lines whose outlines more than ``LIST`` lines share.
+MORE_PARTS = 8
 #: Lengths from one multiple of this to the next are cut into the same pieces.
 STEP = 16
 #: Lines that are compared with one another line in a row of the comparison, about.
@@ -47,12 +51,15 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("key", F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b"))))
 
 
+def _sizes(n: Column, edits: int) -> Column:
+    """Lengths by which to cut a line of ``n`` characters: that of the shorter of two near lines is among both lines' lengths."""
+    cut = lambda size: F.when(size < STEP, F.greatest(size, F.lit(0))).otherwise(size - size % STEP)
+    return F.array_distinct(F.array(*[cut(n - less) for less in range(edits + 1)]))
+
+
 def _shared_pieces(lines: DataFrame, edits: int, *columns: Column | str) -> DataFrame:
     """``columns`` of each line with hashes of its pieces (piece), one of which any line within ``edits`` has too."""
     n = F.length("line")
-    # Pieces are cut by the shorter line's length, which may be any of these.
-    cut = lambda size: F.when(size < STEP, F.greatest(size, F.lit(0))).otherwise(size - size % STEP)
-    sizes = F.array_distinct(F.array(*[cut(n - less) for less in range(edits + 1)]))
     width = F.floor(F.col("size") / (edits + 1)).cast("int")
     pieces = []
     for i in range(edits + 1):
@@ -60,25 +67,35 @@ def _shared_pieces(lines: DataFrame, edits: int, *columns: Column | str) -> Data
         start = width * i if i <= edits - i else n - width * (edits + 1 - i)
         pieces += [F.xxhash64("size", F.lit(i), F.substring("line", start + 1 + by, F.greatest(width - moved, F.lit(0))))
                    for by in range(moved + 1)]
-    return lines.select("*", F.explode(sizes).alias("size")).select(*columns, F.explode(F.array(*pieces)).alias("piece"))
-
+    return lines.select("*", F.explode(_sizes(n, edits)).alias("size")).select(*columns, F.explode(F.array(*pieces)).alias("piece"))
 
-def _less_one(part: Column, size: Column, end: int) -> Column:
-    """Hashes of all variants of ``part``, ``size`` characters long, that lack one of them."""
-    cut = lambda i: F.xxhash64(F.lit(end), size, F.concat(F.substring(part, F.lit(1), i - 1), F.substring(part, i + 1, size)))
-    return F.when(size > 0, F.transform(F.sequence(F.lit(1), F.greatest(size, F.lit(1))), cut)).otherwise(F.array(F.xxhash64(F.lit(end))))
 
+def _ways(edits: int, parts: int) -> Column:
+    """Every way to leave out ``edits`` of ``parts``: which they are (gone), and the spans of parts that stay.
 
-def _variants(texts: DataFrame, edits: int) -> DataFrame:
-    """key, chars and hashed variants (piece) of both ends of each line; lines within ``edits`` have one in common."""
-    n = F.length("line")
-    # Both lines' ends are as long as the shorter line allows, which may be any of these.
-    sizes = F.array_distinct(F.array(*[F.greatest(F.least(F.floor((n - less) / 2), F.lit(END)), F.lit(0)).cast("int") for less in range(edits + 1)]))
-    ends = texts.select("key", n.alias("chars"), "line", F.explode(sizes).alias("size"))
-    ends = ends.select("key", "chars", "size", F.explode(F.array(
-        F.struct(F.lit(0).alias("end"), F.left("line", F.col("size")).alias("part")),
-        F.struct(F.lit(1).alias("end"), F.right("line", F.col("size")).alias("part")))).alias("of"))
-    return ends.select("key", "chars", F.explode(F.array_distinct(_less_one(F.col("of.part"), F.col("size"), F.col("of.end")))).alias("piece"))
+    A span begins ``moved`` characters late and lacks ``less`` of its length; the last is counted from the end of the line.
+    """
+    span = lambda start, end, moved, less, last: F.struct(
+        F.lit(start).alias("start"), F.lit(end).alias("end"), F.lit(moved).alias("moved"), F.lit(less).alias("less"), F.lit(last).alias("last"))
+    ways = []
+    for gone in combinations(range(parts), edits):
+        # What follows a number of missing parts is moved by at most as many places.
+        between = [(start + 1, end, less) for less, (start, end) in enumerate(zip(gone, gone[1:]), 1) if end > start + 1]
+        for moves in product(*[range(less + 1) for _, _, less in between]):
+            spans = [span(0, gone[0], 0, 0, 0), *[span(start, end, moved, less, 0) for moved, (start, end, less) in zip(moves, between)],
+                     span(gone[-1] + 1, parts, 0, 0, 1)]
+            ways.append(F.struct(F.lit("-".join(map(str, gone))).alias("gone"), F.array(*spans).alias("spans")))
+    return F.array(*ways)
+
+
+def _outlines(texts: DataFrame, edits: int, parts: int = PARTS) -> DataFrame:
+    """key, chars and hashes (piece) of each line without ``edits`` of its ``parts``, in every way; lines within ``edits`` have one in common."""
+    text = lambda s: F.substring("line", F.col("width") * s["start"] + s["moved"] + s["last"] * (F.col("chars") - F.col("width") * parts) + 1,
+                                 F.greatest(F.col("width") * (s["end"] - s["start"]) - s["less"], F.lit(0)))
+    outline = lambda way: F.xxhash64("size", way["gone"], F.transform(way["spans"], text))
+    cut = texts.select("key", "line", F.length("line").alias("chars")).select("*", F.explode(_sizes(F.col("chars"), edits)).alias("size"))
+    return cut.withColumn("width", F.floor(F.col("size") / parts).cast("int")).select(
+        "key", "chars", F.explode(F.array_distinct(F.transform(_ways(edits, parts), outline))).alias("piece"))
 
 
 def _shortened(lines: DataFrame, edits: int) -> DataFrame:
@@ -94,12 +111,12 @@ def _shortened(lines: DataFrame, edits: int) -> DataFrame:
     return found.select("key", "chars", F.xxhash64("line").alias("piece")).distinct()
 
 
-def _blocks(variants: DataFrame) -> DataFrame:
-    """Lines by shared variant: key, piece, n (lines that share it) and chars (of the longest); equal sets of lines once."""
+def _blocks(outlines: DataFrame) -> DataFrame:
+    """Lines by shared outline: key, piece, n (lines that share it) and chars (of the longest); equal sets of lines once."""
     lines = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("x"), F.bit_xor(F.hash("key")).alias("y"))
-    shared = variants.groupBy("piece").agg(lines.alias("own"), F.max("chars").alias("chars")).where("own.n > 1")
+    shared = outlines.groupBy("piece").agg(lines.alias("own"), F.max("chars").alias("chars")).where("own.n > 1")
     sets = shared.groupBy("own").agg(F.min("piece").alias("piece"), F.max("chars").alias("chars")).select("piece", "own.n", "chars")
-    return variants.select("key", "piece").join(sets, "piece")
+    return outlines.select("key", "piece").join(sets, "piece")
 
 
 def _earliest_near(texts: DataFrame, blocks: DataFrame, edits: int, state: DataFrame | None = None) -> DataFrame:
@@ -132,12 +149,13 @@ def _near_kept(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     texts = materialize(lines.join(wanted, ["text_key", "line_no"]).where(F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
                         .select("key", "line", "first").dropDuplicates(["key"]))
 
-    blocks = materialize(_blocks(_variants(texts, edits)))
-    # A line has about chars ** edits variants as a whole, so from that many lines on they are the lesser work.
-    many = F.col("n") > F.pow("chars", F.lit(edits))
-    crowded = texts.join(blocks.where(many).select("key").distinct(), "key", "left_semi")
-    if not crowded.isEmpty():
-        blocks = materialize(blocks.where(~many).union(_blocks(_shortened(crowded, edits)).select(*blocks.columns)))
+    blocks = materialize(_blocks(_outlines(texts, edits)))
+    # A line has about chars ** edits outlines that lack single characters, so from that many lines on they are the lesser work.
+    for many, finer in ((F.col("n") > LIST, lambda lines: _outlines(lines, edits, MORE_PARTS)),
+                        (F.col("n") > F.pow("chars", F.lit(edits)), lambda lines: _shortened(lines, edits))):
+        crowded = texts.join(blocks.where(many).select("key").distinct(), "key", "left_semi")
+        if not crowded.isEmpty():
+            blocks = materialize(blocks.where(~many).union(_blocks(finer(crowded)).select(*blocks.columns)))
 
     near = materialize(_earliest_near(texts, blocks, edits))
     gone = near.join(texts, "key").select(F.col("first").alias("kept"))
