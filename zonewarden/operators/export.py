@@ -12,7 +12,7 @@ import ipaddress
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonewarden.functions.addresses import v4_bounds_of_text
+from zonewarden.functions.addresses import computed_once, v4_bounds_of_text
 from zonewarden.functions.ports import split_qualified
 
 
@@ -94,8 +94,8 @@ def crossing_rules(rules: DataFrame, nets: list[str], side: str | None = None) -
     lits = F.array(*[F.struct(F.lit(lo).cast("long").alias("lo"), F.lit(hi).cast("long").alias("hi")) for lo, hi in bounds])
 
     def inside(member: Column) -> Column:
-        b = v4_bounds_of_text(member)
-        return F.coalesce(F.exists(lits, lambda n: (n["lo"] <= b["lo"]) & (b["hi"] <= n["hi"])), F.lit(False)) if bounds else F.lit(False)
+        within = lambda b: F.exists(lits, lambda n: (n["lo"] <= b["lo"]) & (b["hi"] <= n["hi"]))
+        return F.coalesce(computed_once(v4_bounds_of_text(member), within), F.lit(False)) if bounds else F.lit(False)
 
     def split(inner: str, outer: str) -> DataFrame:
         return rules.withColumns({inner: F.filter(inner, inside), outer: F.filter(outer, lambda m: ~inside(m))})
